@@ -17,13 +17,13 @@ from pyspark.sql import functions as F
 from .common import q
 
 
-def substrings(text: Column, max_len: Column) -> Column:
+def substrings(text: Column, max_len: int) -> Column:
     """All substrings of ``text`` of length 0..``max_len`` (with repeats)."""
     n = F.length(text)
     starts = F.sequence(F.lit(1), n)
     parts = F.flatten(F.transform(
         starts,
-        lambda i: F.transform(F.sequence(i, F.least(n, i + max_len - 1)),
+        lambda i: F.transform(F.sequence(i, F.least(n, i + F.lit(max_len - 1))),
                               lambda j: F.substring(text, i, j - i + 1)),
     ))
     return F.concat(F.array(F.lit("")), parts)
@@ -39,7 +39,10 @@ def best_term_match(df: DataFrame, column: str, terms: DataFrame, term: Column,
     """
     low = F.lower(q(column))
     dictionary = terms.select(term.alias("__sub"), preference.alias("__pref"))
-    max_len = dictionary.select(F.max(F.length("__sub"))).scalar()
+    max_len = dictionary.select(F.max(F.length("__sub"))).first()[0]
+    if max_len is None:
+        value_type = dictionary.schema["__pref"].dataType["value"].dataType
+        return df.withColumn(output, F.lit(None).cast(value_type))
     texts = (df.select(low.alias("__text"))
              .where(F.col("__text").isNotNull() & (F.col("__text") != "")).distinct())
     pieces = texts.select("__text", F.explode(substrings(F.col("__text"), max_len)).alias("__sub"))
