@@ -22,11 +22,13 @@ from ..operators import cleaning as CL
 from ..operators import profiling as PR
 from ..operators import reports as R
 from ..operators import text as TX
+from ..operators import models as M
+from ..operators import sketches as SK
 from ..operators import validation as VA
 from ..operators.classification import categorize, match_vocabulary as match_vocab
 from ..operators.common import distinct_applications, q
 from ..operators.labels import label_agreement as agree_labels
-from ..operators.ranking import rank_by_count
+from ..operators.ranking import rank_by_count, top_k
 from ..session import work_path, write_and_read
 from ..sources import export as EX
 from ..sources import tables as TB
@@ -398,3 +400,72 @@ def clean_current_applications(spark: SparkSession, folder: str) -> DataFrame:
     run = PL.run_cleaning(current, stopwords(spark, folder),
                           work_path(spark, "clean_current_applications"), show_preview=False)
     return run.cleaned
+
+
+# ------------------------------------------------- sketches and similarity
+
+def approx_keyword_trends(spark: SparkSession, folder: str, capacity: int = 1000) -> DataFrame:
+    """Top 10 shared keywords from bounded per-task heavy-hitter summaries."""
+    items = application_keywords(spark, folder).select(F.explode("keywords").alias("keyword"))
+    est = SK.heavy_hitters(items, "keyword", capacity).select(
+        F.col("item").alias("keyword"), F.col("estimate").alias("applications"))
+    return top_k(est, [F.desc("applications"), F.asc("keyword")], 10).select(
+        "keyword", "applications", "rank")
+
+
+def near_duplicate_summaries(spark: SparkSession, folder: str) -> DataFrame:
+    apps = distinct_applications(TB.spread(applications(spark, folder)), ["summary"])
+    words = apps.select(KEY, T.keyword_words("summary", stopwords(spark, folder)).alias("tokens"))
+    pairs = SK.near_duplicate_sets(words, KEY, "tokens")
+    return pairs.select(F.col("key_a").alias("application_id_a"),
+                        F.col("key_b").alias("application_id_b"), "similarity")
+
+
+# ------------------------------------------------------------------ models
+
+def industry_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Train on agreed-or-not labels outside the held-out slice, save the
+    model, report held-out agreement, and label every application."""
+    groups = industry_groups(spark, folder)
+    apps = distinct_applications(applications(spark, folder), ["industry"])
+    feats = M.industry_features(categorize(apps, groups, output="rule_category"))
+    labels = agree_labels(TB.read_table(spark, folder, "industry_labels"), groups)
+    train = feats.join(labels.where(~M.held_out(KEY)), KEY)
+    model = M.train_industry_classifier(train)
+    model.write().overwrite().save(work_path(spark, "models", "industry_classifier"))
+    scored = model.transform(feats).select(KEY, "predicted_category")
+    check = (scored.join(labels.where(M.held_out(KEY) & F.col("agreed")), KEY)
+             .agg(F.avg((F.col("predicted_category") == F.col("category")).cast("double")))
+             .first()[0])
+    log.info("industry classifier held-out agreement: %s", check)
+    return scored
+
+
+SALARY_RANGE = (10000, 500000)
+YEARS_RANGE = (0, 60)
+
+
+def salary_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Train on the non-held-out slice, save the model, report held-out R^2,
+    and estimate pay for every application."""
+    apps = profile(spark, folder)
+    usable = (F.col("salary").between(*SALARY_RANGE)
+              & F.col("years_experience").between(*YEARS_RANGE))
+    train = apps.where(~M.held_out(KEY) & usable)
+    fill = train.agg(F.avg("years_experience")).first()[0] or 0.0
+    model = M.train_salary_model(M.salary_features(train, fill_years=fill))
+    model.write().overwrite().save(work_path(spark, "models", "salary_model"))
+    scored = model.transform(M.salary_features(apps, fill_years=fill))
+    score = M.r2(scored.where(M.held_out(KEY) & usable), "salary", "predicted_salary")
+    log.info("salary model held-out R^2: %.4f", score)
+    return scored.select(KEY, "predicted_salary")
+
+
+def summary_topics(spark: SparkSession, folder: str, k: int = 8) -> DataFrame:
+    """Recurring themes of personal summaries: LDA topics with their top
+    words and how many applications each theme leads."""
+    apps = distinct_applications(TB.spread(applications(spark, folder)), ["summary"])
+    docs = apps.select(KEY, T.keyword_words("summary", stopwords(spark, folder)).alias("tokens"))
+    model = M.fit_topics(docs, k=k)
+    model.write().overwrite().save(work_path(spark, "models", "summary_topics"))
+    return M.topic_summary(model, model.transform(docs))
