@@ -26,10 +26,12 @@ def duck(folder: str, sql: str):
     return rel.columns, rel.fetchall()
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_matches_reference_sql(spark, small, name):
-    df = getattr(Q, name)(spark, small)
-    cols, expected = duck(small, SQL[name])
+def test_matches_reference_sql(spark, data_root, folder, name):
+    where = os.path.join(data_root, folder)
+    df = getattr(Q, name)(spark, where)
+    cols, expected = duck(where, SQL[name])
     assert df.columns == cols
     got = df.collect()
     assert bag(got) == bag(expected), diff(got, expected)
