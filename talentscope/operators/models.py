@@ -49,7 +49,7 @@ def train_industry_classifier(train: DataFrame, label: str = "category") -> Pipe
         StringIndexer(inputCol="rule_category", outputCol="rule_idx", handleInvalid="keep"),
         OneHotEncoder(inputCols=["rule_idx"], outputCols=["rule_vec"], handleInvalid="keep"),
         VectorAssembler(inputCols=["words_vec", "rule_vec"], outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
     ]
     fitted = Pipeline(stages=stages).fit(train)
     labels = fitted.stages[0].labels
@@ -92,7 +92,7 @@ def r2(scored: DataFrame, label: str, prediction: str) -> float:
 # -------------------------------------------------------------- topic model
 
 def fit_topics(docs: DataFrame, tokens: str = "tokens", k: int = 8, vocab_size: int = 5000,
-               min_df: float = 5.0, max_iter: int = 20, seed: int = 7) -> PipelineModel:
+               min_df: float = 5.0, max_iter: int = 10, seed: int = 7) -> PipelineModel:
     """LDA over summary words (online variational Bayes over mini-batches)."""
     return Pipeline(stages=[
         CountVectorizer(inputCol=tokens, outputCol="counts", vocabSize=vocab_size, minDF=min_df),

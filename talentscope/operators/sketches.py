@@ -15,10 +15,13 @@ applications is hashed and compared once.
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import cut_lineage
+
 
 def _misra_gries_partition(column: str, capacity: int):
     def summarise(batches):
@@ -41,9 +44,37 @@ def heavy_hitters(items: DataFrame, column: str, capacity: int = 1000) -> DataFr
     return summaries.groupBy("item").agg(F.sum("estimate").alias("estimate"))
 
 
+def _hash_family(n: int, seed: int = 20240101):
+    """``n`` odd multipliers and offsets for multiply-shift hashing."""
+    rng = np.random.default_rng(seed)
+    a = rng.integers(1, 2**63, size=n, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+    b = rng.integers(0, 2**63, size=n, dtype=np.uint64)
+    return a, b
+
+
+def minhash_signature(n: int):
+    """A vectorised UDF: array of 64-bit word hashes -> ``n`` minimum hashes.
+
+    Words are hashed once in the JVM; the ``n`` hash functions
+    ``(a * h + b) >> 1`` (modulo 2^64) are applied with numpy per Arrow batch.
+    """
+    a, b = _hash_family(n)
+
+    @F.pandas_udf("array<long>")
+    def signature(hashes: pd.Series) -> pd.Series:
+        out = []
+        with np.errstate(over="ignore"):
+            for h in hashes:
+                v = np.asarray(h, dtype=np.int64).view(np.uint64)
+                mixed = (a[:, None] * v[None, :] + b[:, None]) >> np.uint64(1)
+                out.append(mixed.min(axis=1).astype(np.int64))
+        return pd.Series(out)
+
+    return signature
+
+
 def _minhashes(words: Column, n: int) -> Column:
-    return F.transform(F.sequence(F.lit(0), F.lit(n - 1)),
-                       lambda i: F.array_min(F.transform(words, lambda w: F.xxhash64(w, i))))
+    return minhash_signature(n)(F.transform(words, lambda w: F.xxhash64(w)))
 
 
 def jaccard(a: Column, b: Column) -> Column:
@@ -59,14 +90,16 @@ def near_duplicate_sets(df: DataFrame, key: str, words: str, threshold: float =
     probability 1 - (1 - 0.8^5)^20 > 0.9995, and a pair at 0.3 becomes a
     candidate with probability under 5%.
     """
-    sets = (df.select(F.col(key).alias("key"), F.array_sort(F.array_distinct(words)).alias("set"))
-            .where(F.size("set") >= min_words)
-            .withColumn("fp", F.xxhash64(F.concat_ws("\u0001", "set"))))
+    sets = cut_lineage(
+        df.select(F.col(key).alias("key"), F.array_sort(F.array_distinct(words)).alias("set"))
+        .where(F.size("set") >= min_words)
+        .withColumn("fp", F.xxhash64(F.concat_ws("\u0001", "set"))))
     # Identical sets: one representative set per fingerprint.
     members = sets.select("fp", "key")
     distinct_sets = sets.groupBy("fp").agg(F.first("set").alias("set"))
     n = bands * rows_per_band
-    signed = distinct_sets.select("fp", "set", _minhashes(F.col("set"), n).alias("mh"))
+    distinct_sets = cut_lineage(distinct_sets)
+    signed = distinct_sets.select("fp", _minhashes(F.col("set"), n).alias("mh"))
     buckets = signed.select("fp", F.posexplode(F.transform(
         F.sequence(F.lit(0), F.lit(bands - 1)),
         lambda b: F.xxhash64(F.slice("mh", b * rows_per_band + 1, rows_per_band)))).alias("band", "bucket"))

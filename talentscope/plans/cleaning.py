@@ -22,6 +22,7 @@ from ..operators.validation import (cap_length, normalize_text, validate_email,
                                     validate_size_range, validate_year)
 from ..session import write_and_read
 from ..sources.export import preview
+from ..sources.tables import spread
 
 log = logging.getLogger("talentscope")
 
@@ -79,8 +80,12 @@ class CleaningRun:
 def run_cleaning(df: DataFrame, stopwords, out_path: str, config: CleaningConfig = DEFAULT,
                  show_preview: bool = True) -> CleaningRun:
     """Run the job: profile the raw table (one pass), learn and store the
-    vocabulary, write the cleaned table to ``out_path`` and show ten rows of
-    it. Returns the profile, the audit and the written tables read back."""
+    vocabulary, write the cleaned table to ``out_path`` and log ten rows of
+    it. Returns the profile, the audit and the written tables read back.
+
+    Profiling and the vocabulary read narrow projections of the scan; only
+    the keyword stage, which is CPU-heavy, is spread over all cores.
+    """
     c = config
     nulls, audit = raw_profile(df, c.early_drop, c.load_columns)
     a = audit.first()
@@ -90,7 +95,7 @@ def run_cleaning(df: DataFrame, stopwords, out_path: str, config: CleaningConfig
     vocabulary = write_and_read(
         learn_vocabulary(rows, c.industry_column, stopwords, c.vocabulary_min_count),
         f"{out_path}/vocabulary")
-    cleaned = write_and_read(clean_applications(df, stopwords, vocabulary, c),
+    cleaned = write_and_read(clean_applications(spread(df), stopwords, vocabulary, c),
                              f"{out_path}/applications")
     if show_preview:
         preview(cleaned, 10)

@@ -29,7 +29,7 @@ from ..operators.classification import categorize, match_vocabulary as match_voc
 from ..operators.common import distinct_applications, q
 from ..operators.labels import label_agreement as agree_labels
 from ..operators.ranking import rank_by_count, top_k
-from ..session import work_path, write_and_read
+from ..session import cut_lineage, work_path, write_and_read
 from ..sources import export as EX
 from ..sources import tables as TB
 from . import cleaning as PL
@@ -69,7 +69,8 @@ def load_applications(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_applications(spark: SparkSession, folder: str) -> DataFrame:
-    run = PL.run_cleaning(TB.load_applications(spark, folder), stopwords(spark, folder),
+    run = PL.run_cleaning(TB.load_applications(spark, folder, spread_rows=False),
+                          stopwords(spark, folder),
                           work_path(spark, "clean_applications"))
     return run.cleaned
 
@@ -396,7 +397,7 @@ def scorecard_after_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_current_applications(spark: SparkSession, folder: str) -> DataFrame:
-    current = TB.spread(current_applications(spark, folder))
+    current = current_applications(spark, folder)
     run = PL.run_cleaning(current, stopwords(spark, folder),
                           work_path(spark, "clean_current_applications"), show_preview=False)
     return run.cleaned
@@ -428,7 +429,7 @@ def industry_classifier(spark: SparkSession, folder: str) -> DataFrame:
     model, report held-out agreement, and label every application."""
     groups = industry_groups(spark, folder)
     apps = distinct_applications(applications(spark, folder), ["industry"])
-    feats = M.industry_features(categorize(apps, groups, output="rule_category"))
+    feats = cut_lineage(M.industry_features(categorize(apps, groups, output="rule_category")))
     labels = agree_labels(TB.read_table(spark, folder, "industry_labels"), groups)
     train = feats.join(labels.where(~M.held_out(KEY)), KEY)
     model = M.train_industry_classifier(train)
@@ -448,7 +449,7 @@ YEARS_RANGE = (0, 60)
 def salary_model(spark: SparkSession, folder: str) -> DataFrame:
     """Train on the non-held-out slice, save the model, report held-out R^2,
     and estimate pay for every application."""
-    apps = profile(spark, folder)
+    apps = cut_lineage(profile(spark, folder))
     usable = (F.col("salary").between(*SALARY_RANGE)
               & F.col("years_experience").between(*YEARS_RANGE))
     train = apps.where(~M.held_out(KEY) & usable)
@@ -465,7 +466,8 @@ def summary_topics(spark: SparkSession, folder: str, k: int = 8) -> DataFrame:
     """Recurring themes of personal summaries: LDA topics with their top
     words and how many applications each theme leads."""
     apps = distinct_applications(TB.spread(applications(spark, folder)), ["summary"])
-    docs = apps.select(KEY, T.keyword_words("summary", stopwords(spark, folder)).alias("tokens"))
+    docs = cut_lineage(apps.select(
+        KEY, T.keyword_words("summary", stopwords(spark, folder)).alias("tokens")))
     model = M.fit_topics(docs, k=k)
     model.write().overwrite().save(work_path(spark, "models", "summary_topics"))
     return M.topic_summary(model, model.transform(docs))

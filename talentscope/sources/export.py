@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 
+log = logging.getLogger("talentscope")
+
 
 def export_table(df: DataFrame, path: str, fmt: str = "parquet",
                  partition_by=()) -> DataFrame:
@@ -40,8 +44,10 @@ def export_table(df: DataFrame, path: str, fmt: str = "parquet",
 
 def preview(df: DataFrame, n: int = 10, order_by=None, show: bool = True) -> DataFrame:
     """The first ``n`` rows, untruncated. Without ``order_by`` which rows is
-    not fixed; with it the choice is repeatable (a distributed top-n)."""
+    not fixed; with it the choice is repeatable (a distributed top-n). With
+    ``show`` the rows (at most ``n``) are logged in full."""
     rows = df.orderBy(*order_by).limit(n) if order_by else df.limit(n)
     if show:
-        rows.show(n, truncate=False)
+        for row in rows.collect():
+            log.info("preview: %s", row.asDict())
     return rows

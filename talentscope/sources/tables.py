@@ -52,14 +52,17 @@ def require_columns(df: DataFrame, required=REQUIRED_COLUMNS) -> DataFrame:
 
 
 def load_applications(spark: SparkSession, folder: str, name: str = "applications",
-                      required=REQUIRED_COLUMNS, report: bool = True) -> DataFrame:
+                      required=REQUIRED_COLUMNS, report: bool = True,
+                      spread_rows: bool = True) -> DataFrame:
     """Read the applications table as stored and check its required columns.
 
     The schema is the stored one; rows, repeats and blank rows are unchanged.
+    With ``spread_rows`` a scan with fewer splits than cores is spread out.
     With ``report`` the row and column counts are logged (one count job).
     """
     df = require_columns(read_table(spark, folder, name), required)
-    df = spread(df)
+    if spread_rows:
+        df = spread(df)
     if report:
         log.info("loaded %s: %d rows, %d columns", name, df.count(), len(df.columns))
     return df
