@@ -6,6 +6,7 @@ import datetime as dt
 import os
 import tempfile
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from talentscope.operators import changes as CH
@@ -104,7 +105,7 @@ def test_merge_states_is_order_free(spark):
 def split_by_arrival(df, folder, parts):
     """Write ``df`` as one Parquet file per arrival slice, in arrival order."""
     ordered = df.withColumn("__slice", F.ntile(parts).over(
-        __import__("pyspark.sql", fromlist=["Window"]).Window.orderBy("received_at", "change_id")))
+        Window.orderBy("received_at", "change_id")))
     for i in range(1, parts + 1):
         (ordered.where(F.col("__slice") == i).drop("__slice").coalesce(1)
          .write.mode("overwrite").parquet(os.path.join(folder, f"part{i:03d}")))
@@ -151,6 +152,12 @@ def test_stream_queries_match_batch(spark, small):
     assert bag(daily.collect()) == bag(exp)
     cleaned = S.stream_clean_applications(spark, small)
     assert cleaned.count() == cleaned.select("application_id").distinct().count()
-    batch_ids = Q.clean_applications(spark, small).select("application_id").distinct()
-    assert cleaned.select("application_id").exceptAll(batch_ids).count() == 0
-    assert batch_ids.exceptAll(cleaned.select("application_id")).count() == 0
+    batch = Q.clean_applications(spark, small).dropDuplicates(["application_id"])
+    rest = [c for c in batch.columns if c != "matched_industry"]
+    got, exp = cleaned.select(*rest).collect(), batch.select(*rest).collect()
+    assert bag(got) == bag(exp), diff(got, exp)
+    cats = (Q.categorize_industry(spark, small).dropDuplicates(["application_id"])
+            .join(batch.select("application_id"), "application_id")
+            .select("application_id", F.coalesce("category", F.lit("Unknown"))))
+    got = cleaned.select("application_id", "matched_industry").collect()
+    assert bag(got) == bag(cats.collect())
