@@ -9,6 +9,12 @@ from pyspark.sql import DataFrame
 log = logging.getLogger("talentscope")
 
 
+# On reading CSV, only an unquoted empty field is NULL: the parser reports it
+# as this marker, while a quoted "" stays ''. A text consisting of exactly this
+# character would read back as NULL; Parquet has no such limit.
+CSV_READ_NULL = "\u0000"
+
+
 def export_table(df: DataFrame, path: str, fmt: str = "parquet",
                  partition_by=()) -> DataFrame:
     """Write ``df`` to ``path``, replacing a previous run's output, and read
@@ -35,7 +41,8 @@ def export_table(df: DataFrame, path: str, fmt: str = "parquet",
         back = (spark.read.schema(df.schema)
                 .options(header=True, escape='"', multiLine=True,
                          ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
-                         emptyValue="", timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+                         nullValue=CSV_READ_NULL, emptyValue="",
+                         timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
                 .csv(path))
     else:
         raise ValueError(f"unsupported format: {fmt}")
