@@ -38,12 +38,15 @@ def distinct_applications(df: DataFrame, columns=(), key: str = KEY_COLUMN,
                           keep=LOAD_COLUMNS) -> DataFrame:
     """One row per distinct ``key`` among non-blank rows, with ``columns``.
 
-    Rows sharing a key are copies, so any of them stands for the application.
+    Rows sharing a key are loaded copies of one row, so de-duplicating the
+    projected rows gives one row per key. That is a hash aggregate on the
+    projected columns with map-side partial de-duplication (``dropDuplicates``
+    on the key alone would need a sort-based ``first`` over text columns).
     The blank test reads every column; the projection is applied before the
-    de-duplication shuffle, which then moves only the needed columns.
+    shuffle, which then moves only the needed columns.
     """
     cols = [key] + [c for c in columns if c != key]
-    return non_blank(df, keep).select(*cols).dropDuplicates([key])
+    return non_blank(df, keep).select(*cols).distinct()
 
 
 def string_columns(df: DataFrame) -> list[str]:
