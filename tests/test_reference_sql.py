@@ -10,6 +10,7 @@ import pytest
 
 from talentscope.plans import queries as Q
 from talentscope.plans.reference_sql import reference_sql
+from talentscope.streaming import queries as S
 
 from .compare import bag, diff
 
@@ -30,7 +31,7 @@ def duck(folder: str, sql: str):
 @pytest.mark.parametrize("name", sorted(SQL))
 def test_matches_reference_sql(spark, data_root, folder, name):
     where = os.path.join(data_root, folder)
-    df = getattr(Q, name)(spark, where)
+    df = getattr(S if name.startswith("stream_") else Q, name)(spark, where)
     cols, expected = duck(where, SQL[name])
     assert df.columns == cols
     got = df.collect()
