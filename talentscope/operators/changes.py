@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from ..config import CHANGE_FIELDS, CHANGE_OPS, KEY_COLUMN
 from .common import all_of, q
+from .ranking import sequence_rank
 
 _TRIM = "^\\s+|\\s+$"
 
@@ -116,7 +117,7 @@ def invalid_changes(changes: DataFrame, applications: DataFrame, fields=CHANGE_F
 
 
 def application_history(applications: DataFrame, changes: DataFrame, fields=CHANGE_FIELDS,
-                        key: str = KEY_COLUMN) -> DataFrame:
+                        key: str = KEY_COLUMN, block_size: int = 1 << 20) -> DataFrame:
     """Versions of every application with validity intervals.
 
     Version 0 is the loaded row (valid from ``loaded_at``); each valid change
@@ -136,15 +137,57 @@ def application_history(applications: DataFrame, changes: DataFrame, fields=CHAN
     vn = ch.select(key, F.lit(1).alias("__seq"), F.col("changed_at").alias("valid_from"),
                    F.col("change_id").alias("__cid"), (F.col("op_norm") == "delete").alias("is_deleted"),
                    *[q(f) for f in fields])
-    allv = v0.unionByName(vn)
-    w = Window.partitionBy(key).orderBy("__seq", "valid_from", "__cid")
+    return versions_scan(v0.unionByName(vn), fields, key, block_size)
+
+
+def versions_scan(versions: DataFrame, fields, key: str, block_size: int = 1 << 20) -> DataFrame:
+    """Number each key's versions, link each to the next, and carry forward
+    the latest non-NULL value of every field, without grouping by key.
+
+    Versions are numbered 1..N in (key, kind, time, change id) order by a
+    distributed range sort, then cut into blocks of ``block_size``
+    consecutive versions. Windows run per block, so every task gets the same
+    number of rows however many versions one key has; a small table of one
+    row per block carries values, key starts and next versions across block
+    edges.
+    """
+    order = [F.col(c) for c in (key, "__seq", "valid_from", "__cid")]
+    ranked = sequence_rank(versions, order, "__ord", dtype="long").withColumn(
+        "__blk", F.floor((F.col("__ord") - 1) / F.lit(block_size)).cast("long"))
+    by_block = Window.orderBy("__blk")
+    edges = (ranked.groupBy("__blk")
+             .agg(F.min(F.struct("__ord", F.col(key).alias("k"), "valid_from")).alias("__first"),
+                  F.max(F.struct("__ord", F.col(key).alias("k"))).alias("__last"))
+             .select("__blk", F.lag("__last").over(by_block)["k"].alias("__prev_block_key"),
+                     F.lead("__first").over(by_block).alias("__next_first")))
+    w = Window.partitionBy("__blk").orderBy("__ord")
     upto = w.rowsBetween(Window.unboundedPreceding, 0)
-    out = allv.select(
-        key,
-        (F.row_number().over(w) - 1).cast("int").alias("version"),
-        "valid_from",
-        F.lead("valid_from").over(w).alias("valid_to"),
-        "is_deleted",
-        *[F.last(q(f), ignorenulls=True).over(upto).alias(f) for f in fields],
-    )
-    return out
+    prev_key = F.coalesce(F.lag(key).over(w), F.col("__prev_block_key"))
+    nxt = F.col("__next_first")
+    next_from = F.coalesce(
+        F.when(F.lead(key).over(w) == F.col(key), F.lead("valid_from").over(w)),
+        F.when(F.lead(key).over(w).isNull() & (nxt["k"] == F.col(key)), nxt["valid_from"]))
+    step = (ranked.join(edges, "__blk")
+            .withColumn("__is_first", prev_key.isNull() | (prev_key != F.col(key)))
+            .withColumn("valid_to", next_from))
+    last = {f: F.max(F.when(q(f).isNotNull(), F.struct(
+        F.col("__ord").alias("o"), F.col(key).alias("k"), q(f).alias("v")))).over(upto)
+        for f in fields}
+    local = step.select(
+        "__blk", "__ord", key, "valid_from", "valid_to", "is_deleted",
+        F.max(F.when(F.col("__is_first"), F.col("__ord"))).over(upto).alias("__start"),
+        *[e.alias(f"__last_{f}") for f, e in last.items()])
+    prior = by_block.rowsBetween(Window.unboundedPreceding, -1)
+    carries = (local.groupBy("__blk")
+               .agg(F.max("__start").alias("__bs"),
+                    *[F.max(f"__last_{f}").alias(f"__bl_{f}") for f in fields])
+               .select("__blk", F.max("__bs").over(prior).alias("__carry_start"),
+                       *[F.max(f"__bl_{f}").over(prior).alias(f"__carry_{f}") for f in fields]))
+    out = local.join(carries, "__blk")
+    start = F.greatest("__start", "__carry_start")
+    values = []
+    for f in fields:
+        best = F.greatest(f"__last_{f}", f"__carry_{f}")
+        values.append(F.when(best["k"] == F.col(key), best["v"]).alias(f))
+    return out.select(key, (F.col("__ord") - start).cast("int").alias("version"),
+                      "valid_from", "valid_to", "is_deleted", *values)

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import cut_lineage
+
 
 def _c(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -46,18 +48,22 @@ def rank_by_count(df: DataFrame, value: str, name: str = "rank", within=()) -> D
 
 
 def sequence_rank(df: DataFrame, order, name: str = "rank",
-                  partitions: int | None = None) -> DataFrame:
+                  partitions: int | None = None, dtype: str = "int") -> DataFrame:
     """Number rows 1, 2, ... by ``order`` (which must be a total order).
 
     Rows are range-partitioned and sorted in parallel; each partition counts
     its rows, and the small table of per-partition offsets (one row per
     partition) is broadcast back. Range partitioning splits a heavy run of
     equal leading keys across partitions, so no task holds a hot group.
+
+    The sorted partitions are checkpointed once: range bounds come from a
+    sample whose rows depend on shuffle order, so recomputing them for the
+    counts and for the positions could place rows differently.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [_c(o) for o in order]
-    placed = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    placed = (cut_lineage(df.repartitionByRange(n, *order).sortWithinPartitions(*order))
               .withColumn("__pid", F.spark_partition_id())
               .withColumn("__mid", F.monotonically_increasing_id()))
     placed = placed.withColumn("__pos", F.col("__mid") - F.shiftleft(F.col("__pid").cast("long"), 33))
@@ -65,7 +71,7 @@ def sequence_rank(df: DataFrame, order, name: str = "rank",
     before = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("__pid", F.coalesce(F.sum("__size").over(before), F.lit(0)).alias("__off"))
     return (placed.join(F.broadcast(offsets), "__pid")
-            .withColumn(name, (F.col("__off") + F.col("__pos") + 1).cast("int"))
+            .withColumn(name, (F.col("__off") + F.col("__pos") + 1).cast(dtype))
             .drop("__pid", "__mid", "__pos", "__off"))
 
 

@@ -26,7 +26,7 @@ from ..operators import models as M
 from ..operators import sketches as SK
 from ..operators import validation as VA
 from ..operators.classification import categorize, match_vocabulary as match_vocab
-from ..operators.common import distinct_applications, q
+from ..operators.common import distinct_applications, non_blank, q
 from ..operators.labels import label_agreement as agree_labels
 from ..operators.ranking import rank_by_count, top_k
 from ..session import cut_lineage, work_path, write_and_read
@@ -249,13 +249,16 @@ def keyword_digest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def application_keywords(spark: SparkSession, folder: str, extra=()) -> DataFrame:
-    """Per application: the union of its two summaries' top keywords."""
-    apps = distinct_applications(TB.spread(applications(spark, folder)),
-                                 ["job_summary", "summary", *extra])
+    """Per application: the union of its two summaries' top keywords.
+
+    Keywords are computed row by row before the de-duplication shuffle, which
+    then moves at most six words per row instead of the summary texts.
+    """
+    rows = non_blank(TB.spread(applications(spark, folder)))
     words = stopwords(spark, folder)
     kw = F.array_union(T.top_frequent(T.keyword_words("job_summary", words), 3),
                        T.top_frequent(T.keyword_words("summary", words), 3))
-    return apps.select(KEY, *[q(c) for c in extra], kw.alias("keywords"))
+    return rows.select(KEY, *[q(c) for c in extra], kw.alias("keywords")).distinct()
 
 
 def keyword_trends(spark: SparkSession, folder: str) -> DataFrame:

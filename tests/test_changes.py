@@ -161,3 +161,17 @@ def test_stream_queries_match_batch(spark, small):
             .select("application_id", F.coalesce("category", F.lit("Unknown"))))
     got = cleaned.select("application_id", "matched_industry").collect()
     assert bag(got) == bag(cats.collect())
+
+
+def test_history_is_the_same_for_any_block_size(spark, small):
+    apps, changes = Q.applications(spark, small), Q.changes_feed(spark, small)
+    whole = CH.application_history(apps, changes).collect()
+    for size in (1, 7, 50):
+        got = CH.application_history(apps, changes, block_size=size).collect()
+        assert bag(got) == bag(whole), diff(got, whole)
+
+
+def test_history_small_blocks_on_hand_built_feed(spark):
+    one = CH.application_history(apps(spark), feed(spark)).collect()
+    for size in (1, 2, 3):
+        assert bag(CH.application_history(apps(spark), feed(spark), block_size=size).collect()) == bag(one)
