@@ -191,3 +191,20 @@ def versions_scan(versions: DataFrame, fields, key: str, block_size: int = 1 <<
         values.append(F.when(best["k"] == F.col(key), best["v"]).alias(f))
     return out.select(key, (F.col("__ord") - start).cast("int").alias("version"),
                       "valid_from", "valid_to", "is_deleted", *values)
+
+
+def arrival_delays(changes: DataFrame, late_after_seconds: int = 86400) -> DataFrame:
+    """Per normalised op of distinct valid changes: ``changes``, exact delay
+    quartiles ``p25``, ``p50``, ``p75`` and ``max_delay`` in seconds, and
+    ``late`` (delays over ``late_after_seconds``). Quartiles interpolate
+    between sorted delays; the delay is whole seconds, so the value-to-count
+    map behind them stays small."""
+    delay = (F.unix_seconds("received_at") - F.unix_seconds("changed_at")).alias("delay")
+    d = valid_changes(changes).select(F.col("op_norm").alias("op"), delay)
+    pct = F.percentile(F.col("delay").cast("double"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
+    return (d.groupBy("op").agg(F.count(F.lit(1)).alias("changes"), pct.alias("__p"),
+                                F.max("delay").alias("max_delay"),
+                                F.count_if(F.col("delay") > late_after_seconds).alias("late"))
+            .select("op", "changes", *[F.get("__p", i).alias(f"p{p}")
+                                       for i, p in enumerate((25, 50, 75))],
+                    "max_delay", "late"))

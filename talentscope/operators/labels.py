@@ -36,3 +36,15 @@ def label_agreement(labels: DataFrame, groups: DataFrame, key: str = KEY_COLUMN)
         F.min(pick)["category"].alias("category"),
         (F.count(F.lit(1)) == 1).alias("agreed"),
     )
+
+
+def reviewer_scores(labels: DataFrame, groups: DataFrame, key: str = KEY_COLUMN) -> DataFrame:
+    """Per reviewer: ``labels`` (distinct label rows), ``agreeing`` (labels
+    equal to the reconciled category of their application) and ``share``."""
+    rows = canonical_category(labels.dropDuplicates(), groups)
+    agreed = label_agreement(labels, groups, key).select(key, F.col("category").alias("__agreed"))
+    return (rows.join(agreed, key)
+            .groupBy("labelled_by")
+            .agg(F.count(F.lit(1)).alias("labels"),
+                 F.count_if(F.col("category") == F.col("__agreed")).alias("agreeing"))
+            .withColumn("share", F.col("agreeing") / F.col("labels")))

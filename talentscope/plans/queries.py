@@ -27,7 +27,7 @@ from ..operators import sketches as SK
 from ..operators import validation as VA
 from ..operators.classification import categorize, match_vocabulary as match_vocab
 from ..operators.common import distinct_applications, non_blank, q
-from ..operators.labels import label_agreement as agree_labels
+from ..operators.labels import label_agreement as agree_labels, reviewer_scores
 from ..operators.ranking import rank_by_count, top_k
 from ..session import cut_lineage, work_path, write_and_read
 from ..sources import export as EX
@@ -42,18 +42,22 @@ KEY = "application_id"
 # ---------------------------------------------------------------- inputs
 
 def applications(spark: SparkSession, folder: str) -> DataFrame:
+    """The applications table as stored."""
     return TB.read_table(spark, folder, "applications")
 
 
 def changes_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """The application change feed as stored."""
     return TB.read_table(spark, folder, "application_changes")
 
 
 def industry_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Predefined industry groups: keyword, category, priority."""
     return TB.read_table(spark, folder, "industry_groups")
 
 
 def stopwords(spark: SparkSession, folder: str) -> list[str]:
+    """The stop-word list (both origins), size-checked."""
     return TX.stopword_list(TB.read_table(spark, folder, "stop_words"))
 
 
@@ -65,10 +69,15 @@ def text_applications(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------- load and export
 
 def load_applications(spark: SparkSession, folder: str) -> DataFrame:
+    """The applications table as stored, after checking the 14 required columns; logs row and
+    column counts."""
     return TB.load_applications(spark, folder)
 
 
 def clean_applications(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole cleaning job: profile, drop blank rows and unused columns, learn and match the
+    industry vocabulary, fill, normalise, validate, tag keywords; the cleaned table is written
+    and returned read back."""
     run = PL.run_cleaning(TB.load_applications(spark, folder, spread_rows=False),
                           stopwords(spark, folder),
                           work_path(spark, "clean_applications"))
@@ -76,38 +85,48 @@ def clean_applications(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cleaned_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaned table as a lazy plan, without writing it."""
     return PL.clean_applications(text_applications(spark, folder), stopwords(spark, folder))
 
 
 def export_cleaned_applications(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaned table written for a reporting tool (replacing an earlier export) and read
+    back unchanged."""
     return EX.export_table(cleaned_plan(spark, folder),
                            work_path(spark, "exports", "cleaned_applications"))
 
 
 def preview_applications(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten cleaned applications, untruncated, for a quick look after a run."""
     return EX.preview(cleaned_plan(spark, folder), 10, show=False)
 
 
 # ------------------------------------------------------------- profiling
 
 def table_shape(spark: SparkSession, folder: str) -> DataFrame:
+    """Row and column count of the raw table."""
     return PR.table_shape(applications(spark, folder))
 
 
 def null_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """NULLs per column of the raw table, from one pass."""
     return PR.null_counts(applications(spark, folder))
 
 
 def cleaning_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Blank rows and unused columns the first cleaning step removes."""
     return PR.cleaning_audit(applications(spark, folder))
 
 
 def duplicate_applications(spark: SparkSession, folder: str) -> DataFrame:
+    """Application ids loaded more than once, with the number of copies."""
     return (applications(spark, folder).groupBy(KEY).agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") > 1))
 
 
 def repeat_applicants(spark: SparkSession, folder: str) -> DataFrame:
+    """People who applied under several application ids, found by their valid e-mail address,
+    with their first and last application."""
     apps = distinct_applications(applications(spark, folder), ["emails", "loaded_at"])
     order = F.struct(F.col("loaded_at").alias("t"), F.col(KEY).alias("id"))
     return (apps.select(KEY, email_address("emails").alias("email"), order.alias("__o"))
@@ -121,26 +140,33 @@ def repeat_applicants(spark: SparkSession, folder: str) -> DataFrame:
 # -------------------------------------------------------------- cleaning
 
 def drop_empty_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Every row that holds a value outside the load columns, unchanged."""
     return CL.drop_empty_rows(applications(spark, folder))
 
 
 def drop_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Every row without the 25 contact, birth, social, address and secondary-industry columns."""
     return CL.drop_columns(applications(spark, folder))
 
 
 def fill_missing(spark: SparkSession, folder: str) -> DataFrame:
+    """Every row with NULL text replaced by 'Unknown'."""
     return CL.fill_missing(applications(spark, folder))
 
 
 def drop_empty_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Every row without the columns that are NULL in all rows."""
     return CL.drop_empty_columns(applications(spark, folder))
 
 
 def drop_invalid_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Only the rows that pass every field rule, unchanged."""
     return VA.drop_invalid_rows(applications(spark, folder))
 
 
 def quarantine_invalid_applications(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows failing a field rule with the rules they fail; valid and quarantined rows are
+    written and counted."""
     valid, bad = VA.quarantine_split(applications(spark, folder))
     out = work_path(spark, "quarantine")
     valid = write_and_read(valid, f"{out}/valid")
@@ -150,74 +176,89 @@ def quarantine_invalid_applications(spark: SparkSession, folder: str) -> DataFra
 
 
 def normalize_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The descriptive text fields reduced to ASCII letters and whitespace, title-cased."""
     from ..config import NORMALIZED_COLUMNS
     return VA.normalize_text(applications(spark, folder)).select(KEY, *NORMALIZED_COLUMNS)
 
 
 def cap_length(spark: SparkSession, folder: str) -> DataFrame:
+    """Names over 34 and job titles over 40 characters replaced by 'Unknown'."""
     return VA.cap_length(applications(spark, folder)).select(KEY, "full_name", "job_title")
 
 
 def validate_email(spark: SparkSession, folder: str) -> DataFrame:
+    """The e-mail cell kept only when it is exactly one address, else 'unknown'."""
     return VA.validate_email(applications(spark, folder)).select(KEY, "email")
 
 
 def validate_size_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Company size kept only when it is a number, a range or an open range."""
     return VA.validate_size_range(applications(spark, folder)).select(KEY, "company_size")
 
 
 def validate_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Founding year kept only when it is exactly four digits."""
     return VA.validate_year(applications(spark, folder)).select(KEY, "company_founded")
 
 
 # ---------------------------------------------------- industry vocabulary
 
 def letters_only(spark: SparkSession, folder: str) -> DataFrame:
+    """Industry text reduced to lower-case ASCII letters and whitespace."""
     return TX.letters_only(applications(spark, folder)).select(KEY, "industry_clean")
 
 
 def tokenize(spark: SparkSession, folder: str) -> DataFrame:
+    """Industry words split at whitespace."""
     df = applications(spark, folder).select(KEY, T.industry_clean("industry").alias("industry_clean"))
     return TX.tokenize(df).select(KEY, "tokens")
 
 
 def remove_stopwords(spark: SparkSession, folder: str) -> DataFrame:
+    """Industry words without stop words, order and repeats kept."""
     df = applications(spark, folder).select(
         KEY, T.split_words(T.industry_clean("industry")).alias("tokens"))
     return TX.remove_stopwords(df, stopwords=stopwords(spark, folder)).select(KEY, "words")
 
 
 def word_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Occurrences of every industry word across the table."""
     df = TX.industry_words(applications(spark, folder).select("industry"),
                            stopwords=stopwords(spark, folder))
     return TX.word_counts(df)
 
 
 def vocabulary(spark: SparkSession, folder: str) -> DataFrame:
+    """The learnt industry vocabulary: words seen at least five times, ranked."""
     return TX.learn_vocabulary(applications(spark, folder), stopwords=stopwords(spark, folder))
 
 
 def frequent_words(spark: SparkSession, folder: str) -> DataFrame:
+    """The learnt industry vocabulary: words seen at least five times, ranked."""
     return vocabulary(spark, folder)
 
 
 def match_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
+    """Each application's best-ranked vocabulary word found in its industry text."""
     apps = applications(spark, folder)
     return match_vocab(apps.select(KEY, "industry"), vocabulary(spark, folder)).select(
         KEY, "matched_industry")
 
 
 def categorize_industry(spark: SparkSession, folder: str) -> DataFrame:
+    """Each application's predefined industry category, lowest priority winning."""
     apps = applications(spark, folder).select(KEY, "industry")
     return categorize(apps, industry_groups(spark, folder)).select(KEY, "category")
 
 
 def industry_category_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Applications per predefined industry category, with shares."""
     apps = distinct_applications(applications(spark, folder), ["industry"])
     return R.category_counts(categorize(apps, industry_groups(spark, folder)))
 
 
 def label_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """One reconciled industry label per labelled application, and whether reviewers agreed."""
     return agree_labels(TB.read_table(spark, folder, "industry_labels"),
                         industry_groups(spark, folder))
 
@@ -229,12 +270,14 @@ TOPS = (("job_tokens", "job_top"), ("summary_tokens", "summary_top"))
 
 
 def keyword_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Lower-case summary words without punctuation marks or stop words."""
     df = text_applications(spark, folder).select(KEY, "job_summary", "summary")
     return TX.keyword_tokens(df, SUMMARIES, stopwords(spark, folder)).select(
         KEY, "job_tokens", "summary_tokens")
 
 
 def top_keywords(spark: SparkSession, folder: str) -> DataFrame:
+    """The three most frequent words of each summary."""
     df = text_applications(spark, folder).select(KEY, "job_summary", "summary")
     words = stopwords(spark, folder)
     return df.select(KEY, *[T.top_frequent(T.keyword_words(c, words), 3).alias(o)
@@ -242,6 +285,7 @@ def top_keywords(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keyword_digest(spark: SparkSession, folder: str) -> DataFrame:
+    """Each summary's three keywords joined into one text, as stored in the cleaned table."""
     df = text_applications(spark, folder).select(KEY, "job_summary", "summary")
     cols = (("job_summary", "job_sum_key_word"), ("summary", "personal_sum_keyword"))
     return TX.keyword_digest(df, cols, stopwords(spark, folder)).select(
@@ -262,15 +306,18 @@ def application_keywords(spark: SparkSession, folder: str, extra=()) -> DataFram
 
 
 def keyword_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten keywords shared by most applications across both summaries."""
     return R.top_items(application_keywords(spark, folder), "keywords", "keyword", 10)
 
 
 def keyword_trends_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """The five most shared summary keywords in each region."""
     kw = application_keywords(spark, folder, ["region"]).withColumn("region", label("region"))
     return R.top_items_per_group(kw, "keywords", "keyword", "region", 5)
 
 
 def top_skills(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty skills named by most applications."""
     apps = distinct_applications(applications(spark, folder), ["skills"])
     return R.top_skills(apps)
 
@@ -278,58 +325,72 @@ def top_skills(spark: SparkSession, folder: str) -> DataFrame:
 # --------------------------------------------------------------- reports
 
 def profile(spark: SparkSession, folder: str, extra=()) -> DataFrame:
+    """One row per application with the cleaned report labels and measures."""
     return R.applicant_profile(applications(spark, folder), extra=extra)
 
 
 def region_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Applications per region with share and rank: where the talent pool is."""
     return R.region_share(profile(spark, folder))
 
 
 def top_roles(spark: SparkSession, folder: str) -> DataFrame:
+    """The three most common broad roles."""
     return R.top_roles(profile(spark, folder))
 
 
 def top_sub_roles(spark: SparkSession, folder: str) -> DataFrame:
+    """The three most common specific roles with their broad role."""
     return R.top_sub_roles(profile(spark, folder))
 
 
 def experience_bands(spark: SparkSession, folder: str) -> DataFrame:
+    """Applications per five-year experience band, ranked."""
     return R.experience_bands(profile(spark, folder))
 
 
 def salary_bands(spark: SparkSession, folder: str) -> DataFrame:
+    """Applications per 15,000 salary band from 10,000, ranked."""
     return R.salary_bands(profile(spark, folder))
 
 
 def gender_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Applications and percentage per gender value."""
     return R.gender_split(profile(spark, folder))
 
 
 def site_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Per region: pool size, share, mid-level applicants and median salary, ranked."""
     return R.site_scorecard(profile(spark, folder))
 
 
 def role_density_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Applications per region and role with region subtotals and a grand total."""
     return R.role_density_by_region(profile(spark, folder))
 
 
 def salary_benchmark_by_role(spark: SparkSession, folder: str) -> DataFrame:
+    """Salary quartiles per broad role."""
     return R.salary_benchmark_by_role(profile(spark, folder))
 
 
 def locality_shortlist(spark: SparkSession, folder: str) -> DataFrame:
+    """Per region, the three localities with most applications and their mid-level counts."""
     return R.locality_shortlist(profile(spark, folder))
 
 
 def company_size_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Applications per validated company size, with shares."""
     return R.company_size_distribution(profile(spark, folder, extra=["company_size"]))
 
 
 def approx_distinct_applicants_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct people (valid addresses) per region."""
     return R.distinct_people_by_region(profile(spark, folder, extra=["emails"]))
 
 
 def approx_salary_quantiles_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Salary quartiles per region from a quantile sketch."""
     return R.approx_salary_quartiles(profile(spark, folder))
 
 
@@ -362,6 +423,7 @@ def selection_report(apps: DataFrame) -> DataFrame:
 
 
 def site_selection_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Every report section in one long table, also written per section."""
     report = selection_report(profile(spark, folder))
     return write_and_read(report, work_path(spark, "site_selection_report"),
                           partition_by=["section"])
@@ -370,6 +432,8 @@ def site_selection_report(spark: SparkSession, folder: str) -> DataFrame:
 # --------------------------------------------------------- change feed
 
 def apply_application_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The current applications after the change feed: written, with ignored changes written and
+    counted."""
     apps, feed = applications(spark, folder), changes_feed(spark, folder)
     out = work_path(spark, "current_applications")
     current = write_and_read(CH.apply_changes(apps, feed), out)
@@ -386,20 +450,24 @@ def current_applications(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def invalid_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Changes that cannot be applied, with the reasons."""
     return CH.invalid_changes(changes_feed(spark, folder), applications(spark, folder))
 
 
 def application_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of every application with validity intervals, written."""
     hist = CH.application_history(applications(spark, folder), changes_feed(spark, folder))
     return write_and_read(hist, work_path(spark, "application_history"))
 
 
 def scorecard_after_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The site scorecard over the current applications after the change feed."""
     current = current_applications(spark, folder)
     return R.site_scorecard(R.applicant_profile(current))
 
 
 def clean_current_applications(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole cleaning job over the current applications after the change feed."""
     current = current_applications(spark, folder)
     run = PL.run_cleaning(current, stopwords(spark, folder),
                           work_path(spark, "clean_current_applications"), show_preview=False)
@@ -418,6 +486,8 @@ def approx_keyword_trends(spark: SparkSession, folder: str, capacity: int = 1000
 
 
 def near_duplicate_summaries(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of applications whose personal summaries are nearly the same (Jaccard at least
+    0.8)."""
     apps = distinct_applications(TB.spread(applications(spark, folder)), ["summary"])
     words = apps.select(KEY, T.keyword_words("summary", stopwords(spark, folder)).alias("tokens"))
     pairs = SK.near_duplicate_sets(words, KEY, "tokens")
@@ -474,3 +544,20 @@ def summary_topics(spark: SparkSession, folder: str, k: int = 8) -> DataFrame:
     model = M.fit_topics(docs, k=k)
     model.write().overwrite().save(work_path(spark, "models", "summary_topics"))
     return M.topic_summary(model, model.transform(docs))
+
+
+# ------------------------------------------------------ feed and label quality
+
+def change_arrival_delays(spark: SparkSession, folder: str) -> DataFrame:
+    """How late changes arrive, per operation: count, delay quartiles and
+    maximum in seconds (``received_at - changed_at``), and how many arrived
+    more than a day late. Sizes the streaming watermark from the data."""
+    return CH.arrival_delays(changes_feed(spark, folder))
+
+
+def reviewer_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """Per reviewer: distinct labels given, how many match the reconciled
+    category of their application, and that share; finds reviewers whose
+    labels need a second look."""
+    labels = TB.read_table(spark, folder, "industry_labels")
+    return reviewer_scores(labels, industry_groups(spark, folder))

@@ -24,6 +24,8 @@ def _root(spark: SparkSession, job: str, folder: str) -> str:
 
 
 def stream_apply_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The change feed applied as a stream; returns the current applications
+    table its sink keeps up to date (equal to the batch merge)."""
     root = _root(spark, "apply_changes", folder)
     changes = J.parquet_stream(spark, table_path(folder, "application_changes"))
     J.run_to_end(J.start_apply_changes(spark, read_table(spark, folder, "applications"),
@@ -32,6 +34,8 @@ def stream_apply_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_clean_applications(spark: SparkSession, folder: str) -> DataFrame:
+    """Applications cleaned as they load, each id once, with predefined
+    industry groups; returns every committed cleaned row."""
     root = _root(spark, "clean_applications", folder)
     apps = J.parquet_stream(spark, table_path(folder, "applications"))
     words = stopword_list(read_table(spark, folder, "stop_words"))
@@ -42,6 +46,8 @@ def stream_clean_applications(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_region_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Running applications per region label as applications load, each id
+    counted once; returns the latest counts table."""
     root = _root(spark, "region_counts", folder)
     apps = J.parquet_stream(spark, table_path(folder, "applications"))
     J.run_to_end(J.start_region_counts(spark, apps, f"{root}/out", f"{root}/checkpoint"))
@@ -49,6 +55,8 @@ def stream_region_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_daily_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid changes per UTC day of change and operation, late arrivals up to
+    ten days included; returns the latest counts table."""
     root = _root(spark, "daily_changes", folder)
     changes = J.parquet_stream(spark, table_path(folder, "application_changes"))
     J.run_to_end(J.start_daily_changes(spark, changes, f"{root}/out", f"{root}/checkpoint"))
