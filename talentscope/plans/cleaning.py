@@ -90,7 +90,8 @@ def run_cleaning(df: DataFrame, stopwords, out_path: str, config: CleaningConfig
     nulls, audit = raw_profile(df, c.early_drop, c.load_columns)
     a = audit.first()
     log.info("null profile: %s", {r[0]: r[1] for r in nulls.collect()})
-    log.info("removed %d blank rows and %d columns", a["blank_rows"], a["columns_removed"])
+    log.info("loaded %d rows, %d columns; removed %d blank rows and %d columns",
+             a["rows_before"], a["columns_before"], a["blank_rows"], a["columns_removed"])
     rows = drop_columns(drop_empty_rows(df, c.load_columns), c.early_drop)
     vocabulary = write_and_read(
         learn_vocabulary(rows, c.industry_column, stopwords, c.vocabulary_min_count),

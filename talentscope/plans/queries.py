@@ -78,7 +78,7 @@ def clean_applications(spark: SparkSession, folder: str) -> DataFrame:
     """The whole cleaning job: profile, drop blank rows and unused columns, learn and match the
     industry vocabulary, fill, normalise, validate, tag keywords; the cleaned table is written
     and returned read back."""
-    run = PL.run_cleaning(TB.load_applications(spark, folder, spread_rows=False),
+    run = PL.run_cleaning(TB.load_applications(spark, folder, report=False, spread_rows=False),
                           stopwords(spark, folder),
                           work_path(spark, "clean_applications"))
     return run.cleaned
