@@ -49,9 +49,16 @@ def title_case(c) -> Column:
     return F.initcap(_col(c))
 
 
-def normalized_text(c) -> Column:
-    """ASCII letters and whitespace only, title-cased. NULL stays NULL."""
-    return title_case(letters_and_spaces(c))
+def normalized_text(c, collapse_spaces: bool = False) -> Column:
+    """ASCII letters and whitespace only, title-cased. NULL stays NULL.
+
+    With ``collapse_spaces`` runs of whitespace become one space and the ends
+    are trimmed, for tables whose reports should not split labels by spacing.
+    """
+    kept = letters_and_spaces(c)
+    if collapse_spaces:
+        kept = F.trim(F.regexp_replace(kept, ASCII_WHITESPACE_RUN, " "))
+    return title_case(kept)
 
 
 def industry_clean(c) -> Column:

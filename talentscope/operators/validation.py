@@ -23,9 +23,12 @@ def _replace(df: DataFrame, exprs: dict) -> DataFrame:
     return df.select(*out)
 
 
-def normalize_text(df: DataFrame, columns=NORMALIZED_COLUMNS) -> DataFrame:
-    """Keep ASCII letters and whitespace, then title-case; NULL stays NULL."""
-    return _replace(df, {c: normalized_text(q(c)) for c in columns if c in df.columns})
+def normalize_text(df: DataFrame, columns=NORMALIZED_COLUMNS,
+                   collapse_spaces: bool = False) -> DataFrame:
+    """Keep ASCII letters and whitespace, then title-case; NULL stays NULL.
+    With ``collapse_spaces`` whitespace runs become one space, ends trimmed."""
+    return _replace(df, {c: normalized_text(q(c), collapse_spaces)
+                         for c in columns if c in df.columns})
 
 
 def cap_length(df: DataFrame, limits=None, fallback: str = MISSING_MARKER) -> DataFrame:

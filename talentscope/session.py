@@ -20,15 +20,19 @@ _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 def work_root(spark: SparkSession) -> str:
     """The shared folder for this session's outputs and checkpoints."""
+    try:
+        context = spark.sparkContext
+    except Exception:
+        context = None  # Spark Connect: only the configuration is reachable
     root = spark.conf.get(_CHECKPOINT_KEY, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    if not root and context is not None:
+        root = context.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="talentscope-")
         spark.conf.set(_CHECKPOINT_KEY, root)
         log.info("no %s set; using %s", _CHECKPOINT_KEY, root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+    if context is not None and not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 

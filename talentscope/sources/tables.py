@@ -36,8 +36,13 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     Large inputs already arrive in many file splits and pass through
     untouched, without a shuffle.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan's splits.
+        return df
+    if current < target:
         return df.repartition(target)
     return df
 

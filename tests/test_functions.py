@@ -134,3 +134,10 @@ def test_rules_are_idempotent(spark, values):
         once = df.select(rule(F.col("x")).alias("x"))
         twice = once.select(rule(F.col("x")).alias("x"))
         assert once.collect() == twice.collect()
+
+
+def test_normalized_text_can_collapse_spaces(spark):
+    def collapse(c):
+        return T.normalized_text(c, collapse_spaces=True)
+    assert one(spark, collapse, "  greater \t london ") == "Greater London"
+    assert one(spark, collapse, "12") == ""
