@@ -18,9 +18,14 @@ from ..sources.tables import read_table, table_path
 from . import jobs as J
 
 
+# Version of the state and sink layout; a new layout starts new checkpoints
+# instead of resuming state written in an older one.
+STATE_LAYOUT = "v1"
+
+
 def _root(spark: SparkSession, job: str, folder: str) -> str:
     tag = hashlib.sha1(folder.encode()).hexdigest()[:12]
-    return work_path(spark, "streams", job, tag)
+    return work_path(spark, "streams", STATE_LAYOUT, job, tag)
 
 
 def stream_apply_changes(spark: SparkSession, folder: str) -> DataFrame:
