@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..config import EARLY_DROP_COLUMNS, LOAD_COLUMNS, MISSING_MARKER
-from .common import non_blank, q, string_columns
+from .common import all_of, non_blank, q, string_columns
 
 
-def drop_empty_rows(df: DataFrame, keep=LOAD_COLUMNS) -> DataFrame:
-    """Remove rows that are NULL everywhere outside ``keep``; '' is a value,
-    repeats stay."""
+def drop_empty_rows(df: DataFrame, keep=LOAD_COLUMNS, subset=None) -> DataFrame:
+    """Remove rows that are NULL everywhere outside ``keep`` (or, with
+    ``subset``, in every column of ``subset``); '' is a value, repeats stay.
+    A ``subset`` lets the scan read only those columns."""
+    if subset is not None:
+        return df.where(~all_of(q(c).isNull() for c in subset))
     return non_blank(df, keep)
 
 

@@ -50,10 +50,10 @@ def tokenize(df: DataFrame, column: str = "industry_clean", output: str = "token
 
 
 def remove_stopwords(df: DataFrame, column: str = "tokens", output: str = "words",
-                     stopwords=()) -> DataFrame:
-    """``output``: ``column`` without stop words, order and repeats kept;
-    NULL gives an empty array."""
-    kept = T.without_words(q(column), stopwords)
+                     stopwords=(), extra=()) -> DataFrame:
+    """``output``: ``column`` without stop words (``stopwords`` plus
+    ``extra``), order and repeats kept; NULL gives an empty array."""
+    kept = T.without_words(q(column), [*stopwords, *extra])
     return df.withColumn(output, F.coalesce(kept, F.array().cast("array<string>")))
 
 

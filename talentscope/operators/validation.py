@@ -88,6 +88,8 @@ def quarantine_split(df: DataFrame, key: str = "application_id", keep=LOAD_COLUM
     return valid, bad
 
 
-def drop_invalid_rows(df: DataFrame, keep=LOAD_COLUMNS, limits=None) -> DataFrame:
-    """Only the rows that pass every rule, unchanged, as often as they occur."""
-    return quarantine_split(df, keep=keep, limits=limits)[0]
+def drop_invalid_rows(df: DataFrame, keep=LOAD_COLUMNS, limits=None, required=()) -> DataFrame:
+    """Only the rows that pass every rule, unchanged, as often as they occur.
+    Rows missing a value in one of ``required`` go as well."""
+    valid = quarantine_split(df, keep=keep, limits=limits)[0]
+    return valid.dropna(subset=list(required)) if required else valid

@@ -165,3 +165,18 @@ def test_results_do_not_depend_on_partitioning(spark, small):
     one = R.site_scorecard(R.applicant_profile(apps.coalesce(1))).collect()
     many = R.site_scorecard(R.applicant_profile(apps.repartition(13))).collect()
     assert bag(one) == bag(many)
+
+
+def test_optional_subsets_and_required_columns(spark):
+    import datetime as dt
+    t = dt.datetime(2024, 1, 1)
+    df = rows_df(spark, [
+        (1, "Ann Lee", None, "Oil", None, None, None, None, None, None, t),
+        (2, None, "0700", None, None, None, None, None, None, None, t),
+    ])
+    assert [r[0] for r in CL.drop_empty_rows(df, subset=["full_name", "industry"]).collect()] == [1]
+    from talentscope.operators.validation import drop_invalid_rows
+    assert [r[0] for r in drop_invalid_rows(df, required=["industry"]).collect()] == [1]
+    words = spark.createDataFrame([(["oil", "and", "gas"],)], "tokens array<string>")
+    got = TX.remove_stopwords(words, stopwords=["and"], extra=["gas"]).first()["words"]
+    assert got == ["oil"]
