@@ -385,8 +385,11 @@ def company_size_distribution(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_applicants_by_region(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated distinct people (valid addresses) per region."""
-    return R.distinct_people_by_region(profile(spark, folder, extra=["emails"]))
+    """Estimated distinct people (valid addresses) per region. Loaded copies
+    repeat an application's address, which a distinct-count sketch ignores, so
+    no de-duplication shuffle is needed: one partial aggregate per task."""
+    rows = non_blank(applications(spark, folder)).select(label("region").alias("region"), "emails")
+    return R.distinct_people_by_region(rows)
 
 
 def approx_salary_quantiles_by_region(spark: SparkSession, folder: str) -> DataFrame:
