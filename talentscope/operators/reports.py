@@ -4,7 +4,9 @@ Every report counts applications: distinct application ids of non-blank rows.
 ``applicant_profile`` de-duplicates once, carrying only the cleaned labels
 and measures the reports need; each report is then a small aggregate with
 map-side partial aggregation, so a region holding a third of all rows costs
-one partial row per task, not a hot reducer.
+one partial row per task, not a hot reducer. Where ranks or shares read an
+aggregate more than once, it is materialised first, so the source is
+scanned once per report.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from ..config import (EXPERIENCE_BAND_WIDTH, LOAD_COLUMNS, MID_LEVEL_YEARS,
 from ..functions.labels import band_start, in_range, label
 from ..functions.text import UNICODE_WHITESPACE_RUN
 from ..functions.validation import email_address, valid_size_range
+from ..session import cut_lineage
 from .common import distinct_applications, q
 from .ranking import rank_by_count, share_of_total, top_k, top_k_per_group
 
@@ -41,9 +44,19 @@ def _count_by(apps: DataFrame, *keys, **aggs) -> DataFrame:
                                    *[e.alias(n) for n, e in aggs.items()])
 
 
+def _once(counts: DataFrame) -> DataFrame:
+    """Materialise a per-label aggregate before ranks and shares read it.
+
+    Ranks and shares read the aggregate two or three times; without this each
+    read would scan and de-duplicate the source again. The aggregate has one
+    row per label, so the checkpoint is small.
+    """
+    return cut_lineage(counts)
+
+
 def region_share(apps: DataFrame, column: str = "region") -> DataFrame:
     """``region, applications, share, rank`` (equal counts share a rank)."""
-    counts = _count_by(apps, F.col(column).alias("region"))
+    counts = _once(_count_by(apps, F.col(column).alias("region")))
     return rank_by_count(share_of_total(counts, "applications"), "applications").select(
         "region", "applications", "share", "rank")
 
@@ -68,8 +81,8 @@ def experience_bands(apps: DataFrame, column: str = "years_experience",
     """Applications per ``[start, start + width)`` band with observed min and
     max; NULL years form a NULL band."""
     start = band_start(q(column), width).cast("int")
-    counts = _count_by(apps, start.alias("band_start"),
-                       min_years=F.min(q(column)), max_years=F.max(q(column)))
+    counts = _once(_count_by(apps, start.alias("band_start"),
+                             min_years=F.min(q(column)), max_years=F.max(q(column))))
     out = counts.withColumn("band_end", (F.col("band_start") + width).cast("int"))
     return rank_by_count(out, "applications").select(
         "band_start", "band_end", "applications", "min_years", "max_years", "rank")
@@ -79,7 +92,7 @@ def salary_bands(apps: DataFrame, column: str = "salary", width: int = SALARY_BA
                  origin: int = SALARY_BAND_ORIGIN) -> DataFrame:
     """Applications per salary band ``[start, start + width)`` anchored at
     ``origin``; NULL salaries form a NULL band."""
-    counts = _count_by(apps, band_start(q(column), width, origin).alias("band_start"))
+    counts = _once(_count_by(apps, band_start(q(column), width, origin).alias("band_start")))
     out = counts.withColumn("band_end", F.col("band_start") + F.lit(width).cast("long"))
     return rank_by_count(out, "applications").select(
         "band_start", "band_end", "applications", "rank")
@@ -87,7 +100,7 @@ def salary_bands(apps: DataFrame, column: str = "salary", width: int = SALARY_BA
 
 def gender_split(apps: DataFrame, column: str = "gender") -> DataFrame:
     """``gender, applications, share, percent`` (percent rounded half up)."""
-    counts = share_of_total(_count_by(apps, F.col(column).alias("gender")), "applications")
+    counts = share_of_total(_once(_count_by(apps, F.col(column).alias("gender"))), "applications")
     return counts.select("gender", "applications", "share",
                          F.round(F.col("share") * 100, 0).cast("int").alias("percent"))
 
@@ -99,9 +112,9 @@ def site_scorecard(apps: DataFrame, region: str = "region", experience: str = "y
     The exact median aggregates a value-to-count map per group with partial
     aggregation, so its memory follows the number of distinct salary values.
     """
-    counts = _count_by(apps, F.col(region).alias("region"),
-                       mid_level=F.count_if(in_range(q(experience), *mid_level)),
-                       median_salary=F.median(q(salary)).cast("double"))
+    counts = _once(_count_by(apps, F.col(region).alias("region"),
+                             mid_level=F.count_if(in_range(q(experience), *mid_level)),
+                             median_salary=F.median(q(salary)).cast("double")))
     out = rank_by_count(share_of_total(counts, "applications"), "applications")
     return out.select("region", "applications", "share", "mid_level", "median_salary", "rank")
 
@@ -147,13 +160,13 @@ def locality_shortlist(apps: DataFrame, region: str = "region", locality: str =
 
 def company_size_distribution(apps: DataFrame, column: str = "company_size") -> DataFrame:
     """Applications per validated company size ('Unknown' when invalid)."""
-    counts = _count_by(apps, valid_size_range(q(column)).alias("company_size"))
+    counts = _once(_count_by(apps, valid_size_range(q(column)).alias("company_size")))
     return share_of_total(counts, "applications").select("company_size", "applications", "share")
 
 
 def category_counts(apps: DataFrame, column: str = "category") -> DataFrame:
     """Applications per category (NULL for none), with shares."""
-    counts = _count_by(apps, F.col(column).alias("category"))
+    counts = _once(_count_by(apps, F.col(column).alias("category")))
     return share_of_total(counts, "applications").select("category", "applications", "share")
 
 

@@ -402,7 +402,8 @@ SECTIONS = ("region", "role", "sub_role", "experience", "salary", "gender")
 
 def selection_report(apps: DataFrame) -> DataFrame:
     """All report sections in one long table from a single grouping-sets
-    aggregate: ``section, label, applications, share, rank``."""
+    aggregate: ``section, label, applications, share, rank``. The source is
+    scanned once; ranks and shares come from the materialised aggregate."""
     labelled = apps.select(
         F.col("region"), F.col("job_role").alias("role"),
         F.concat_ws(" / ", "job_role", "sub_role").alias("sub_role"),
@@ -418,8 +419,11 @@ def selection_report(apps: DataFrame) -> DataFrame:
         gid = (1 << n) - 1 - (1 << (n - 1 - i))
         section = F.when(F.col("__gid") == gid, F.lit(name)).otherwise(section)
         value = F.when(F.col("__gid") == gid, F.col(name)).otherwise(value)
-    rows = grouped.select(section.alias("section"), value.alias("label"), "applications")
-    total = apps.select(F.count(F.lit(1))).scalar()
+    rows = cut_lineage(grouped.select(section.alias("section"), value.alias("label"),
+                                      "applications"))
+    # Every section counts every application once, so any section's sum is
+    # the total; it is read from the small materialised aggregate.
+    total = rows.where(F.col("section") == SECTIONS[0]).select(F.sum("applications")).scalar()
     rows = rows.withColumn("share", F.col("applications") / total)
     return rank_by_count(rows, "applications", within=["section"]).select(
         "section", "label", "applications", "share", "rank")
