@@ -30,12 +30,17 @@ def substrings(text: Column, max_len: int) -> Column:
 
 
 def best_term_match(df: DataFrame, column: str, terms: DataFrame, term: Column,
-                    preference: Column, output: str) -> DataFrame:
+                    preference: Column, output: str,
+                    texts_from: DataFrame | None = None) -> DataFrame:
     """Add ``output``: the preferred matching term's payload, or NULL.
 
     ``terms`` holds one candidate per row; ``term`` is its lower-case match
     text and ``preference`` a struct whose smallest value wins and whose field
     ``value`` is returned. NULL or '' text, or no match, gives NULL.
+
+    ``texts_from`` (default ``df``) is where the distinct texts are collected;
+    passing the unfiltered source lets that scan read the one text column
+    when ``df`` carries filters that need every column.
     """
     low = F.lower(q(column))
     dictionary = terms.select(term.alias("__sub"), preference.alias("__pref"))
@@ -43,7 +48,7 @@ def best_term_match(df: DataFrame, column: str, terms: DataFrame, term: Column,
     if max_len is None:
         value_type = dictionary.schema["__pref"].dataType["value"].dataType
         return df.withColumn(output, F.lit(None).cast(value_type))
-    texts = (df.select(low.alias("__text"))
+    texts = ((df if texts_from is None else texts_from).select(low.alias("__text"))
              .where(F.col("__text").isNotNull() & (F.col("__text") != "")).distinct())
     pieces = texts.select("__text", F.explode(substrings(F.col("__text"), max_len)).alias("__sub"))
     best = (pieces.join(dictionary, "__sub")
@@ -54,16 +59,17 @@ def best_term_match(df: DataFrame, column: str, terms: DataFrame, term: Column,
 
 
 def match_vocabulary(df: DataFrame, vocabulary: DataFrame, column: str = "industry",
-                     output: str = "matched_industry") -> DataFrame:
+                     output: str = "matched_industry",
+                     texts_from: DataFrame | None = None) -> DataFrame:
     """Label each row with the vocabulary word of smallest rank that occurs in
     the lower-cased ``column``. An empty vocabulary labels every row NULL."""
     return best_term_match(
         df, column, vocabulary, F.col("word"),
-        F.struct(F.col("rank").alias("rank"), F.col("word").alias("value")), output)
+        F.struct(F.col("rank").alias("rank"), F.col("word").alias("value")), output, texts_from)
 
 
 def categorize(df: DataFrame, groups: DataFrame, column: str = "industry",
-               output: str = "category") -> DataFrame:
+               output: str = "category", texts_from: DataFrame | None = None) -> DataFrame:
     """Map ``column`` to a category of ``groups`` (``keyword, category,
     priority``): among keywords occurring in the lower-cased text the smallest
     priority wins, then the first keyword, then the first category."""
@@ -71,4 +77,4 @@ def categorize(df: DataFrame, groups: DataFrame, column: str = "industry",
         df, column, groups, F.lower(F.col("keyword")),
         F.struct(F.col("priority").alias("priority"), F.col("keyword").alias("keyword"),
                  F.col("category").alias("value")),
-        output)
+        output, texts_from)

@@ -53,9 +53,12 @@ def clean_applications(df: DataFrame, stopwords, vocabulary: DataFrame | None =
     """
     c = config
     rows = drop_columns(drop_empty_rows(df, c.load_columns), c.early_drop)
+    # Blank rows have no industry, so the vocabulary and the distinct industry
+    # texts come straight from the source's industry column: those scans
+    # read one column instead of every column the blank test needs.
     if vocabulary is None:
-        vocabulary = learn_vocabulary(rows, c.industry_column, stopwords, c.vocabulary_min_count)
-    rows = match_vocabulary(rows, vocabulary, c.industry_column, c.matched_column)
+        vocabulary = learn_vocabulary(df, c.industry_column, stopwords, c.vocabulary_min_count)
+    rows = match_vocabulary(rows, vocabulary, c.industry_column, c.matched_column, texts_from=df)
     return finish_cleaning(rows, stopwords, c)
 
 
@@ -65,7 +68,7 @@ def clean_with_groups(df: DataFrame, stopwords, groups: DataFrame,
     vocabulary: the matched column holds the category."""
     c = config
     rows = drop_columns(drop_empty_rows(df, c.load_columns), c.early_drop)
-    rows = categorize(rows, groups, c.industry_column, c.matched_column)
+    rows = categorize(rows, groups, c.industry_column, c.matched_column, texts_from=df)
     return finish_cleaning(rows, stopwords, c)
 
 
@@ -92,9 +95,8 @@ def run_cleaning(df: DataFrame, stopwords, out_path: str, config: CleaningConfig
     log.info("null profile: %s", {r[0]: r[1] for r in nulls.collect()})
     log.info("loaded %d rows, %d columns; removed %d blank rows and %d columns",
              a["rows_before"], a["columns_before"], a["blank_rows"], a["columns_removed"])
-    rows = drop_columns(drop_empty_rows(df, c.load_columns), c.early_drop)
     vocabulary = write_and_read(
-        learn_vocabulary(rows, c.industry_column, stopwords, c.vocabulary_min_count),
+        learn_vocabulary(df, c.industry_column, stopwords, c.vocabulary_min_count),
         f"{out_path}/vocabulary")
     cleaned = write_and_read(clean_applications(spread(df), stopwords, vocabulary, c),
                              f"{out_path}/applications")

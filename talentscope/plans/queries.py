@@ -253,8 +253,9 @@ def categorize_industry(spark: SparkSession, folder: str) -> DataFrame:
 
 def industry_category_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Applications per predefined industry category, with shares."""
-    apps = distinct_applications(applications(spark, folder), ["industry"])
-    return R.category_counts(categorize(apps, industry_groups(spark, folder)))
+    raw = applications(spark, folder)
+    apps = distinct_applications(raw, ["industry"])
+    return R.category_counts(categorize(apps, industry_groups(spark, folder), texts_from=raw))
 
 
 def label_agreement(spark: SparkSession, folder: str) -> DataFrame:
