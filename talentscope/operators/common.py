@@ -49,5 +49,17 @@ def distinct_applications(df: DataFrame, columns=(), key: str = KEY_COLUMN,
     return non_blank(df, keep).select(*cols).distinct()
 
 
+def applications_with(df: DataFrame, columns, key: str = KEY_COLUMN) -> DataFrame:
+    """One row per distinct ``key`` with ``columns``, for uses in which a row
+    whose ``columns`` are all NULL contributes nothing.
+
+    A blank row is NULL in every such column, so it drops out of those uses
+    without the blank test, and the scan reads only ``key`` and ``columns``
+    instead of every column.
+    """
+    cols = [key] + [c for c in columns if c != key]
+    return df.select(*cols).distinct()
+
+
 def string_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]

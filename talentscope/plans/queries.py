@@ -27,7 +27,7 @@ from ..operators import models as M
 from ..operators import sketches as SK
 from ..operators import validation as VA
 from ..operators.classification import categorize, match_vocabulary as match_vocab
-from ..operators.common import distinct_applications, non_blank, q
+from ..operators.common import applications_with, distinct_applications, non_blank, q
 from ..operators.labels import label_agreement as agree_labels, reviewer_scores
 from ..operators.ranking import rank_by_count, top_k
 from ..session import cut_lineage, work_path, write_and_read
@@ -128,7 +128,8 @@ def duplicate_applications(spark: SparkSession, folder: str) -> DataFrame:
 def repeat_applicants(spark: SparkSession, folder: str) -> DataFrame:
     """People who applied under several application ids, found by their valid e-mail address,
     with their first and last application."""
-    apps = distinct_applications(applications(spark, folder), ["emails", "loaded_at"])
+    # Blank rows have no address, so they drop out without the blank test.
+    apps = applications_with(applications(spark, folder), ["emails", "loaded_at"])
     order = F.struct(F.col("loaded_at").alias("t"), F.col(KEY).alias("id"))
     return (apps.select(KEY, email_address("emails").alias("email"), order.alias("__o"))
             .where(F.col("email").isNotNull())
@@ -299,11 +300,13 @@ def application_keywords(spark: SparkSession, folder: str, extra=()) -> DataFram
     Keywords are computed row by row before the de-duplication shuffle, which
     then moves at most six words per row instead of the summary texts.
     """
-    rows = non_blank(TB.spread(applications(spark, folder)))
+    rows = TB.spread(applications(spark, folder))
     words = stopwords(spark, folder)
     kw = F.array_union(T.top_frequent(T.keyword_words("job_summary", words), 3),
                        T.top_frequent(T.keyword_words("summary", words), 3))
-    return rows.select(KEY, *[q(c) for c in extra], kw.alias("keywords")).distinct()
+    # Blank rows have no summaries, hence no keywords; they need no blank test.
+    return (rows.select(KEY, *[q(c) for c in extra], kw.alias("keywords"))
+            .where(F.size("keywords") > 0).distinct())
 
 
 def keyword_trends(spark: SparkSession, folder: str) -> DataFrame:
@@ -319,8 +322,8 @@ def keyword_trends_by_region(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_skills(spark: SparkSession, folder: str) -> DataFrame:
     """The twenty skills named by most applications."""
-    apps = distinct_applications(applications(spark, folder), ["skills"])
-    return R.top_skills(apps)
+    # Blank rows have no skills, so they drop out without the blank test.
+    return R.top_skills(applications_with(applications(spark, folder), ["skills"]))
 
 
 # --------------------------------------------------------------- reports
@@ -496,7 +499,8 @@ def approx_keyword_trends(spark: SparkSession, folder: str, capacity: int = 1000
 def near_duplicate_summaries(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of applications whose personal summaries are nearly the same (Jaccard at least
     0.8)."""
-    apps = distinct_applications(TB.spread(applications(spark, folder)), ["summary"])
+    # Blank rows have no summary (no words), so they need no blank test.
+    apps = applications_with(TB.spread(applications(spark, folder)), ["summary"])
     words = apps.select(KEY, T.keyword_words("summary", stopwords(spark, folder)).alias("tokens"))
     pairs = SK.near_duplicate_sets(words, KEY, "tokens")
     return pairs.select(F.col("key_a").alias("application_id_a"),
@@ -546,7 +550,8 @@ def salary_model(spark: SparkSession, folder: str) -> DataFrame:
 def summary_topics(spark: SparkSession, folder: str, k: int = 8) -> DataFrame:
     """Recurring themes of personal summaries: LDA topics with their top
     words and how many applications each theme leads."""
-    apps = distinct_applications(TB.spread(applications(spark, folder)), ["summary"])
+    # Blank rows have no summary; their empty documents are not counted.
+    apps = applications_with(TB.spread(applications(spark, folder)), ["summary"])
     docs = cut_lineage(apps.select(
         KEY, T.keyword_words("summary", stopwords(spark, folder)).alias("tokens")))
     model = M.fit_topics(docs, k=k)
