@@ -34,7 +34,9 @@ def test_keyword_digest_needs_no_shuffle(spark, small):
 
 
 def test_report_scan_is_pruned_and_filtered(spark, small):
-    text = _capture(R.region_share(Q.profile(spark, small)))
+    # Reports aggregate this profile; their own plans start from the
+    # materialised aggregate, so the scan is checked here.
+    text = _capture(R.applicant_profile(Q.applications(spark, small)))
     assert "IsNotNull(region)" in text
     read = re.findall(r"ReadSchema: struct<([^>]*)>", text)
     assert read and all("loaded_at" not in r for r in read)
