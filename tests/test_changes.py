@@ -27,6 +27,7 @@ def t(day, hour=0):
 
 
 def apps(spark):
+    # Applicants, addresses and changes below are made up for the test.
     return spark.createDataFrame([
         (1, "a@x.com", "Welder", "Wales", "Cardiff", "s1", 3, 30000, t(1)),
         (1, "a@x.com", "Welder", "Wales", "Cardiff", "s1", 3, 30000, t(1)),  # loaded twice

@@ -30,6 +30,7 @@ def test_normalized_text(spark, value, expected):
     assert one(spark, T.normalized_text, value) == expected
 
 
+# Addresses are made up for the test.
 @pytest.mark.parametrize("value,expected", [
     ("A.b+c@Example.co.uk", "A.b+c@Example.co.uk"),
     ("a@example.com,b@example.com", "unknown"),

@@ -23,6 +23,7 @@ SCHEMA = ("application_id bigint, full_name string, mobile string, industry stri
 
 
 def rows_df(spark, rows):
+    """Applications built by the tests; names and contacts are made up."""
     return spark.createDataFrame(rows, SCHEMA)
 
 
