@@ -197,8 +197,9 @@ def arrival_delays(changes: DataFrame, late_after_seconds: int = 86400) -> DataF
     """Per normalised op of distinct valid changes: ``changes``, exact delay
     quartiles ``p25``, ``p50``, ``p75`` and ``max_delay`` in seconds, and
     ``late`` (delays over ``late_after_seconds``). Quartiles interpolate
-    between sorted delays; the delay is whole seconds, so the value-to-count
-    map behind them stays small."""
+    between sorted delays; they aggregate a value-to-count map with partial
+    aggregation, whose size follows the number of distinct delays in whole
+    seconds (at most 864,000 for ten days), not the number of changes."""
     delay = (F.unix_seconds("received_at") - F.unix_seconds("changed_at")).alias("delay")
     d = valid_changes(changes).select(F.col("op_norm").alias("op"), delay)
     pct = F.percentile(F.col("delay").cast("double"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
