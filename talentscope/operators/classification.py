@@ -61,11 +61,20 @@ def best_term_match(df: DataFrame, column: str, terms: DataFrame, term: Column,
 def match_vocabulary(df: DataFrame, vocabulary: DataFrame, column: str = "industry",
                      output: str = "matched_industry",
                      texts_from: DataFrame | None = None) -> DataFrame:
-    """Label each row with the vocabulary word of smallest rank that occurs in
-    the lower-cased ``column``. An empty vocabulary labels every row NULL."""
+    """Label each row with the best-ranked vocabulary word that occurs in the
+    lower-cased ``column``. An empty vocabulary labels every row NULL.
+
+    ``vocabulary`` has ``word`` and either ``rank`` (smallest wins) or
+    ``occurrences`` (most frequent wins, ties to the first word), which is
+    the same order without numbering the vocabulary first.
+    """
+    if "rank" in vocabulary.columns:
+        order = F.col("rank")
+    else:
+        order = -F.col("occurrences")
     return best_term_match(
         df, column, vocabulary, F.col("word"),
-        F.struct(F.col("rank").alias("rank"), F.col("word").alias("value")), output, texts_from)
+        F.struct(order.alias("rank"), F.col("word").alias("value")), output, texts_from)
 
 
 def categorize(df: DataFrame, groups: DataFrame, column: str = "industry",

@@ -84,10 +84,14 @@ def frequent_words(counts: DataFrame, min_count: int = VOCABULARY_MIN_COUNT) ->
 
 
 def learn_vocabulary(df: DataFrame, column: str = "industry", stopwords=(),
-                     min_count: int = VOCABULARY_MIN_COUNT) -> DataFrame:
-    """Frequent industry words of ``df``, ranked."""
+                     min_count: int = VOCABULARY_MIN_COUNT, ranked: bool = True) -> DataFrame:
+    """Frequent industry words of ``df`` with their occurrences; ranked
+    unless ``ranked`` is false (matching needs only the order)."""
     words = industry_words(df.select(q(column)), column, stopwords)
-    return frequent_words(word_counts(words), min_count)
+    counts = word_counts(words)
+    if not ranked:
+        return counts.where(F.col("occurrences") >= min_count)
+    return frequent_words(counts, min_count)
 
 
 def keyword_tokens(df: DataFrame, columns, stopwords=()) -> DataFrame:

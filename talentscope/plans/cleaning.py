@@ -57,7 +57,8 @@ def clean_applications(df: DataFrame, stopwords, vocabulary: DataFrame | None =
     # texts come straight from the source's industry column: those scans
     # read one column instead of every column the blank test needs.
     if vocabulary is None:
-        vocabulary = learn_vocabulary(df, c.industry_column, stopwords, c.vocabulary_min_count)
+        vocabulary = learn_vocabulary(df, c.industry_column, stopwords, c.vocabulary_min_count,
+                                      ranked=False)
     rows = match_vocabulary(rows, vocabulary, c.industry_column, c.matched_column, texts_from=df)
     return finish_cleaning(rows, stopwords, c)
 
@@ -96,7 +97,7 @@ def run_cleaning(df: DataFrame, stopwords, out_path: str, config: CleaningConfig
     log.info("loaded %d rows, %d columns; removed %d blank rows and %d columns",
              a["rows_before"], a["columns_before"], a["blank_rows"], a["columns_removed"])
     vocabulary = write_and_read(
-        learn_vocabulary(df, c.industry_column, stopwords, c.vocabulary_min_count),
+        learn_vocabulary(df, c.industry_column, stopwords, c.vocabulary_min_count, ranked=False),
         f"{out_path}/vocabulary")
     cleaned = write_and_read(clean_applications(spread(df), stopwords, vocabulary, c),
                              f"{out_path}/applications")

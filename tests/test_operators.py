@@ -181,3 +181,15 @@ def test_optional_subsets_and_required_columns(spark):
     words = spark.createDataFrame([(["oil", "and", "gas"],)], "tokens array<string>")
     got = TX.remove_stopwords(words, stopwords=["and"], extra=["gas"]).first()["words"]
     assert got == ["oil"]
+
+
+def test_vocabulary_order_by_occurrences_equals_rank(spark, small):
+    from talentscope.plans import queries as Q
+    apps = Q.applications(spark, small).select("application_id", "industry")
+    words = Q.stopwords(spark, small)
+    ranked = TX.learn_vocabulary(apps, stopwords=words)
+    unranked = TX.learn_vocabulary(apps, stopwords=words, ranked=False)
+    assert "rank" not in unranked.columns
+    a = match_vocabulary(apps, ranked).collect()
+    b = match_vocabulary(apps, unranked).collect()
+    assert bag(a) == bag(b)
