@@ -23,6 +23,7 @@ from ..operators import cleaning as CL
 from ..operators import profiling as PR
 from ..operators import reports as R
 from ..operators import text as TX
+from ..operators import graphs as G
 from ..operators import models as M
 from ..operators import sketches as SK
 from ..operators import validation as VA
@@ -574,3 +575,15 @@ def reviewer_agreement(spark: SparkSession, folder: str) -> DataFrame:
     labels need a second look."""
     labels = TB.read_table(spark, folder, "industry_labels")
     return reviewer_scores(labels, industry_groups(spark, folder))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Applications whose personal summaries are near duplicates, gathered
+    into connected groups (a chain of near-duplicate pairs is one group):
+    ``application_id, group_id`` (smallest id of the group), ``group_size``.
+    Lets re-submissions be reviewed as groups rather than pairs."""
+    pairs = near_duplicate_summaries(spark, folder)
+    groups = G.connected_groups(pairs, "application_id_a", "application_id_b")
+    sizes = groups.groupBy("group").agg(F.count(F.lit(1)).alias("group_size"))
+    return groups.join(sizes, "group").select(
+        F.col("node").alias("application_id"), F.col("group").alias("group_id"), "group_size")

@@ -143,3 +143,43 @@ def test_summary_topics_cover_applications(spark, small):
     assert len(topics) == 8
     assert abs(sum(t.share for t in topics) - 1) < 1e-9
     assert all(len(t.terms) == 8 for t in topics)
+
+
+def union_find_groups(pairs):
+    parent = {}
+
+    def find(x):
+        parent.setdefault(x, x)
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for a, b in pairs:
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+    return {x: find(x) for x in list(parent)}
+
+
+def test_connected_groups_match_union_find(spark):
+    from talentscope.operators.graphs import connected_groups
+    random.seed(4)
+    pairs = [(i, i + 1) for i in range(0, 60)]            # one long chain
+    pairs += [(random.randint(100, 400), random.randint(100, 400)) for _ in range(250)]
+    pairs += [(1000, 1000), (1001, 1002)]                  # a self pair and a lone pair
+    df = spark.createDataFrame(pairs, "a long, b long")
+    got = dict(connected_groups(df, "a", "b").collect())
+    expected = union_find_groups([p for p in pairs if p[0] != p[1]])
+    assert got == expected
+
+
+def test_near_duplicate_groups_cover_pairs(spark, small):
+    pairs = [(r.application_id_a, r.application_id_b)
+             for r in Q.near_duplicate_summaries(spark, small).collect()]
+    rows = Q.near_duplicate_groups(spark, small).collect()
+    expected = union_find_groups(pairs)
+    assert {r.application_id: r.group_id for r in rows} == expected
+    from collections import Counter
+    sizes = Counter(expected.values())
+    assert all(r.group_size == sizes[r.group_id] for r in rows)

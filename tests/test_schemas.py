@@ -10,6 +10,7 @@ from talentscope.streaming import queries as S
 
 # Output columns of each query, in order, with Spark SQL types.
 EXPECTED = {
+    "near_duplicate_groups": "application_id bigint, group_id bigint, group_size bigint",
     "change_arrival_delays": "op string, changes bigint, p25 double, p50 double, p75 double, max_delay bigint, late bigint",
     "reviewer_agreement": "labelled_by string, labels bigint, agreeing bigint, share double",
     "application_history": "application_id bigint, version int, valid_from timestamp, valid_to timestamp, is_deleted boolean, emails string, job_title string, region string, locality string, summary string, years_experience int, salary bigint",
