@@ -2,7 +2,7 @@
 
 Texts are equal when identical after lower-casing A-Z; NULL counts as empty.
 Every distinct text is an entry of the index, placed by the leading bits of
-its 64-bit key. The directory starts with one bucket and doubles where a
+its 64-bit key. The directory starts with two buckets and doubles where a
 bucket holds more than its share of entries, so buckets stay even at any
 size. Entries are grouped by their bytes, copies first within each input
 split, so a text that makes up a third of all rows moves as one row per split.
@@ -42,7 +42,7 @@ def directory(entries: DataFrame, bucket_size: int, max_depth: int) -> list[tupl
         for prefix, n in levels[-1].items():
             halves[prefix >> 1] = halves.get(prefix >> 1, 0) + n
         levels.append(halves)
-    todo, buckets = [(0, 0)], []
+    todo, buckets = [(0, 1), (1, 1)], []
     while todo:
         prefix, depth = todo.pop()
         if depth < max_depth and levels[max_depth - depth].get(prefix, 0) > bucket_size:
@@ -69,11 +69,10 @@ def build_index(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     deepest = max(depth for _, depth in buckets)
     slots = [(slot, number) for number, (prefix, depth) in enumerate(buckets)
              for slot in range(prefix << (deepest - depth), (prefix + 1) << (deepest - depth))]
-    slot = F.shiftrightunsigned("key", 64 - deepest) if deepest else F.lit(0).cast("long")
     table = docs.sparkSession.createDataFrame(slots, "slot long, bucket int")
     chained = (entries.groupBy("key").agg(F.sort_array(F.collect_list("sha")).alias("shas"))
                .where(F.size("shas") > 1))
-    return (entries.withColumn("slot", slot)
+    return (entries.withColumn("slot", F.shiftrightunsigned("key", 64 - deepest))
             .join(F.broadcast(table), "slot")  # at most 2 ** max_depth rows
             .join(chained, "key", "left")
             .select("bucket", "key", "sha",
