@@ -5,9 +5,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from . import exact_index, fingerprints, packing, secrets, url_filter
+from . import exact_index, fingerprints, language, packing, quality, secrets, url_filter
 
 #: Where URLs are known to be wanted or not; spelling decides elsewhere.
 URL_RULES = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"),
@@ -25,6 +26,11 @@ def rank_file(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
+def fold(folds: int) -> Column:
+    """A fixed fold from 0 to ``folds - 1`` for each document."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(folds))
+
+
 def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Which pages to crawl: a verdict for every URL, by rule or by spelling."""
     return url_filter.judge_urls(_table(spark, folder, "pages"), URL_RULES)
@@ -48,3 +54,24 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, which copy of its text stays."""
     return exact_index.group_copies(_table(spark, folder, "documents"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """How good every document is as training text, from labels of some.
+
+    One fold in four is held out: neither its labels nor its texts are learnt.
+    """
+    docs = _table(spark, folder, "documents")
+    held_out = fold(4) == 2
+    model = quality.train(docs.where(~held_out), _table(spark, folder, "labels").where(~held_out))
+    return quality.score_quality(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= quality.GOOD).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learnt from four folds in five."""
+    docs = _table(spark, folder, "documents")
+    held_out = fold(5) == 0
+    model = language.train(docs.where(~held_out))
+    return language.identify(docs, model).select(
+        "doc_id", held_out.alias("held_out"), F.col("language").alias("lang_pred"), "score", "accepted")
