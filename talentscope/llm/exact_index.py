@@ -97,23 +97,31 @@ def group_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str =
                     F.col("sha").alias("text_sha256"), "bucket", "chain"))
 
 
-def drop_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                **index_options) -> DataFrame:
-    """``docs`` with one row per distinct text, all columns unchanged.
+def keep_decided(docs: DataFrame, decisions: DataFrame, id_column: str = "doc_id",
+                 text_column: str = "text") -> DataFrame:
+    """The rows of ``docs`` that ``decisions`` keep, once each, with all columns.
 
-    Rows without an id stay only if none of their copies has one.
+    ``decisions`` has the id, ``text_sha256`` and ``kept`` of every row.
     """
-    groups = cut_lineage(group_copies(docs, id_column, text_column, **index_options)
-                         .select(F.col(id_column).alias("gone_id"), F.col("text_sha256").alias("gone_sha"), "kept"))
-    gone = groups.where(~F.col("kept")).drop("kept")
-    repeated = groups.where("kept").groupBy("gone_id", "gone_sha").count().where("count > 1").drop("count")
+    decided = cut_lineage(decisions.select(F.col(id_column).alias("gone_id"), F.col("text_sha256").alias("gone_sha"), "kept"))
+    gone = decided.where(~F.col("kept")).drop("kept")
+    repeated = decided.where("kept").groupBy("gone_id", "gone_sha").count().where("count > 1").drop("count")
     sha = free_name(docs, "sha")
     marked = docs.withColumn(sha, F.sha2(folded(F.col(text_column)), 256))
 
-    def without(other: DataFrame, how: str = "left_anti") -> DataFrame:
+    def joined(other: DataFrame, how: str) -> DataFrame:
         return marked.join(other, marked[id_column].eqNullSafe(other["gone_id"]) & (marked[sha] == other["gone_sha"]), how)
 
     if repeated.isEmpty():
-        return without(gone).drop(sha)
-    once = without(repeated, "left_semi").dropDuplicates([id_column, sha])
-    return without(gone.union(repeated)).union(once).drop(sha)
+        return joined(gone, "left_anti").drop(sha)
+    once = joined(repeated, "left_semi").dropDuplicates([id_column, sha])
+    return joined(gone.union(repeated), "left_anti").union(once).drop(sha)
+
+
+def drop_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                **index_options) -> DataFrame:
+    """``docs`` with one row per distinct text, all columns unchanged.
+
+    Rows without an id stay only if none of their copies has one.
+    """
+    return keep_decided(docs, group_copies(docs, id_column, text_column, **index_options), id_column, text_column)

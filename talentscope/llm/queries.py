@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import exact_index, fingerprints, language, packing, quality, secrets, url_filter
+from . import exact_index, fingerprints, language, near_join, packing, quality, secrets, url_filter
 
 #: Where URLs are known to be wanted or not; spelling decides elsewhere.
 URL_RULES = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"),
@@ -75,3 +75,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = language.train(docs.where(~held_out))
     return language.identify(docs, model).select(
         "doc_id", held_out.alias("held_out"), F.col("language").alias("lang_pred"), "score", "accepted")
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, its class of near copies and its number of links."""
+    return near_join.near_groups(_table(spark, folder, "documents"))
