@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import exact_index, fingerprints, language, near_join, packing, quality, secrets, url_filter
+from . import exact_index, fingerprints, language, language_model, near_join, packing, quality, secrets, url_filter
 
 #: Where URLs are known to be wanted or not; spelling decides elsewhere.
 URL_RULES = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"),
@@ -80,3 +80,10 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, its class of near copies and its number of links."""
     return near_join.near_groups(_table(spark, folder, "documents"))
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """How expected every text is, by models learnt from four folds in five."""
+    held_out = fold(5) == 1
+    scores = language_model.score_texts(_table(spark, folder, "documents"), ~held_out)
+    return scores.withColumn("held_out", held_out).select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -70,10 +70,8 @@ def slices(texts: pa.Array, most: int = SLICE_BYTES):
         start = stop
 
 
-def words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every word, and the n+1 word offsets between the texts."""
-    data, offsets = flat(texts)
-    codes = _codes()
+def spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word starts and ends among the bytes of texts."""
     inside = np.zeros(len(data) + 1, bool)
     inside[:-1] = (data != 32) & (data - np.uint8(9) > 4)
     first = inside.copy()
@@ -82,7 +80,14 @@ def words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     first[edges] = inside[edges]  # a word never spans two texts
     starts = np.flatnonzero(first[:-1])
     last = inside[:-1] & (~inside[1:] | first[1:])
-    ends = np.flatnonzero(last) + 1
+    return starts, np.flatnonzero(last) + 1
+
+
+def words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every word, and the n+1 word offsets between the texts."""
+    data, offsets = flat(texts)
+    codes = _codes()
+    starts, ends = spans(data, offsets)
     out = np.empty(len(starts), U64)
     i = 0
     while i < len(starts):
