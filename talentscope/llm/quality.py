@@ -16,6 +16,7 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -189,3 +190,13 @@ def score_quality(docs: DataFrame, model: QualityModel, id_column: str = "doc_id
 
     rows = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     return rows.mapInArrow(run, f"id {docs.schema[id_column].dataType.simpleString()}, score double").withColumnRenamed("id", id_column)
+
+
+def keep_good(docs: DataFrame, model: QualityModel, text_column: str = "text", least: float = GOOD) -> DataFrame:
+    """The rows of ``docs`` whose score is ``least`` or more, unchanged."""
+
+    @F.pandas_udf("double")
+    def score(text: pd.Series) -> pd.Series:
+        return pd.Series(model.score(pa.array(text, pa.string())))
+
+    return docs.where(score(F.coalesce(F.col(text_column), F.lit(""))) >= least)

@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import exact_index, fingerprints, language, language_model, near_join, packing, quality, secrets, url_filter
+from . import exact_index, fingerprints, language, language_model, mixing, near_join, packing, quality, secrets, url_filter
 
 #: Where URLs are known to be wanted or not; spelling decides elsewhere.
 URL_RULES = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"),
@@ -87,3 +87,9 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     held_out = fold(5) == 1
     scores = language_model.score_texts(_table(spark, folder, "documents"), ~held_out)
     return scores.withColumn("held_out", held_out).select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def domain_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """How often to use every document so that languages are mixed more evenly."""
+    docs = _table(spark, folder, "documents")
+    return mixing.document_rates(docs, docs, "lang")
