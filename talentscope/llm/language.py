@@ -19,14 +19,15 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import cut_lineage
+from .columns import drawn
 from .texthash import slices
 
 ORDER = 4
-#: Most texts per language that the models are counted on, drawn by hash.
+#: About how many texts per language the models are counted on, drawn by hash.
 FIT_TEXTS = 2_000
 #: Share of a language's own texts whose cross-entropy is accepted.
 ACCEPTED_SHARE = 0.995
@@ -147,15 +148,15 @@ def train(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
           fit_texts: int = FIT_TEXTS) -> LanguageModel | None:
     """Models of every language named in ``docs``; None if there is none.
 
-    At most ``fit_texts`` texts per language are used. Every fourth of them
+    About ``fit_texts`` texts per language are used. One in four of them
     sets the limit of acceptance instead of being counted.
     """
-    drawn = Window.partitionBy("language").orderBy(F.xxhash64("id"), "id")
-    chosen = (docs.select(F.col(id_column).alias("id"), F.col(language_column).alias("language"))
-              .where("id is not null and language is not null").distinct()
-              .withColumn("n", F.row_number().over(drawn)).where(F.col("n") <= fit_texts))
-    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("text is not null")
-    sample = cut_lineage(texts.join(F.broadcast(chosen), "id").select("language", "text", (F.col("n") % 4 == 0).alias("aside")))
+    texts = (docs.select(F.col(id_column).alias("id"), F.col(language_column).cast("string").alias("language"), F.col(text_column).alias("text"))
+             .where("id is not null and language is not null and text is not null"))
+    shares = texts.groupBy("language").agg((fit_texts / F.count("*")).alias("share"))
+    aside = F.pmod(F.xxhash64("id"), F.lit(4)) == 0
+    sample = cut_lineage(texts.join(F.broadcast(shares), "language")  # one row per language
+                         .where(drawn(F.col("id"), F.col("share"))).select("language", "text", aside.alias("aside")))
 
     def count(batches):
         for batch in batches:

@@ -19,9 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import cut_lineage
-from .columns import free_name
+from .columns import drawn, free_name
 
-#: Most labelled texts the classifier is learnt from, drawn by hash.
+#: About how many labelled texts the classifier is learnt from, drawn by hash.
 FIT_ROWS = 10_000
 #: Words whose presence is tested in every text.
 TELLING_WORDS = 48
@@ -50,11 +50,13 @@ def _text(docs: DataFrame, text_column: str) -> Column:
     return F.coalesce(docs[text_column], F.lit(""))
 
 
-def learn_domains(labelled: DataFrame, domain_column: str, text_column: str = "text", fit_rows: int = FIT_ROWS) -> DomainModel:
+def learn_domains(labelled: DataFrame, domain_column: str, id_column: str = "doc_id", text_column: str = "text",
+                  fit_rows: int = FIT_ROWS) -> DomainModel:
     """A classifier of the domains in ``labelled``; rows without one are left out."""
+    known = labelled.where(F.col(domain_column).isNotNull())
     sample = cut_lineage(
-        labelled.select(F.col(domain_column).cast("string").alias("domain"), _text(labelled, text_column).alias("text"))
-        .where("domain is not null").orderBy(F.xxhash64("text"), "domain").limit(fit_rows))
+        known.where(drawn(F.col(id_column), fit_rows / max(known.count(), 1)))
+        .select(F.col(domain_column).cast("string").alias("domain"), _text(labelled, text_column).alias("text")))
     sizes = {r.domain: r["count"] for r in sample.groupBy("domain").count().collect()}
     total = sum(sizes.values())
     found = sample.select("domain", F.explode(F.array_distinct(F.split("text", " "))).alias("word")).where("word != ''")
@@ -102,9 +104,9 @@ def rate_of(shares: Column, pulls: list[float]) -> Column:
 def fit_rates(sized: DataFrame, domains: list[str], targets: dict[str, float] | None = None) -> list[float]:
     """Each domain's pull on the rates. ``sized`` has ``shares, tokens``.
 
-    The targets are relative weights; a domain without one gets 0. The total is
-    the least for which the domain with the most tokens for its weight still
-    keeps all of them, so mixing adds repeats rather than losing documents.
+    The targets are relative weights; a domain without one gets 0. Rates are
+    scaled so that the least wanted domain keeps a rate of 1: mixing adds
+    repeats rather than losing documents of domains that have a target.
     """
     rounded = F.transform("shares", lambda s: F.round(s, DIGITS))
     cells = cut_lineage(sized.groupBy(rounded.alias("shares")).agg(F.sum("tokens").alias("tokens")))
@@ -119,7 +121,7 @@ def fit_rates(sized: DataFrame, domains: list[str], targets: dict[str, float] |
     if not sum(have):
         return pulls
     want = [targets.get(d, 0.0) if targets else (h / sum(have)) ** FLATTEN for d, h in zip(domains, have)]
-    scale = max((h / w for h, w in zip(have, want) if w > 0), default=0.0) * (1 + 2 * TOLERANCE)
+    scale = max((h / w for h, w in zip(have, want) if w > 0), default=0.0)
     now = have
     for _ in range(MOST_STEPS):
         miss = [(n - w * scale) / h if h else 0.0 for n, w, h in zip(now, want, have)]
@@ -127,7 +129,9 @@ def fit_rates(sized: DataFrame, domains: list[str], targets: dict[str, float] |
             break
         pulls = [p + m for p, m in zip(pulls, miss)]
         now = totals(pulls)
-    return pulls
+    # Shares sum to 1, so dividing all rates by the least one is a change of the pulls.
+    least = min(1 - p for p, w in zip(pulls, want) if w > 0)
+    return [1 - (1 - p) / least for p in pulls] if least > 0 else pulls
 
 
 def document_rates(docs: DataFrame, labelled: DataFrame, domain_column: str, targets: dict[str, float] | None = None,
@@ -138,7 +142,7 @@ def document_rates(docs: DataFrame, labelled: DataFrame, domain_column: str, tar
     ``tokens`` counts words between spaces; a NULL or empty text has one.
     Without labelled rows there are no domains and every rate is 1.
     """
-    model = learn_domains(labelled, domain_column, text_column)
+    model = learn_domains(labelled, domain_column, id_column, text_column)
     rows = docs.select(F.col(id_column).alias("id"), _text(docs, text_column).alias("text"))
     tokens = F.length("text") - F.length(F.replace("text", F.lit(" "), F.lit(""))) + 1
     sized = cut_lineage(with_shares(rows, model, "shares", "text").select("id", "shares", tokens.cast("long").alias("tokens")))
@@ -156,12 +160,12 @@ def mix(docs: DataFrame, labelled: DataFrame, domain_column: str, targets: dict[
     The whole part of a rate gives copies for sure; the rest is the chance of
     one more, decided by the hash of id and text.
     """
-    model = learn_domains(labelled, domain_column, text_column)
+    model = learn_domains(labelled, domain_column, id_column, text_column)
     shares = free_name(docs, "shares")
     shared = with_shares(docs, model, shares, text_column)
     tokens = F.length(_text(shared, text_column)) - F.length(F.replace(_text(shared, text_column), F.lit(" "), F.lit(""))) + 1
     pulls = fit_rates(shared.select(F.col(shares).alias("shares"), tokens.alias("tokens")), model.domains, targets)
     draw = F.pmod(F.xxhash64(id_column, text_column), F.lit(1_000_003)) / 1_000_003
-    copies = F.floor(rate_of(F.col(shares), pulls) + draw).cast("int")
+    copies = F.floor(rate_of(F.col(shares), pulls) + draw + 1e-6).cast("int")
     repeat = free_name(docs, "repeat")
     return shared.withColumn(repeat, F.explode(F.array_repeat(F.lit(0), copies))).select(*docs.columns)

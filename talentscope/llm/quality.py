@@ -21,9 +21,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .columns import drawn
 from .texthash import distinct, flat, slices, words
 
-#: Most labelled and most unlabelled texts used for fitting, drawn by hash.
+#: About how many labelled and unlabelled texts are used for fitting, drawn by hash.
 FIT_ROWS = 10_000
 #: Score from which a text counts as good.
 GOOD = 0.7
@@ -99,7 +100,7 @@ def _sigmoid(z: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(z, -30, 30)))
 
 
-def fit(good: np.ndarray, mixed: np.ndarray, prior: float, steps: int = 600, penalty: float = 1e-4) -> QualityModel:
+def fit(good: np.ndarray, mixed: np.ndarray, prior: float, steps: int = 600, penalty: float = 1e-3) -> QualityModel:
     """Minimise the non-negative positive-unlabelled risk with sigmoid loss.
 
     ``good`` and ``mixed`` are the features of trusted and of unlabelled texts.
@@ -148,7 +149,7 @@ def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_co
           label_column: str = "quality", fit_rows: int = FIT_ROWS) -> QualityModel:
     """Fit on ``docs`` and the ``labels`` of some of them.
 
-    At most ``fit_rows`` labelled texts and as many others are used, drawn by
+    About ``fit_rows`` labelled texts and as many others are used, drawn by
     the hash of their id. Label 1 marks the trusted ones. The class prior is
     estimated as the share of label 1 among all ``labels``, and the scores are
     calibrated on the drawn labels. An id with several labels counts with the
@@ -156,14 +157,13 @@ def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_co
     """
     marks = (labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("mark"))
              .where("id is not null and mark in (0, 1)").groupBy("id").agg(F.max("mark").alias("mark")))
-    share = marks.agg(F.avg("mark")).first()[0]
+    labelled = marks.agg(F.avg("mark").alias("share"), F.count("*").alias("n")).first()
+    share = labelled.share
 
-    def drawn(rows: DataFrame) -> DataFrame:
-        return rows.orderBy(F.xxhash64("id"), "id").limit(fit_rows)
-
-    ids = docs.select(F.col(id_column).alias("id")).where("id is not null")
-    known = drawn(marks.join(ids.distinct(), "id"))
-    others = drawn(ids.join(marks.select("id"), "id", "left_anti"))
+    ids = docs.select(F.col(id_column).alias("id")).where("id is not null").distinct()
+    known = marks.where(drawn(F.col("id"), fit_rows / max(labelled.n, 1)))
+    others = (ids.where(drawn(F.col("id"), fit_rows / max(ids.count() - labelled.n, fit_rows)))
+              .join(marks.select("id"), "id", "left_anti"))
     chosen = known.union(others.withColumn("mark", F.lit(-1)))
 
     def run(batches):
@@ -172,7 +172,7 @@ def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_co
             yield pa.RecordBatch.from_arrays([batch["mark"], pa.array(list(rows), pa.list_(pa.float32()))], ["mark", "features"])
 
     texts = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-    found = (texts.join(F.broadcast(chosen), "id").select("mark", "text")  # at most twice fit_rows ids
+    found = (texts.join(F.broadcast(chosen), "id").select("mark", "text")  # about twice fit_rows ids
              .mapInArrow(run, "mark int, features array<float>").toArrow())
     mark = found["mark"].to_numpy()
     rows = found["features"].combine_chunks().flatten().to_numpy().reshape(-1, FEATURES)
