@@ -122,7 +122,7 @@ def application_history(applications: DataFrame, changes: DataFrame, fields=CHAN
 
     Version 0 is the loaded row (valid from ``loaded_at``); each valid change
     up to and including the first delete adds a version holding the fields
-    after it. ``valid_to`` is the next version's ``valid_from``.
+    after it. A delete keeps the fields as before it, whatever its row holds. ``valid_to`` is the next version's ``valid_from``.
     """
     base = base_applications(applications.select(key, "loaded_at", *fields), key)
     known = base.select(key)
@@ -136,7 +136,7 @@ def application_history(applications: DataFrame, changes: DataFrame, fields=CHAN
                      *[q(f) for f in fields])
     vn = ch.select(key, F.lit(1).alias("__seq"), F.col("changed_at").alias("valid_from"),
                    F.col("change_id").alias("__cid"), (F.col("op_norm") == "delete").alias("is_deleted"),
-                   *[q(f) for f in fields])
+                   *[F.when(F.col("op_norm") != "delete", q(f)).alias(f) for f in fields])
     return versions_scan(v0.unionByName(vn), fields, key, block_size)
 
 

@@ -39,12 +39,15 @@ def label_agreement(labels: DataFrame, groups: DataFrame, key: str = KEY_COLUMN)
 
 
 def reviewer_scores(labels: DataFrame, groups: DataFrame, key: str = KEY_COLUMN) -> DataFrame:
-    """Per reviewer: ``labels`` (distinct label rows), ``agreeing`` (labels
-    equal to the reconciled category of their application) and ``share``."""
+    """Per reviewer: ``labels`` (distinct label rows), ``compared`` (those on
+    applications that someone else labelled too), ``agreeing`` (those for which
+    someone else chose the same category) and ``share`` of the compared ones,
+    NULL without any."""
     rows = canonical_category(labels.dropDuplicates(), groups)
-    agreed = label_agreement(labels, groups, key).select(key, F.col("category").alias("__agreed"))
-    return (rows.join(agreed, key)
+    others = rows.groupBy(key).agg(F.countDistinct("labelled_by").alias("__all"))
+    same = rows.groupBy(key, "category").agg(F.countDistinct("labelled_by").alias("__same"))
+    return (rows.join(others, key).join(same, [key, "category"])
             .groupBy("labelled_by")
-            .agg(F.count(F.lit(1)).alias("labels"),
-                 F.count_if(F.col("category") == F.col("__agreed")).alias("agreeing"))
-            .withColumn("share", F.col("agreeing") / F.col("labels")))
+            .agg(F.count(F.lit(1)).alias("labels"), F.count_if(F.col("__all") > 1).alias("compared"),
+                 F.count_if(F.col("__same") > 1).alias("agreeing"))
+            .withColumn("share", F.try_divide("agreeing", "compared")))

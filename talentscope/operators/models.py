@@ -10,7 +10,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import LDA
 from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.ml.feature import (CountVectorizer, IndexToString, OneHotEncoder, StringIndexer,
+from pyspark.ml.feature import (CountVectorizer, HashingTF, IndexToString, OneHotEncoder, StringIndexer,
                                 VectorAssembler)
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
@@ -45,7 +45,7 @@ def train_industry_classifier(train: DataFrame, label: str = "category") -> Pipe
     label_index = StringIndexer(inputCol=label, outputCol="label", handleInvalid="skip")
     stages = [
         label_index,
-        CountVectorizer(inputCol="industry_words", outputCol="words_vec", minDF=2.0),
+        HashingTF(inputCol="industry_words", outputCol="words_vec", numFeatures=1 << 16),
         StringIndexer(inputCol="rule_category", outputCol="rule_idx", handleInvalid="keep"),
         OneHotEncoder(inputCols=["rule_idx"], outputCols=["rule_vec"], handleInvalid="keep"),
         VectorAssembler(inputCols=["words_vec", "rule_vec"], outputCol="features"),
@@ -69,7 +69,7 @@ def salary_features(apps: DataFrame, years: str = "years_experience",
 def train_salary_model(train: DataFrame, role: str = "job_role", region: str = "region",
                        salary: str = "salary") -> PipelineModel:
     """Linear model of salary on one-hot role and region labels and a
-    quadratic in years of experience (normal equations: one aggregate)."""
+    quadratic in years of experience, for any number of labels."""
     stages = [
         StringIndexer(inputCols=[role, region], outputCols=["role_idx", "region_idx"],
                       handleInvalid="keep"),
@@ -79,7 +79,7 @@ def train_salary_model(train: DataFrame, role: str = "job_role", region: str = "
                         outputCol="features"),
     ]
     stages.append(LinearRegression(featuresCol="features", labelCol=salary,
-                                   predictionCol="predicted_salary", solver="normal",
+                                   predictionCol="predicted_salary", solver="l-bfgs",
                                    regParam=0.0))
     return Pipeline(stages=stages).fit(train)
 

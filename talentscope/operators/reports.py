@@ -100,9 +100,11 @@ def salary_bands(apps: DataFrame, column: str = "salary", width: int = SALARY_BA
 
 def gender_split(apps: DataFrame, column: str = "gender") -> DataFrame:
     """``gender, applications, share, percent`` (percent rounded half up)."""
-    counts = share_of_total(_once(_count_by(apps, F.col(column).alias("gender"))), "applications")
-    return counts.select("gender", "applications", "share",
-                         F.round(F.col("share") * 100, 0).cast("int").alias("percent"))
+    counts = _once(_count_by(apps, F.col(column).alias("gender")))
+    total = counts.select(F.sum("applications")).scalar()
+    # From the integers: a rounded share can put an exact half below the half.
+    percent = F.floor((F.col("applications") * 200 + total) / (2 * total)).cast("int")
+    return share_of_total(counts, "applications").select("gender", "applications", "share", percent.alias("percent"))
 
 
 def site_scorecard(apps: DataFrame, region: str = "region", experience: str = "years_experience",

@@ -9,6 +9,9 @@ return the written table read back.
 
 from __future__ import annotations
 
+import hashlib
+from uuid import uuid4
+
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +46,14 @@ KEY = "application_id"
 
 # ---------------------------------------------------------------- inputs
 
+
+def _output(spark: SparkSession, folder: str, *parts: str) -> str:
+    """A new path for a job's result, so that tables returned before, from this
+    or another source folder, stay readable."""
+    source = hashlib.sha1(folder.encode()).hexdigest()[:12]
+    return work_path(spark, *parts, f"{source}-{uuid4().hex[:12]}")
+
+
 def applications(spark: SparkSession, folder: str) -> DataFrame:
     """The applications table as stored."""
     return TB.read_table(spark, folder, "applications")
@@ -82,7 +93,7 @@ def clean_applications(spark: SparkSession, folder: str) -> DataFrame:
     and returned read back."""
     run = PL.run_cleaning(TB.load_applications(spark, folder, report=False, spread_rows=False),
                           stopwords(spark, folder),
-                          work_path(spark, "clean_applications"))
+                          _output(spark, folder, "clean_applications"))
     return run.cleaned
 
 
@@ -95,7 +106,7 @@ def export_cleaned_applications(spark: SparkSession, folder: str) -> DataFrame:
     """The cleaned table written for a reporting tool (replacing an earlier export) and read
     back unchanged."""
     return EX.export_table(cleaned_plan(spark, folder),
-                           work_path(spark, "exports", "cleaned_applications"))
+                           _output(spark, folder, "exports", "cleaned_applications"))
 
 
 def preview_applications(spark: SparkSession, folder: str) -> DataFrame:
@@ -171,7 +182,7 @@ def quarantine_invalid_applications(spark: SparkSession, folder: str) -> DataFra
     """Rows failing a field rule with the rules they fail; valid and quarantined rows are
     written and counted."""
     valid, bad = VA.quarantine_split(applications(spark, folder))
-    out = work_path(spark, "quarantine")
+    out = _output(spark, folder, "quarantine")
     valid = write_and_read(valid, f"{out}/valid")
     bad = write_and_read(bad, f"{out}/quarantined")
     log.info("valid rows: %d, quarantined rows: %d", valid.count(), bad.count())
@@ -437,7 +448,7 @@ def selection_report(apps: DataFrame) -> DataFrame:
 def site_selection_report(spark: SparkSession, folder: str) -> DataFrame:
     """Every report section in one long table, also written per section."""
     report = selection_report(profile(spark, folder))
-    return write_and_read(report, work_path(spark, "site_selection_report"),
+    return write_and_read(report, _output(spark, folder, "site_selection_report"),
                           partition_by=["section"])
 
 
@@ -447,9 +458,9 @@ def apply_application_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The current applications after the change feed: written, with ignored changes written and
     counted."""
     apps, feed = applications(spark, folder), changes_feed(spark, folder)
-    out = work_path(spark, "current_applications")
+    out = _output(spark, folder, "current_applications")
     current = write_and_read(CH.apply_changes(apps, feed), out)
-    ignored = write_and_read(CH.invalid_changes(feed, apps), work_path(spark, "invalid_changes"))
+    ignored = write_and_read(CH.invalid_changes(feed, apps), _output(spark, folder, "invalid_changes"))
     log.info("ignored changes: %d", ignored.count())
     return current
 
@@ -457,7 +468,7 @@ def apply_application_changes(spark: SparkSession, folder: str) -> DataFrame:
 def current_applications(spark: SparkSession, folder: str) -> DataFrame:
     """The merged table, written first, without ``last_changed_at``."""
     apps, feed = applications(spark, folder), changes_feed(spark, folder)
-    current = write_and_read(CH.apply_changes(apps, feed), work_path(spark, "current_applications"))
+    current = write_and_read(CH.apply_changes(apps, feed), _output(spark, folder, "current_applications"))
     return current.drop("last_changed_at")
 
 
@@ -469,7 +480,7 @@ def invalid_changes(spark: SparkSession, folder: str) -> DataFrame:
 def application_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every version of every application with validity intervals, written."""
     hist = CH.application_history(applications(spark, folder), changes_feed(spark, folder))
-    return write_and_read(hist, work_path(spark, "application_history"))
+    return write_and_read(hist, _output(spark, folder, "application_history"))
 
 
 def scorecard_after_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -482,7 +493,7 @@ def clean_current_applications(spark: SparkSession, folder: str) -> DataFrame:
     """The whole cleaning job over the current applications after the change feed."""
     current = current_applications(spark, folder)
     run = PL.run_cleaning(current, stopwords(spark, folder),
-                          work_path(spark, "clean_current_applications"), show_preview=False)
+                          _output(spark, folder, "clean_current_applications"), show_preview=False)
     return run.cleaned
 
 
@@ -519,7 +530,7 @@ def industry_classifier(spark: SparkSession, folder: str) -> DataFrame:
     labels = agree_labels(TB.read_table(spark, folder, "industry_labels"), groups)
     train = feats.join(labels.where(~M.held_out(KEY)), KEY)
     model = M.train_industry_classifier(train)
-    model.write().overwrite().save(work_path(spark, "models", "industry_classifier"))
+    model.write().overwrite().save(_output(spark, folder, "models", "industry_classifier"))
     scored = model.transform(feats).select(KEY, "predicted_category")
     check = (scored.join(labels.where(M.held_out(KEY) & F.col("agreed")), KEY)
              .agg(F.avg((F.col("predicted_category") == F.col("category")).cast("double")))
@@ -541,7 +552,7 @@ def salary_model(spark: SparkSession, folder: str) -> DataFrame:
     train = apps.where(~M.held_out(KEY) & usable)
     fill = train.agg(F.avg("years_experience")).first()[0] or 0.0
     model = M.train_salary_model(M.salary_features(train, fill_years=fill))
-    model.write().overwrite().save(work_path(spark, "models", "salary_model"))
+    model.write().overwrite().save(_output(spark, folder, "models", "salary_model"))
     scored = model.transform(M.salary_features(apps, fill_years=fill))
     score = M.r2(scored.where(M.held_out(KEY) & usable), "salary", "predicted_salary")
     log.info("salary model held-out R^2: %.4f", score)
@@ -556,7 +567,7 @@ def summary_topics(spark: SparkSession, folder: str, k: int = 8) -> DataFrame:
     docs = cut_lineage(apps.select(
         KEY, T.keyword_words("summary", stopwords(spark, folder)).alias("tokens")))
     model = M.fit_topics(docs, k=k)
-    model.write().overwrite().save(work_path(spark, "models", "summary_topics"))
+    model.write().overwrite().save(_output(spark, folder, "models", "summary_topics"))
     return M.topic_summary(model, model.transform(docs))
 
 

@@ -2,14 +2,13 @@
 
 Jobs write their outputs, checkpoints and stream state below one shared
 folder: the one the cluster names in ``spark.checkpoint.dir``. Only when a
-session has no such setting (a laptop or a test) is a private folder made and
-registered as the checkpoint folder, so later jobs in the session share it.
+session has no such setting is a folder below the warehouse, which executors
+share too, registered as the checkpoint folder.
 """
 
 from __future__ import annotations
 
 import logging
-import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,7 +27,7 @@ def work_root(spark: SparkSession) -> str:
     if not root and context is not None:
         root = context.getCheckpointDir()
     if not root:
-        root = tempfile.mkdtemp(prefix="talentscope-")
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/talentscope-work"
         spark.conf.set(_CHECKPOINT_KEY, root)
         log.info("no %s set; using %s", _CHECKPOINT_KEY, root)
     if context is not None and not context.getCheckpointDir():

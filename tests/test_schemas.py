@@ -12,7 +12,7 @@ from talentscope.streaming import queries as S
 EXPECTED = {
     "near_duplicate_groups": "application_id bigint, group_id bigint, group_size bigint",
     "change_arrival_delays": "op string, changes bigint, p25 double, p50 double, p75 double, max_delay bigint, late bigint",
-    "reviewer_agreement": "labelled_by string, labels bigint, agreeing bigint, share double",
+    "reviewer_agreement": "labelled_by string, labels bigint, compared bigint, agreeing bigint, share double",
     "application_history": "application_id bigint, version int, valid_from timestamp, valid_to timestamp, is_deleted boolean, emails string, job_title string, region string, locality string, summary string, years_experience int, salary bigint",
     "apply_application_changes": "application_id bigint, full_name string, first_name string, middle_initial string, middle_name string, last_name string, industry string, industry_2 string, job_title string, job_role string, sub_role string, company_name string, company_size string, company_founded string, company_industry string, company_linkedin_url string, company_facebook_url string, company_twitter_url string, company_location_name string, company_location_metro string, company_location_address_line_2 string, company_location_postal_code string, location string, locality string, metro string, region string, street_address string, address_line_2 string, postal_code string, emails string, phone_numbers string, mobile string, birth_year string, birth_date string, gender string, facebook_url string, facebook_username string, twitter_url string, twitter_username string, github_url string, github_username string, skills string, interests string, job_summary string, summary string, years_experience int, salary bigint, last_updated46 string, last_updated55 string, loaded_at timestamp, last_changed_at timestamp",
     "approx_distinct_applicants_by_region": "region string, people bigint",
