@@ -19,7 +19,8 @@ ASCII_WHITESPACE_RUN = f"[{ASCII_WHITESPACE}]+"
 
 # Runs of Unicode whitespace, plus the four information separators
 # U+001C-U+001F, which Python's str.split() also treats as whitespace.
-UNICODE_WHITESPACE_RUN = "(?U)[\\s\\x{1C}-\\x{1F}]+"
+UNICODE_WHITESPACE = "[\\s\\x{1C}-\\x{1F}]"
+UNICODE_WHITESPACE_RUN = f"(?U){UNICODE_WHITESPACE}+"
 
 # Punctuation deleted before summaries are split into keywords.
 KEYWORD_PUNCTUATION = ".,:;"
@@ -120,3 +121,29 @@ def top_frequent(tokens, k: int) -> Column:
         let(F.array_sort(_col(tokens)), from_sorted),
         F.array().cast("array<string>"),
     )
+
+
+def trim_whitespace(c) -> Column:
+    """Drop Unicode whitespace at both ends."""
+    space = UNICODE_WHITESPACE
+    return F.regexp_replace(_col(c), f"(?U)\\A{space}+|(?<!{space}){space}+\\z", "")
+
+
+def sentences(c) -> Column:
+    """The trimmed, non-empty sentences of a text. One ends after each ``.``,
+    ``!`` or ``?`` that whitespace follows, and at the end of the text."""
+    parts = F.split(_col(c), f"(?U)(?<=[.!?])(?={UNICODE_WHITESPACE})")
+    return F.array_remove(F.transform(parts, trim_whitespace), "")
+
+
+def telling_sentence(c, stopwords: Iterable[str], k: int) -> Column:
+    """The sentence of a text that holds most of its ``k`` top keywords, as
+    written; of equal ones the shortest, then the first. NULL gives NULL, a text
+    without sentences ''."""
+    def best(top: Column) -> Column:
+        return F.array_min(F.transform(sentences(c), lambda s, at: F.struct(
+            (-F.size(F.array_intersect(top, keyword_words(s, ())))).alias("missing"),
+            F.length(s).alias("length"), at.alias("at"), s.alias("sentence"))))["sentence"]
+
+    return F.when(_col(c).isNotNull(),
+                  F.coalesce(let(top_frequent(keyword_words(c, stopwords), k), best), F.lit("")))

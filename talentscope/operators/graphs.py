@@ -1,10 +1,11 @@
 """Connected groups of a pair list, as distributed label propagation.
 
-Every node starts with its own id as label; each round a node takes the
-smallest label among its neighbours, then the label of its label (pointer
-jumping), until no label changes. Rounds grow with the logarithm of a
-group's diameter in practice; every round's labels are checkpointed so the
-lineage stays short and a lost executor recomputes one round only.
+Every node starts with its own id as label. In each round a node takes the
+smallest label among its neighbours, hands it on to the node that its old
+label names, and then takes the label of its label. Labels thereby cross whole
+groups at once, so that even long chains settle in few rounds. Every round's
+labels are checkpointed: the lineage stays short, and a lost executor
+recomputes one round only.
 """
 
 from __future__ import annotations
@@ -32,15 +33,15 @@ def connected_groups(pairs: DataFrame, a: str, b: str, max_rounds: int = 200) ->
         offered = (edges.join(labels.withColumnRenamed("node", "src"), "src")
                    .groupBy("dst").agg(F.min("group").alias("offer"))
                    .withColumnRenamed("dst", "node"))
-        merged = (labels.join(offered, "node", "left")
-                  .select("node", F.least("group", F.coalesce("offer", "group")).alias("group")))
-        jumped = (merged.join(merged.select(F.col("node").alias("group"),
-                                            F.col("group").alias("via")), "group", "left")
-                  .select("node", F.least("group", F.coalesce("via", "group")).alias("group")))
-        new = cut_lineage(jumped)
-        changed = (new.join(labels.withColumnRenamed("group", "old"), "node")
-                   .where(F.col("group") != F.col("old")).limit(1).count())
-        labels = new
-        if changed == 0:
+        heard = labels.join(offered, "node").select(
+            "node", F.col("group").alias("old"), F.least("group", "offer").alias("group"))
+        handed_on = heard.groupBy(F.col("old").alias("node")).agg(F.min("group").alias("hook"))
+        hooked = cut_lineage(heard.join(handed_on, "node", "left").select(
+            "node", "old", F.least("group", "hook").alias("group")))
+        via = hooked.select(F.col("node").alias("group"), F.col("group").alias("via"))
+        settled = cut_lineage(hooked.join(via, "group").select(
+            "node", "old", F.least("group", "via").alias("group")))
+        labels = settled.select("node", "group")
+        if settled.where(F.col("group") != F.col("old")).isEmpty():
             return labels
     raise NotConvergedError(f"groups not settled after {max_rounds} rounds")

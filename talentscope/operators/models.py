@@ -1,5 +1,5 @@
-"""Learnt models with Spark ML: industry category, expected salary, summary
-themes. Training and scoring are distributed; models are saved for reuse.
+"""Learnt models with Spark ML: industry category and expected salary.
+Training and scoring are distributed; models are saved for reuse.
 """
 
 from __future__ import annotations
@@ -8,11 +8,9 @@ import logging
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.clustering import LDA
 from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.ml.feature import (CountVectorizer, HashingTF, IndexToString, OneHotEncoder, StringIndexer,
+from pyspark.ml.feature import (HashingTF, IndexToString, OneHotEncoder, StringIndexer,
                                 VectorAssembler)
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -87,39 +85,3 @@ def train_salary_model(train: DataFrame, role: str = "job_role", region: str = "
 def r2(scored: DataFrame, label: str, prediction: str) -> float:
     return RegressionEvaluator(labelCol=label, predictionCol=prediction, metricName="r2").evaluate(
         scored)
-
-
-# -------------------------------------------------------------- topic model
-
-def fit_topics(docs: DataFrame, tokens: str = "tokens", k: int = 8, vocab_size: int = 5000,
-               min_df: float = 5.0, max_iter: int = 10, seed: int = 7) -> PipelineModel:
-    """LDA over summary words (online variational Bayes over mini-batches)."""
-    return Pipeline(stages=[
-        CountVectorizer(inputCol=tokens, outputCol="counts", vocabSize=vocab_size, minDF=min_df),
-        LDA(featuresCol="counts", k=k, maxIter=max_iter, seed=seed, optimizer="online",
-            topicDistributionCol="topic_mix"),
-    ]).fit(docs)
-
-
-def topic_summary(model: PipelineModel, scored: DataFrame, terms: int = 8) -> DataFrame:
-    """Per topic: its top words, the applications whose main topic it is,
-    and their share."""
-    vocab = model.stages[0].vocabulary
-    described = model.stages[1].describeTopics(terms)
-    spark = scored.sparkSession
-    words = spark.createDataFrame([(i, w) for i, w in enumerate(vocab)], "term_id int, term string")
-    topic_terms = (described.select("topic", F.posexplode("termIndices").alias("pos", "term_id"))
-                   .join(F.broadcast(words), "term_id")
-                   .groupBy("topic").agg(F.sort_array(F.collect_list(F.struct("pos", "term")))
-                                         .alias("__t"))
-                   .select("topic", F.transform("__t", lambda x: x["term"]).alias("terms")))
-    mix = vector_to_array("topic_mix")
-    main = scored.select(F.when(F.size(F.col("tokens")) > 0,
-                                F.array_position(mix, F.array_max(mix)) - 1)
-                         .cast("int").alias("topic"))
-    counts = main.where(F.col("topic").isNotNull()).groupBy("topic").agg(
-        F.count(F.lit(1)).alias("applications"))
-    total = counts.select(F.sum("applications")).scalar()
-    return (topic_terms.join(counts, "topic", "left")
-            .select("topic", "terms", F.coalesce("applications", F.lit(0)).alias("applications"),
-                    (F.coalesce("applications", F.lit(0)) / total).alias("share")))

@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..config import EARLY_DROP_COLUMNS, LOAD_COLUMNS
+from ..config import EARLY_DROP_COLUMNS, KEY_COLUMN, LOAD_COLUMNS
 from .common import blank, q
+from .validation import rule_failures
 
 
 def table_shape(df: DataFrame) -> DataFrame:
@@ -78,3 +79,37 @@ def raw_profile(df: DataFrame, drop=EARLY_DROP_COLUMNS, keep=LOAD_COLUMNS):
         "rows_before bigint, blank_rows bigint, rows_after bigint, "
         "columns_before int, columns_removed int, columns_after int")
     return nulls, audit
+
+
+def _flags(df: DataFrame, key: str, keep):
+    """``key, flags`` and the ``(section, item)`` that each flag stands for: a
+    NULL in a column, or a failed field rule."""
+    tests = {("nulls", c): q(c).isNull() for c in df.columns}
+    tests |= {("invalid", "blank"): blank(df, keep)}
+    tests |= {("invalid", name): failed for name, failed in rule_failures(df)}
+    return df.select(key, F.array(*tests.values()).alias("flags")), list(tests)
+
+
+def profile_changed_table(current: DataFrame, loaded: DataFrame, key: str = KEY_COLUMN,
+                          keep=LOAD_COLUMNS) -> DataFrame:
+    """``section, item, found, introduced`` for a table after changes.
+
+    ``found`` counts the rows of ``current`` that are NULL in a column or fail a
+    field rule, ``introduced`` those of them that did not in ``loaded``. Both
+    tables have the same columns and one row per ``key``. Rows are compared by
+    one array of flags each, so the join moves no texts.
+    """
+    now, items = _flags(current, key, keep)
+    before, _ = _flags(loaded.select(*map(q, current.columns)), key, keep)
+    both = now.join(before.withColumnRenamed("flags", "before"), key)
+    counts = []
+    for i, (section, item) in enumerate(items):
+        flag = F.get("flags", F.lit(i))
+        counts.append(F.struct(F.lit(section).alias("section"), F.lit(item).alias("item"),
+                               F.count_if(flag).alias("found"),
+                               F.count_if(flag & ~F.get("before", F.lit(i))).alias("introduced")))
+    audit = cleaning_audit(current, keep=keep)
+    facts = [F.struct(F.lit("audit").alias("section"), F.lit(c).alias("item"), q(c).cast("long").alias("found"),
+                      F.lit(None).cast("long").alias("introduced")) for c in audit.columns]
+    return (both.agg(F.array(*counts).alias("rows")).select(F.inline("rows"))
+            .unionByName(audit.select(F.inline(F.array(*facts)))))

@@ -5,8 +5,7 @@ counters per task, updated batch by batch with vectorised pandas counts, and
 adds the per-task summaries up. Every estimate undercounts by at most
 N / (capacity + 1), whatever the data.
 
-``near_duplicate_sets`` finds pairs of word sets with high Jaccard
-similarity by banded MinHash: ``bands`` groups of ``rows_per_band`` minimum
+``similar_sets`` finds word sets with high Jaccard similarity by banded MinHash: ``bands`` groups of ``rows_per_band`` minimum
 hashes; two sets become candidates when a whole band agrees. Candidates are
 verified with their exact similarity, so no returned pair is below the
 threshold. Identical sets are grouped first, so a set shared by many
@@ -21,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import cut_lineage
+from .graphs import connected_groups
 
 
 def _misra_gries_partition(column: str, capacity: int):
@@ -55,20 +55,21 @@ def _hash_family(n: int, seed: int = 20240101):
 def minhash_signature(n: int):
     """A vectorised UDF: array of 64-bit word hashes -> ``n`` minimum hashes.
 
-    Words are hashed once in the JVM; the ``n`` hash functions
-    ``(a * h + b) >> 1`` (modulo 2^64) are applied with numpy per Arrow batch.
+    Words are hashed once in the JVM; each of the ``n`` hash functions
+    ``(a * h + b) >> 1`` (modulo 2^64) then runs over all words of an Arrow
+    batch at once. Arrays must not be empty.
     """
     a, b = _hash_family(n)
 
     @F.pandas_udf("array<long>")
     def signature(hashes: pd.Series) -> pd.Series:
-        out = []
+        if not len(hashes):
+            return pd.Series([], dtype=object)
+        words = np.concatenate(hashes.to_list()).astype(np.int64).view(np.uint64)
+        starts = np.cumsum([0, *hashes.map(len)[:-1]])
         with np.errstate(over="ignore"):
-            for h in hashes:
-                v = np.asarray(h, dtype=np.int64).view(np.uint64)
-                mixed = (a[:, None] * v[None, :] + b[:, None]) >> np.uint64(1)
-                out.append(mixed.min(axis=1).astype(np.int64))
-        return pd.Series(out)
+            minima = [np.minimum.reduceat((x * words + y) >> np.uint64(1), starts) for x, y in zip(a, b)]
+        return pd.Series(list(np.stack(minima, axis=1).astype(np.int64)))
 
     return signature
 
@@ -81,10 +82,14 @@ def jaccard(a: Column, b: Column) -> Column:
     return F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))
 
 
-def near_duplicate_sets(df: DataFrame, key: str, words: str, threshold: float = 0.8,
-                        bands: int = 20, rows_per_band: int = 5, min_words: int = 5) -> DataFrame:
-    """Pairs ``key_a < key_b`` whose distinct ``words`` have Jaccard
-    similarity at least ``threshold``, with ``similarity``.
+def similar_sets(df: DataFrame, key: str, words: str, threshold: float = 0.8,
+                 bands: int = 20, rows_per_band: int = 5, min_words: int = 5):
+    """``(members, links)`` of the distinct ``words`` sets of ``df``.
+
+    ``members`` has one row per key: ``set_id`` (the smallest key with the same
+    set) and ``key``. ``links`` has one row ``a, b, similarity`` per two
+    different sets whose Jaccard similarity is at least ``threshold``, named by
+    their ``set_id``. Copies thus cost one row each, however many there are.
 
     With 20 bands of 5 hashes, a pair at similarity 0.8 is found with
     probability 1 - (1 - 0.8^5)^20 > 0.9995, and a pair at 0.3 becomes a
@@ -93,33 +98,46 @@ def near_duplicate_sets(df: DataFrame, key: str, words: str, threshold: float =
     sets = cut_lineage(
         df.select(F.col(key).alias("key"), F.array_sort(F.array_distinct(words)).alias("set"))
         .where(F.size("set") >= min_words)
-        .withColumn("fp", F.xxhash64(F.concat_ws("\u0001", "set"))))
-    # Identical sets: one representative set per fingerprint.
-    members = sets.select("fp", "key")
-    distinct_sets = sets.groupBy("fp").agg(F.first("set").alias("set"))
-    n = bands * rows_per_band
-    distinct_sets = cut_lineage(distinct_sets)
-    signed = distinct_sets.select("fp", _minhashes(F.col("set"), n).alias("mh"))
-    buckets = signed.select("fp", F.posexplode(F.transform(
+        .withColumn("digest", F.sha2(F.to_json("set"), 256)))
+    distinct_sets = cut_lineage(sets.groupBy("digest").agg(F.min("key").alias("set_id"),
+                                                           F.any_value("set").alias("set")))
+    members = sets.select("digest", "key").join(distinct_sets.select("digest", "set_id"), "digest")
+    signed = distinct_sets.select("set_id", _minhashes(F.col("set"), bands * rows_per_band).alias("mh"))
+    buckets = cut_lineage(signed.select("set_id", F.posexplode(F.transform(
         F.sequence(F.lit(0), F.lit(bands - 1)),
-        lambda b: F.xxhash64(F.slice("mh", b * rows_per_band + 1, rows_per_band)))).alias("band", "bucket"))
-    a, b = buckets.alias("a"), buckets.alias("b")
-    candidates = (a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.bucket") == F.col("b.bucket"))
-                         & (F.col("a.fp") < F.col("b.fp")))
-                  .select(F.col("a.fp").alias("fp_a"), F.col("b.fp").alias("fp_b")).distinct())
-    sa = distinct_sets.select(F.col("fp").alias("fp_a"), F.col("set").alias("set_a"))
-    sb = distinct_sets.select(F.col("fp").alias("fp_b"), F.col("set").alias("set_b"))
-    similar = (candidates.join(sa, "fp_a").join(sb, "fp_b")
-               .select("fp_a", "fp_b", jaccard(F.col("set_a"), F.col("set_b")).alias("similarity"))
-               .where(F.col("similarity") >= threshold))
-    # Identical sets pair with each other at similarity 1.
-    same = (members.alias("x").join(members.alias("y"), "fp")
-            .where(F.col("x.key") < F.col("y.key"))
-            .select(F.col("x.key").alias("key_a"), F.col("y.key").alias("key_b"),
-                    F.lit(1.0).alias("similarity")))
-    ma = members.select(F.col("fp").alias("fp_a"), F.col("key").alias("ka"))
-    mb = members.select(F.col("fp").alias("fp_b"), F.col("key").alias("kb"))
-    across = (similar.join(ma, "fp_a").join(mb, "fp_b")
-              .select(F.least("ka", "kb").alias("key_a"), F.greatest("ka", "kb").alias("key_b"),
-                      "similarity"))
-    return same.unionByName(across).dropDuplicates(["key_a", "key_b"])
+        lambda b: F.xxhash64(F.slice("mh", b * rows_per_band + 1, rows_per_band)))).alias("band", "bucket")))
+    candidates = (buckets.withColumnRenamed("set_id", "a")
+                  .join(buckets.withColumnRenamed("set_id", "b"), ["band", "bucket"])
+                  .where(F.col("a") < F.col("b")).select("a", "b").distinct())
+    links = (candidates
+             .join(distinct_sets.select(F.col("set_id").alias("a"), F.col("set").alias("set_a")), "a")
+             .join(distinct_sets.select(F.col("set_id").alias("b"), F.col("set").alias("set_b")), "b")
+             .select("a", "b", jaccard(F.col("set_a"), F.col("set_b")).alias("similarity"))
+             .where(F.col("similarity") >= threshold))
+    return members.select("set_id", "key"), links
+
+
+def near_duplicate_sets(df: DataFrame, key: str, words: str, **options) -> DataFrame:
+    """All pairs ``key_a < key_b`` of similar sets with their ``similarity``;
+    ``options`` as in :func:`similar_sets`. The number of pairs grows with the
+    square of a group of copies: use :func:`near_duplicate_groups` for those."""
+    members, links = similar_sets(df, key, words, **options)
+    left = members.select(F.col("set_id").alias("a"), F.col("key").alias("x"))
+    right = members.select(F.col("set_id").alias("b"), F.col("key").alias("y"))
+    same = (left.join(right, F.col("a") == F.col("b")).where(F.col("x") < F.col("y"))
+            .select("x", "y", F.lit(1.0).alias("similarity")))
+    across = links.join(left, "a").join(right, "b").select("x", "y", "similarity")
+    return same.unionByName(across).select(
+        F.least("x", "y").alias("key_a"), F.greatest("x", "y").alias("key_b"), "similarity")
+
+
+def near_duplicate_groups(df: DataFrame, key: str, words: str, **options) -> DataFrame:
+    """``key, group_id, group_size`` for every key whose set has a near
+    duplicate; chains of similar sets are one group, named by its smallest key."""
+    members, links = similar_sets(df, key, words, **options)
+    linked = connected_groups(links, "a", "b").withColumnRenamed("node", "set_id")
+    placed = cut_lineage(members.join(linked, "set_id", "left").select(
+        F.col("key").alias(key), F.coalesce("group", "set_id").alias("group_id")))
+    sizes = (placed.groupBy("group_id").agg(F.count("*").alias("group_size"))
+             .where(F.col("group_size") > 1))
+    return placed.join(sizes, "group_id").select(key, "group_id", "group_size")

@@ -57,7 +57,8 @@ def validate_year(df: DataFrame, column: str = "company_founded",
 
 
 # Rule names in reporting order, with the check that fails a present value.
-def _rule_failures(df: DataFrame, limits=None):
+def rule_failures(df: DataFrame, limits=None):
+    """``(rule, failed)`` for every field rule whose column ``df`` has."""
     limits = LENGTH_LIMITS if limits is None else limits
     rules = [
         ("email", "emails", lambda c: ~V.email_ok(c)),
@@ -73,7 +74,7 @@ def _rule_failures(df: DataFrame, limits=None):
 def failed_rules(df: DataFrame, keep=LOAD_COLUMNS, limits=None):
     """Column: names of the failed rules in order, ``['blank']`` for a blank
     row, an empty array for a passing row. NULL values never fail."""
-    checks = [F.when(cond, F.lit(name)) for name, cond in _rule_failures(df, limits)]
+    checks = [F.when(cond, F.lit(name)) for name, cond in rule_failures(df, limits)]
     reasons = F.array_compact(F.array(*checks)) if checks else F.array().cast("array<string>")
     return F.when(blank(df, keep), F.array(F.lit("blank"))).otherwise(reasons)
 

@@ -2,7 +2,7 @@
 
 Each function takes a session and the folder holding the Parquet tables
 (``applications``, ``application_changes``, ``industry_labels``,
-``industry_groups``, ``stop_words``) and returns a DataFrame. Jobs that must
+``industry_groups``, ``stop_words``, ``self_descriptions``) and returns a DataFrame. Jobs that must
 leave a table behind write it below the session's shared work folder and
 return the written table read back.
 """
@@ -17,7 +17,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..config import NORMALIZED_COLUMNS
+from ..config import KEYWORDS_PER_TEXT, NORMALIZED_COLUMNS
 from ..functions import text as T
 from ..functions.labels import band_start, label
 from ..functions.validation import email_address
@@ -26,9 +26,11 @@ from ..operators import cleaning as CL
 from ..operators import profiling as PR
 from ..operators import reports as R
 from ..operators import text as TX
-from ..operators import graphs as G
 from ..operators import models as M
+from ..operators import movements as MV
+from ..operators import people as PE
 from ..operators import sketches as SK
+from ..operators import themes as TH
 from ..operators import validation as VA
 from ..operators.classification import categorize, match_vocabulary as match_vocab
 from ..operators.common import applications_with, distinct_applications, non_blank, q
@@ -508,13 +510,17 @@ def approx_keyword_trends(spark: SparkSession, folder: str, capacity: int = 1000
         "keyword", "applications", "rank")
 
 
+def summary_words(spark: SparkSession, folder: str) -> DataFrame:
+    """The keyword tokens of each application's personal summary."""
+    # Blank rows have no summary (no words), so they need no blank test.
+    apps = applications_with(TB.spread(applications(spark, folder)), ["summary"])
+    return apps.select(KEY, T.keyword_words("summary", stopwords(spark, folder)).alias("tokens"))
+
+
 def near_duplicate_summaries(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of applications whose personal summaries are nearly the same (Jaccard at least
     0.8)."""
-    # Blank rows have no summary (no words), so they need no blank test.
-    apps = applications_with(TB.spread(applications(spark, folder)), ["summary"])
-    words = apps.select(KEY, T.keyword_words("summary", stopwords(spark, folder)).alias("tokens"))
-    pairs = SK.near_duplicate_sets(words, KEY, "tokens")
+    pairs = SK.near_duplicate_sets(summary_words(spark, folder), KEY, "tokens")
     return pairs.select(F.col("key_a").alias("application_id_a"),
                         F.col("key_b").alias("application_id_b"), "similarity")
 
@@ -559,16 +565,17 @@ def salary_model(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select(KEY, "predicted_salary")
 
 
-def summary_topics(spark: SparkSession, folder: str, k: int = 8) -> DataFrame:
-    """Recurring themes of personal summaries: LDA topics with their top
-    words and how many applications each theme leads."""
-    # Blank rows have no summary; their empty documents are not counted.
-    apps = applications_with(TB.spread(applications(spark, folder)), ["summary"])
-    docs = cut_lineage(apps.select(
-        KEY, T.keyword_words("summary", stopwords(spark, folder)).alias("tokens")))
-    model = M.fit_topics(docs, k=k)
-    model.write().overwrite().save(_output(spark, folder, "models", "summary_topics"))
-    return M.topic_summary(model, model.transform(docs))
+def summary_topics(spark: SparkSession, folder: str) -> DataFrame:
+    """Recurring themes of the applicants' self-descriptions: ten words each that keep company,
+    and how many applications hold at least three of them. Each application's themes are written."""
+    rows = TB.spread(TB.read_table(spark, folder, "self_descriptions")).distinct()
+    texts = cut_lineage(rows.select(
+        KEY, F.array_distinct(T.keyword_words("description", stopwords(spark, folder))).alias("words"))
+        .where(F.size("words") > 0))
+    themes, terms = TH.learn_themes(texts, "words")
+    texts.select(KEY, TH.themes_of("words", terms).alias("themes")).write.parquet(
+        _output(spark, folder, "application_themes"))
+    return themes
 
 
 # ------------------------------------------------------ feed and label quality
@@ -593,8 +600,33 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     into connected groups (a chain of near-duplicate pairs is one group):
     ``application_id, group_id`` (smallest id of the group), ``group_size``.
     Lets re-submissions be reviewed as groups rather than pairs."""
-    pairs = near_duplicate_summaries(spark, folder)
-    groups = G.connected_groups(pairs, "application_id_a", "application_id_b")
-    sizes = groups.groupBy("group").agg(F.count(F.lit(1)).alias("group_size"))
-    return groups.join(sizes, "group").select(
-        F.col("node").alias("application_id"), F.col("group").alias("group_id"), "group_size")
+    return SK.near_duplicate_groups(summary_words(spark, folder), KEY, "tokens")
+
+
+# ------------------------------------------------------- people and their texts
+
+def resolve_applicants(spark: SparkSession, folder: str) -> DataFrame:
+    """Every application with the first application of the same person, so that the pool can be
+    counted in people."""
+    return PE.resolve_applicants(applications(spark, folder))
+
+
+def regional_pool_movements(spark: SparkSession, folder: str) -> DataFrame:
+    """How each region's talent pool grows or shrinks month by month, through new applications,
+    moves between regions and withdrawals."""
+    return MV.regional_pool_movements(applications(spark, folder), changes_feed(spark, folder))
+
+
+def profile_current_table(spark: SparkSession, folder: str) -> DataFrame:
+    """NULLs, failed field rules and cleaning audit of the current applications, with how many of
+    the faults the change feed brought in."""
+    return PR.profile_changed_table(current_applications(spark, folder),
+                                    CH.base_applications(applications(spark, folder)))
+
+
+def condense_summaries(spark: SparkSession, folder: str) -> DataFrame:
+    """The one sentence of each summary that holds most of its keywords, for quick reading."""
+    words = stopwords(spark, folder)
+    return text_applications(spark, folder).select(
+        KEY, T.telling_sentence("job_summary", words, KEYWORDS_PER_TEXT).alias("job_sentence"),
+        T.telling_sentence("summary", words, KEYWORDS_PER_TEXT).alias("summary_sentence"))

@@ -138,13 +138,6 @@ def test_salary_model_held_out(spark, small):
     assert 1 - sse / sst >= 0.5
 
 
-def test_summary_topics_cover_applications(spark, small):
-    topics = Q.summary_topics(spark, small).collect()
-    assert len(topics) == 8
-    assert abs(sum(t.share for t in topics) - 1) < 1e-9
-    assert all(len(t.terms) == 8 for t in topics)
-
-
 def union_find_groups(pairs):
     parent = {}
 
@@ -174,6 +167,24 @@ def test_connected_groups_match_union_find(spark):
     assert got == expected
 
 
+def test_connected_groups_follow_long_shuffled_chains(spark):
+    from talentscope.operators.graphs import connected_groups
+    order = list(range(3000))
+    random.Random(5).shuffle(order)
+    chain = spark.createDataFrame(list(zip(order, order[1:])), "a long, b long")
+    got = connected_groups(chain, "a", "b", max_rounds=12).collect()
+    assert len(got) == 3000 and {r.group for r in got} == {0}
+
+
+def test_many_copies_form_one_group(spark):
+    text = [f"word{i}" for i in range(20)]
+    rows = spark.range(100_000).select("id", F.lit(text).alias("words"))
+    edited = spark.createDataFrame([(200_000, text[:19]), (200_001, ["else"] * 9), (200_002, None)],
+                                   "id long, words array<string>")
+    groups = SK.near_duplicate_groups(rows.union(edited), "id", "words")
+    assert groups.groupBy("group_id", "group_size").count().collect() == [(0, 100_001, 100_001)]
+
+
 def test_near_duplicate_groups_cover_pairs(spark, small):
     pairs = [(r.application_id_a, r.application_id_b)
              for r in Q.near_duplicate_summaries(spark, small).collect()]

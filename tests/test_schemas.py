@@ -59,6 +59,11 @@ EXPECTED = {
     "salary_benchmark_by_role": "role string, salaried bigint, p25 double, p50 double, p75 double",
     "salary_model": "application_id bigint, predicted_salary double",
     "scorecard_after_changes": "region string, applications bigint, share double, mid_level bigint, median_salary double, rank int",
+    "summary_topics": "theme int, terms array<string>, applications bigint, share double",
+    "resolve_applicants": "application_id bigint, applicant_id bigint, applications bigint",
+    "regional_pool_movements": "month date, region string, opening bigint, joined bigint, moved_in bigint, moved_out bigint, withdrawn bigint, closing bigint",
+    "profile_current_table": "section string, item string, found bigint, introduced bigint",
+    "condense_summaries": "application_id bigint, job_sentence string, summary_sentence string",
     "site_scorecard": "region string, applications bigint, share double, mid_level bigint, median_salary double, rank int",
     "site_selection_report": "section string, label string, applications bigint, share double, rank int",
     "stream_apply_changes": "application_id bigint, full_name string, first_name string, middle_initial string, middle_name string, last_name string, industry string, industry_2 string, job_title string, job_role string, sub_role string, company_name string, company_size string, company_founded string, company_industry string, company_linkedin_url string, company_facebook_url string, company_twitter_url string, company_location_name string, company_location_metro string, company_location_address_line_2 string, company_location_postal_code string, location string, locality string, metro string, region string, street_address string, address_line_2 string, postal_code string, emails string, phone_numbers string, mobile string, birth_year string, birth_date string, gender string, facebook_url string, facebook_username string, twitter_url string, twitter_username string, github_url string, github_username string, skills string, interests string, job_summary string, summary string, years_experience int, salary bigint, last_updated46 string, last_updated55 string, loaded_at timestamp, last_changed_at timestamp",
@@ -99,8 +104,3 @@ def test_query_schema(spark, tiny, name):
     else:
         assert schema_of(df) == EXPECTED[name]
     df.limit(5).collect()
-
-
-def test_summary_topics_runs(spark, tiny):
-    df = Q.summary_topics(spark, tiny)
-    assert df.columns == ["topic", "terms", "applications", "share"]
