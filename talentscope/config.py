@@ -73,7 +73,12 @@ MID_LEVEL_YEARS = (5, 10)
 
 @dataclass(frozen=True)
 class CleaningConfig:
-    """Parameters of the whole cleaning job, with the table's defaults."""
+    """Parameters of the whole cleaning job, with the table's defaults.
+
+    A table with other column names is cleaned by naming them here. Renaming
+    the columns in a plan first makes Spark's optimizer derive a filter for every
+    mix of old and new names from the test for blank rows, and run out of memory.
+    """
 
     key_column: str = KEY_COLUMN
     load_columns: tuple = LOAD_COLUMNS

@@ -197,15 +197,15 @@ def arrival_delays(changes: DataFrame, late_after_seconds: int = 86400) -> DataF
     """Per normalised op of distinct valid changes: ``changes``, exact delay
     quartiles ``p25``, ``p50``, ``p75`` and ``max_delay`` in seconds, and
     ``late`` (delays over ``late_after_seconds``). Quartiles interpolate
-    between sorted delays; they aggregate a value-to-count map with partial
-    aggregation, whose size follows the number of distinct delays in whole
-    seconds (at most 864,000 for ten days), not the number of changes."""
+    between sorted delays. Changes are first counted per delay, in parallel even
+    if one op holds nearly all of them; quartiles then read those counts."""
     delay = (F.unix_seconds("received_at") - F.unix_seconds("changed_at")).alias("delay")
-    d = valid_changes(changes).select(F.col("op_norm").alias("op"), delay)
-    pct = F.percentile(F.col("delay").cast("double"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    return (d.groupBy("op").agg(F.count(F.lit(1)).alias("changes"), pct.alias("__p"),
-                                F.max("delay").alias("max_delay"),
-                                F.count_if(F.col("delay") > late_after_seconds).alias("late"))
+    d = (valid_changes(changes).select(F.col("op_norm").alias("op"), delay)
+         .groupBy("op", "delay").agg(F.count(F.lit(1)).alias("n")))
+    pct = F.percentile(F.col("delay").cast("double"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("n"))
+    late = F.when(F.col("delay") > late_after_seconds, F.col("n")).otherwise(0)
+    return (d.groupBy("op").agg(F.sum("n").alias("changes"), pct.alias("__p"),
+                                F.max("delay").alias("max_delay"), F.sum(late).alias("late"))
             .select("op", "changes", *[F.get("__p", i).alias(f"p{p}")
                                        for i, p in enumerate((25, 50, 75))],
                     "max_delay", "late"))

@@ -4,9 +4,9 @@ A term matches when it is a substring of the lower-cased text. Rather than
 testing every row against every term (rows x terms), each distinct text is
 expanded into its substrings no longer than the longest term and those are
 equi-joined with the dictionary. The best match per distinct text is then
-joined back to the rows; Spark broadcasts that side when its measured size is
-small and otherwise uses a shuffle join, with skewed text values split by
-adaptive execution.
+joined back to the rows. A match table that was written and read back has a
+known size: Spark broadcasts it when small, so that the rows stay where they
+are, and otherwise uses a shuffle join.
 """
 
 from __future__ import annotations
@@ -42,20 +42,42 @@ def best_term_match(df: DataFrame, column: str, terms: DataFrame, term: Column,
     passing the unfiltered source lets that scan read the one text column
     when ``df`` carries filters that need every column.
     """
-    low = F.lower(q(column))
+    source = df if texts_from is None else texts_from
+    return join_matches(df, column, term_matches(source, column, terms, term, preference), output)
+
+
+def term_matches(df: DataFrame, column: str, terms: DataFrame, term: Column,
+                 preference: Column) -> DataFrame:
+    """``text, match`` for every distinct lower-cased ``column`` that holds a
+    term; arguments as in :func:`best_term_match`."""
     dictionary = terms.select(term.alias("__sub"), preference.alias("__pref"))
     max_len = dictionary.select(F.max(F.length("__sub"))).first()[0]
     if max_len is None:
         value_type = dictionary.schema["__pref"].dataType["value"].dataType
-        return df.withColumn(output, F.lit(None).cast(value_type))
-    texts = ((df if texts_from is None else texts_from).select(low.alias("__text"))
-             .where(F.col("__text").isNotNull() & (F.col("__text") != "")).distinct())
-    pieces = texts.select("__text", F.explode(substrings(F.col("__text"), max_len)).alias("__sub"))
-    best = (pieces.join(dictionary, "__sub")
-            .groupBy("__text").agg(F.min("__pref").alias("__best"))
-            .select("__text", F.col("__best")["value"].alias(output)))
-    return (df.withColumn("__text", low).join(best, "__text", "left")
-            .select(*[q(c) for c in df.columns], output))
+        return dictionary.select(F.lit("").alias("text"), F.lit(None).cast(value_type).alias("match")).limit(0)
+    texts = df.select(F.lower(q(column)).alias("text")).where(F.col("text") != "").distinct()
+    pieces = texts.select("text", F.explode(substrings(F.col("text"), max_len)).alias("__sub"))
+    return (pieces.join(dictionary, "__sub")
+            .groupBy("text").agg(F.min("__pref").alias("__best"))
+            .select("text", F.col("__best")["value"].alias("match")))
+
+
+def join_matches(df: DataFrame, column: str, matches: DataFrame, output: str) -> DataFrame:
+    """Add ``output``: the match of each row's lower-cased ``column``, or NULL."""
+    best = matches.select(F.col("text").alias("__text"), F.col("match").alias("__match"))
+    return (df.withColumn("__text", F.lower(q(column))).join(best, "__text", "left")
+            .select(*[q(c) for c in df.columns], F.col("__match").alias(output)))
+
+
+def vocabulary_matches(df: DataFrame, vocabulary: DataFrame, column: str = "industry") -> DataFrame:
+    """``text, match``: the vocabulary word of every distinct industry text,
+    chosen as in :func:`match_vocabulary`."""
+    return term_matches(df, column, vocabulary, F.col("word"), _vocabulary_order(vocabulary))
+
+
+def _vocabulary_order(vocabulary: DataFrame) -> Column:
+    order = F.col("rank") if "rank" in vocabulary.columns else -F.col("occurrences")
+    return F.struct(order.alias("rank"), F.col("word").alias("value"))
 
 
 def match_vocabulary(df: DataFrame, vocabulary: DataFrame, column: str = "industry",
@@ -68,13 +90,8 @@ def match_vocabulary(df: DataFrame, vocabulary: DataFrame, column: str = "indust
     ``occurrences`` (most frequent wins, ties to the first word), which is
     the same order without numbering the vocabulary first.
     """
-    if "rank" in vocabulary.columns:
-        order = F.col("rank")
-    else:
-        order = -F.col("occurrences")
-    return best_term_match(
-        df, column, vocabulary, F.col("word"),
-        F.struct(order.alias("rank"), F.col("word").alias("value")), output, texts_from)
+    return best_term_match(df, column, vocabulary, F.col("word"), _vocabulary_order(vocabulary),
+                           output, texts_from)
 
 
 def categorize(df: DataFrame, groups: DataFrame, column: str = "industry",

@@ -111,12 +111,14 @@ def site_scorecard(apps: DataFrame, region: str = "region", experience: str = "y
                    salary: str = "salary", mid_level=MID_LEVEL_YEARS) -> DataFrame:
     """Per region: pool size, share, mid-level count, exact median salary, rank.
 
-    The exact median aggregates a value-to-count map per group with partial
-    aggregation, so its memory follows the number of distinct salary values.
+    Applications are first counted per region and salary, in parallel even if
+    one region holds most of them; the exact median then reads those counts.
     """
-    counts = _once(_count_by(apps, F.col(region).alias("region"),
-                             mid_level=F.count_if(in_range(q(experience), *mid_level)),
-                             median_salary=F.median(q(salary)).cast("double")))
+    by_salary = _count_by(apps, F.col(region).alias("region"), q(salary).cast("double").alias("salary"),
+                          mid_level=F.count_if(in_range(q(experience), *mid_level)))
+    counts = _once(by_salary.groupBy("region").agg(
+        F.percentile("salary", F.lit(0.5), F.col("applications")).alias("median_salary"),
+        F.sum("applications").alias("applications"), F.sum("mid_level").alias("mid_level")))
     out = rank_by_count(share_of_total(counts, "applications"), "applications")
     return out.select("region", "applications", "share", "mid_level", "median_salary", "rank")
 
@@ -136,9 +138,10 @@ def salary_quartiles(apps: DataFrame, by: str, salary: str = "salary",
     """Exact interpolated quartiles of non-NULL salaries per ``by`` group:
     the q-quantile sits at position q(n-1) between the sorted values."""
     name = name or by
-    pct = F.percentile(q(salary).cast("double"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    out = apps.groupBy(F.col(by).alias(name)).agg(F.count(q(salary)).alias("salaried"),
-                                                  pct.alias("__p"))
+    by_salary = _count_by(apps, F.col(by).alias(name), q(salary).cast("double").alias("salary"))
+    pct = F.percentile("salary", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("applications"))
+    salaried = F.when(F.col("salary").isNotNull(), F.col("applications")).otherwise(0)
+    out = by_salary.groupBy(name).agg(F.sum(salaried).alias("salaried"), pct.alias("__p"))
     return out.select(name, "salaried", *[F.get("__p", i).alias(f"p{p}")
                                           for i, p in enumerate((25, 50, 75))])
 

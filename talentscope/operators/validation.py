@@ -56,14 +56,19 @@ def validate_year(df: DataFrame, column: str = "company_founded",
     return _replace(df, {column: V.valid_year(q(column), fallback)})
 
 
-# Rule names in reporting order, with the check that fails a present value.
-def rule_failures(df: DataFrame, limits=None):
-    """``(rule, failed)`` for every field rule whose column ``df`` has."""
+# The columns that hold an address, a headcount and a founding year.
+RULE_COLUMNS = ("emails", "company_size", "company_founded")
+
+
+def rule_failures(df: DataFrame, limits=None, columns=RULE_COLUMNS):
+    """``(rule, failed)`` in reporting order for every field rule whose column
+    ``df`` has. ``columns`` names the address, size and year column."""
+    emails, size, year = columns
     limits = LENGTH_LIMITS if limits is None else limits
     rules = [
-        ("email", "emails", lambda c: ~V.email_ok(c)),
-        ("company_size", "company_size", lambda c: ~V.size_range_ok(c)),
-        ("company_founded", "company_founded", lambda c: ~V.year_ok(c)),
+        ("email", emails, lambda c: ~V.email_ok(c)),
+        ("company_size", size, lambda c: ~V.size_range_ok(c)),
+        ("company_founded", year, lambda c: ~V.year_ok(c)),
     ]
     rules += [(f"{c}_length", c, (lambda n: lambda x: V.too_long_after_normalizing(x, n))(n))
               for c, n in limits.items()]
@@ -71,26 +76,27 @@ def rule_failures(df: DataFrame, limits=None):
             for name, col, test in rules if col in df.columns]
 
 
-def failed_rules(df: DataFrame, keep=LOAD_COLUMNS, limits=None):
+def failed_rules(df: DataFrame, keep=LOAD_COLUMNS, limits=None, columns=RULE_COLUMNS):
     """Column: names of the failed rules in order, ``['blank']`` for a blank
     row, an empty array for a passing row. NULL values never fail."""
-    checks = [F.when(cond, F.lit(name)) for name, cond in rule_failures(df, limits)]
+    checks = [F.when(cond, F.lit(name)) for name, cond in rule_failures(df, limits, columns)]
     reasons = F.array_compact(F.array(*checks)) if checks else F.array().cast("array<string>")
     return F.when(blank(df, keep), F.array(F.lit("blank"))).otherwise(reasons)
 
 
 def quarantine_split(df: DataFrame, key: str = "application_id", keep=LOAD_COLUMNS,
-                     limits=None):
+                     limits=None, columns=RULE_COLUMNS):
     """``(valid, quarantined)``: passing rows unchanged, and failing rows as
     ``key`` plus ``reasons``. Both come from one tagged projection."""
-    tagged = df.withColumn("__reasons", failed_rules(df, keep, limits))
+    tagged = df.withColumn("__reasons", failed_rules(df, keep, limits, columns))
     valid = tagged.where(F.size("__reasons") == 0).drop("__reasons")
     bad = tagged.where(F.size("__reasons") > 0).select(q(key), F.col("__reasons").alias("reasons"))
     return valid, bad
 
 
-def drop_invalid_rows(df: DataFrame, keep=LOAD_COLUMNS, limits=None, required=()) -> DataFrame:
+def drop_invalid_rows(df: DataFrame, key: str = "application_id", keep=LOAD_COLUMNS, limits=None, required=(),
+                      columns=RULE_COLUMNS) -> DataFrame:
     """Only the rows that pass every rule, unchanged, as often as they occur.
     Rows missing a value in one of ``required`` go as well."""
-    valid = quarantine_split(df, keep=keep, limits=limits)[0]
+    valid = quarantine_split(df, key, keep, limits, columns)[0]
     return valid.dropna(subset=list(required)) if required else valid

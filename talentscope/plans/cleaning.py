@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from ..config import CleaningConfig
-from ..operators.classification import categorize, match_vocabulary
+from ..operators.classification import categorize, join_matches, match_vocabulary, vocabulary_matches
 from ..operators.cleaning import drop_columns, drop_empty_rows, fill_missing
 from ..operators.profiling import raw_profile
 from ..operators.text import keyword_digest, learn_vocabulary
@@ -46,13 +46,16 @@ def finish_cleaning(rows: DataFrame, stopwords, config: CleaningConfig = DEFAULT
 
 
 def clean_applications(df: DataFrame, stopwords, vocabulary: DataFrame | None = None,
-                       config: CleaningConfig = DEFAULT) -> DataFrame:
-    """The cleaned table, as a lazy plan (no job runs while building it).
+                       config: CleaningConfig = DEFAULT, matches: DataFrame | None = None) -> DataFrame:
+    """The cleaned table, as a lazy plan (no job reads the rows while building it).
 
-    Without ``vocabulary`` the industry vocabulary is learnt from ``df``.
+    ``matches`` is the written result of :func:`match_industries`. Without it,
+    industries are matched with ``vocabulary``, or with one learnt from ``df``.
     """
     c = config
     rows = drop_columns(drop_empty_rows(df, c.load_columns), c.early_drop)
+    if matches is not None:
+        return finish_cleaning(join_matches(rows, c.industry_column, matches, c.matched_column), stopwords, c)
     # Blank rows have no industry, so the vocabulary and the distinct industry
     # texts come straight from the source's industry column: those scans
     # read one column instead of every column the blank test needs.
@@ -63,6 +66,18 @@ def clean_applications(df: DataFrame, stopwords, vocabulary: DataFrame | None =
     return finish_cleaning(rows, stopwords, c)
 
 
+def match_industries(df: DataFrame, stopwords, out_path: str, config: CleaningConfig = DEFAULT,
+                     wanted: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """The industry vocabulary of ``df`` and the word that each distinct industry
+    text matches (those of ``wanted`` only, if given), both written and read back."""
+    c = config
+    vocabulary = write_and_read(
+        learn_vocabulary(df, c.industry_column, stopwords, c.vocabulary_min_count, ranked=False),
+        f"{out_path}/vocabulary")
+    texts = df if wanted is None else wanted
+    return vocabulary, write_and_read(vocabulary_matches(texts, vocabulary, c.industry_column), f"{out_path}/matches")
+
+
 def clean_with_groups(df: DataFrame, stopwords, groups: DataFrame,
                       config: CleaningConfig = DEFAULT) -> DataFrame:
     """The cleaning job with predefined industry groups in place of a learnt
@@ -96,10 +111,8 @@ def run_cleaning(df: DataFrame, stopwords, out_path: str, config: CleaningConfig
     log.info("null profile: %s", {r[0]: r[1] for r in nulls.collect()})
     log.info("loaded %d rows, %d columns; removed %d blank rows and %d columns",
              a["rows_before"], a["columns_before"], a["blank_rows"], a["columns_removed"])
-    vocabulary = write_and_read(
-        learn_vocabulary(df, c.industry_column, stopwords, c.vocabulary_min_count, ranked=False),
-        f"{out_path}/vocabulary")
-    cleaned = write_and_read(clean_applications(spread(df), stopwords, vocabulary, c),
+    vocabulary, matches = match_industries(df, stopwords, out_path, c)
+    cleaned = write_and_read(clean_applications(spread(df), stopwords, config=c, matches=matches),
                              f"{out_path}/applications")
     if show_preview:
         preview(cleaned, 10)

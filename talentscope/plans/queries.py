@@ -100,8 +100,11 @@ def clean_applications(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cleaned_plan(spark: SparkSession, folder: str) -> DataFrame:
-    """The cleaned table as a lazy plan, without writing it."""
-    return PL.clean_applications(text_applications(spark, folder), stopwords(spark, folder))
+    """The cleaned table as a lazy plan; only its industry matches are written."""
+    words = stopwords(spark, folder)
+    _, matches = PL.match_industries(applications(spark, folder), words,
+                                     _output(spark, folder, "industry_matches"))
+    return PL.clean_applications(text_applications(spark, folder), words, matches=matches)
 
 
 def export_cleaned_applications(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,7 +116,10 @@ def export_cleaned_applications(spark: SparkSession, folder: str) -> DataFrame:
 
 def preview_applications(spark: SparkSession, folder: str) -> DataFrame:
     """Ten cleaned applications, untruncated, for a quick look after a run."""
-    return EX.preview(cleaned_plan(spark, folder), 10, show=False)
+    apps, words = applications(spark, folder), stopwords(spark, folder)
+    few = cut_lineage(EX.preview(non_blank(apps), 10, show=False))
+    _, matches = PL.match_industries(apps, words, _output(spark, folder, "industry_matches"), wanted=few)
+    return PL.clean_applications(few, words, matches=matches)
 
 
 # ------------------------------------------------------------- profiling

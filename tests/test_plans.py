@@ -63,3 +63,10 @@ def test_building_the_cleaning_plan_runs_no_job_on_the_rows(spark, small):
     scalar = jobs(lambda: vocab.select(F.max(F.length("word"))).first())
     # Building the plan fetches only the length of the longest vocabulary word.
     assert jobs(lambda: PL.clean_applications(apps, words, vocab)) == scalar
+
+
+def test_rows_stay_in_place_when_industries_are_matched(spark, small, tmp_path):
+    apps, words = Q.applications(spark, small), Q.stopwords(spark, small)
+    _, matches = PL.match_industries(apps, words, str(tmp_path))
+    text = _capture(PL.clean_applications(apps, words, matches=matches))
+    assert "BroadcastHashJoin" in text and "hashpartitioning" not in text
