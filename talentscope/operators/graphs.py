@@ -23,10 +23,11 @@ class NotConvergedError(RuntimeError):
 def connected_groups(pairs: DataFrame, a: str, b: str, max_rounds: int = 200) -> DataFrame:
     """``node, group``: every node of ``pairs`` with the smallest node id of
     its connected group. Raises instead of returning unfinished groups."""
+    # Both directions come from one read of the pairs, which may be costly to find.
     edges = cut_lineage(
-        pairs.select(F.col(a).alias("src"), F.col(b).alias("dst"))
-        .union(pairs.select(F.col(b).alias("src"), F.col(a).alias("dst")))
-        .where(F.col("src") != F.col("dst")).distinct())
+        pairs.where(F.col(a) != F.col(b))
+        .select(F.inline(F.array(F.struct(F.col(a).alias("src"), F.col(b).alias("dst")),
+                                 F.struct(F.col(b).alias("src"), F.col(a).alias("dst"))))).distinct())
     labels = cut_lineage(edges.groupBy("src").agg(F.least(F.col("src"), F.min("dst")).alias("group"))
                          .withColumnRenamed("src", "node"))
     for _ in range(max_rounds):
