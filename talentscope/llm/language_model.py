@@ -4,22 +4,14 @@ The model predicts each word, and the end of a text, from up to two words
 before. It interpolates: what the counts of an n-gram lack after a discount is
 made up by the shorter one, down to smoothed word frequencies.
 
-N-grams form a trie. The children of a level, as parent times 2 ** 21 plus word
-number, are one increasing sequence, kept in Elias-Fano form: low bits in an
-array, high bits in unary, which also gives the monotone pointers. A context
-leads to its node, and a search among that node's successors finds the next
-word. Probabilities are quantised to 16 bits.
-
-Every task gets the trie, so its size has a bound: n-grams rarer than one in
-``2 ** RARENESS`` tokens are left to the smoothing, whatever the corpus size.
-An n-gram is no more frequent than its parts, so each level only counts
-n-grams whose parts the level above has kept. Word frequencies are exact for
-all words: those too rare for the trie are looked up by a join.
+Every n-gram of the corpus counts, however rare, so the model grows with it.
+It is therefore never gathered in one place: each length of n-gram is a table
+of nodes that name their context, spread over partitions, and contexts and
+n-grams are looked up by joins.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from uuid import uuid4
 
 import numpy as np
@@ -28,187 +20,60 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import work_path, write_and_read
-from .texthash import U64, slices, words
+from .texthash import U64, mix, slices, words
 
-ORDER = 3
-#: n-grams and words seen less than once in 2 ** RARENESS tokens are not in the
-#: trie, which leaves at most 2 ** RARENESS per level.
-RARENESS = 20
-#: Bits of a word number; word 0 is the end of a text.
-WORD_BITS = 21
 DISCOUNT = 0.75
-#: Natural log-probabilities are stored in steps of 1 / QUANTUM.
-QUANTUM = 2048.0
-NO_ID = -(1 << 63)
-
-
-@dataclass(frozen=True)
-class Level:
-    """One trie level in Elias-Fano form, with quantised values."""
-
-    low: np.ndarray
-    high: np.ndarray  # packed unary code: a 1 per child, a 0 after each bucket
-    width: int
-    chance: np.ndarray  # log-probability of the node's word after the words above it
-    weight: np.ndarray  # log-weight of the shorter context, where this node is the context
-
-    @staticmethod
-    def of(keys: np.ndarray, chance: np.ndarray, weight: np.ndarray) -> Level:
-        width = max(0, int(np.log2(max(1, (int(keys[-1]) + 1) / len(keys))))) if len(keys) else 0
-        tops = keys >> U64(width)
-        unary = np.zeros(len(keys) + int(tops[-1]) + 1 if len(keys) else 1, np.uint8)
-        unary[tops.astype(np.int64) + np.arange(len(keys))] = 1
-        small = np.uint8 if width <= 8 else np.uint16 if width <= 16 else np.uint32
-        stored = [np.clip(np.round(-x * QUANTUM), 0, 65535).astype(np.uint16) for x in (chance, weight)]
-        return Level((keys & U64((1 << width) - 1)).astype(small), np.packbits(unary), width, *stored)
-
-    def pointers(self) -> np.ndarray:
-        """Where each bucket of high bits starts among the children."""
-        ends = np.flatnonzero(np.unpackbits(self.high) == 0)
-        return np.concatenate([[0], ends - np.arange(len(ends))]).astype(np.int32)
-
-    def find(self, pointers: np.ndarray, keys: np.ndarray) -> np.ndarray:
-        """The child with each key, or -1: the successor of a low part in its bucket."""
-        out = np.full(len(keys), -1, np.int64)
-        top = (keys >> self.width)
-        left = np.flatnonzero(top < len(pointers) - 1)
-        wanted = (keys & ((1 << self.width) - 1))[left]
-        at, stop = pointers[top[left]], pointers[top[left] + 1]
-        while len(left):
-            inside = at < stop
-            left, wanted, at, stop = left[inside], wanted[inside], at[inside], stop[inside]
-            low = self.low[at]
-            hit = low == wanted
-            out[left[hit]] = at[hit]
-            more = low < wanted
-            left, wanted, at, stop = left[more], wanted[more], at[more] + 1, stop[more]
-        return out
-
-
-class Trie:
-    """Known words with their log-frequencies, and a level per longer n-gram."""
-
-    def __init__(self, known: np.ndarray, counts: np.ndarray, total: float):
-        self.known, self.counts = known, counts  # sorted word hashes; -1 ends a text
-        self.chance = np.log((counts + 0.5) / total)
-        self.weights = [np.zeros(len(known), np.uint16)]
-        self.levels: list[Level] = []
-        self._pointers: list[np.ndarray] = []
-
-    def __getstate__(self):
-        return self.__dict__ | {"_pointers": []}  # unpacked again in each Python process
-
-    def tokens(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Word hashes with -1 after each text, their numbers or -1, and offsets."""
-        hashes, offsets = words(texts)
-        stream = np.insert((hashes >> U64(1)).view(np.int64), offsets[1:], -1)
-        at = np.minimum(np.searchsorted(self.known, stream), len(self.known) - 1)
-        return stream, np.where(self.known[at] == stream, at, -1), offsets + np.arange(len(offsets))
-
-    def contexts(self, numbers: np.ndarray, starts: np.ndarray):
-        """For each length of context: the context's node at each token, and the
-        node of the token after it; -1 where the trie has none."""
-        while len(self._pointers) < len(self.levels):
-            self._pointers.append(self.levels[len(self._pointers)].pointers())
-        node = numbers
-        for depth in range(len(self.levels) + 1):
-            parent = np.empty_like(node)
-            parent[1:] = node[:-1]
-            parent[starts] = -1 if depth else 0  # a text follows the end of another
-            if depth == len(self.levels):
-                yield parent, node
-                return
-            asked = np.flatnonzero((parent >= 0) & (numbers >= 0))
-            node = np.full(len(numbers), -1, np.int64)
-            node[asked] = self.levels[depth].find(self._pointers[depth], (parent[asked] << WORD_BITS) + numbers[asked])
-            yield parent, node
-
-    def candidates(self, texts: pa.Array) -> np.ndarray:
-        """Keys of the next level at every token whose parts are in the trie."""
-        _, numbers, offsets = self.tokens(texts)
-        *_, (parent, node) = self.contexts(numbers, offsets[:-1])
-        both = (parent >= 0) & (node >= 0)
-        return (parent[both] << WORD_BITS) + numbers[both]
-
-    def add_level(self, keys: np.ndarray, counts: np.ndarray) -> None:
-        """Add the n-grams with sorted ``keys`` that are frequent enough.
-
-        A context's kept followers, less their discounts, take their share of
-        its count; the rest goes to the shorter context.
-        """
-        above = self.counts if not self.levels else self._last_counts
-        parent, word = keys >> WORD_BITS, keys & ((1 << WORD_BITS) - 1)
-        taken = np.bincount(parent, counts - DISCOUNT, len(above))
-        weight = np.log(np.clip(1 - taken / np.maximum(above, 1), 1e-12, 1))
-        shorter = self.chance[word] if not self.levels else self._shorter_chance(parent, word)
-        chance = np.log((counts - DISCOUNT) / above[parent] + np.exp(weight[parent] + shorter))
-        self.weights[-1] = np.clip(np.round(-weight * QUANTUM), 0, 65535).astype(np.uint16)
-        self.levels.append(Level.of(keys.astype(U64), chance, np.zeros(len(keys))))
-        self.weights.append(self.levels[-1].weight)
-        self._last_counts, self._last_keys = counts, keys
-
-    def _shorter_chance(self, parent: np.ndarray, word: np.ndarray) -> np.ndarray:
-        """Log-probability of ``word`` after the last word of ``parent`` alone."""
-        asked = ((self._last_keys[parent] & ((1 << WORD_BITS) - 1)) << WORD_BITS) + word
-        at = np.searchsorted(self._last_keys, asked)  # kept, as it is part of a kept n-gram
-        return -self.levels[-1].chance[at] / QUANTUM
-
-    def log10_probability(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Per token: its hash, its number, and its log10 probability given the
-        words before, which for tokens without a number still lacks their own
-        frequency; and the offsets between texts."""
-        stream, numbers, offsets = self.tokens(texts)
-        total = np.where(numbers >= 0, -self.chance[numbers] * QUANTUM, 0)
-        for depth, (parent, node) in enumerate(self.contexts(numbers, offsets[:-1])):
-            if depth == len(self.levels):
-                break
-            seen, lost = node >= 0, (parent >= 0) & (node < 0)
-            total[lost] += self.weights[depth][parent[lost]]
-            total[seen] = self.levels[depth].chance[node[seen]]
-        return stream, numbers, -total / (QUANTUM * np.log(10)), offsets
-
-
-def word_counts(docs: DataFrame, text_column: str = "text") -> DataFrame:
-    """``word, n``: hash and number of every word of all texts."""
+#: The word number of the end of a text; it is also what comes before a text.
+END = -1
+#: The context of a text's first word, which has only one token before it.
+NO_CONTEXT = 0
+_STEP = U64(0xD1342543DE82EF95)
+
+
+def _grams(texts: pa.Array) -> tuple[dict[str, np.ndarray], np.ndarray]:
+    """Per token: its word, the word before, and the hashes of the two-word
+    context, the last two words and the last three; and how many tokens each
+    text has, its end included."""
+    hashes, offsets = words(texts)
+    word = np.insert((hashes >> U64(1)).view(np.int64), offsets[1:], END)
+    last = np.roll(word, 1)  # every text follows an end
+    pair = mix(last.view(U64) * _STEP + word.view(U64))
+    context = np.roll(pair, 1)
+    context[offsets[:-1] + np.arange(len(texts))] = NO_CONTEXT
+    triple = mix(context * _STEP + pair)
+    found = {"word": word, "last": last, "context": context, "pair": pair, "triple": triple}
+    return {name: values.view(np.int64) for name, values in found.items()}, np.diff(offsets) + 1
+
+
+def _counted(texts: DataFrame, key: str, *parts: str) -> DataFrame:
+    """``key, *parts, n``: every n-gram of all texts, and how often those to learn from hold it."""
 
     def count(batches):
         for batch in batches:
-            values, _ = words(batch["text"])
-            found, n = np.unique(values >> U64(1), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["word", "n"])
-
-    return (docs.select(F.coalesce(F.col(text_column), F.lit("")).alias("text")).mapInArrow(count, "word long, n long")
-            .groupBy("word").agg(F.sum("n").alias("n")))
-
-
-def train(docs: DataFrame, counts: DataFrame, text_column: str = "text") -> tuple[Trie, int, float]:
-    """The trie of all texts in ``docs``, the number of tokens, and the sum that
-    word frequencies are divided by. ``counts`` is their :func:`word_counts`."""
-    ends = docs.count()
-    sizes = counts.agg(F.sum("n").alias("n"), F.count("*").alias("v")).first()
-    tokens = (sizes.n or 0) + ends
-    total = tokens + 0.5 * (sizes.v + (ends > 0) + 1)
-    least = tokens / 2.0 ** RARENESS
+            for a, b in slices(batch["text"]):
+                part = batch.slice(a, b - a)
+                grams, sizes = _grams(part["text"])
+                learnt = np.repeat(part["learnt"].to_numpy(zero_copy_only=False), sizes)
+                found, first, at = np.unique(grams[key], return_index=True, return_inverse=True)
+                n = np.bincount(at, learnt, len(found)).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (found, *(grams[p][first] for p in parts), n)], [key, *parts, "n"])
 
-    def gathered(table: DataFrame, key: str) -> tuple[np.ndarray, np.ndarray]:
-        found = table.where(F.col("n") >= least).toArrow().sort_by(key)  # at most 2 ** RARENESS rows
-        return found[key].to_numpy(), found["n"].to_numpy()
+    schema = ", ".join(f"{name} long" for name in (key, *parts, "n"))
+    return (texts.select("text", "learnt").mapInArrow(count, schema)
+            .groupBy(key).agg(*(F.first(p).alias(p) for p in parts), F.sum("n").alias("n")))
 
-    known, n = gathered(counts, "word")
-    trie = Trie(np.append(-1, known), np.append(ends, n), total)
-    context = docs.sparkSession.sparkContext
-    for _ in range(ORDER - 1):
-        shared = context.broadcast(trie)
 
-        def count(batches, shared=shared):
-            for batch in batches:
-                keys = [shared.value.candidates(batch["text"].slice(a, b - a)) for a, b in slices(batch["text"])]
-                found, n = np.unique(np.concatenate([np.zeros(0, np.int64), *keys]), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], ["gram", "n"])
+def _with_chance(grams: DataFrame, context: str, lower: DataFrame, key: str) -> DataFrame:
+    """``grams`` joined with ``lower`` on ``key``, and ``chance``: that of their
+    last word after ``context``.
 
-        texts = docs.select(F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-        trie.add_level(*gathered(texts.mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")), "gram"))
-    return trie, tokens, total
+    The column ``shorter`` of ``lower`` is its chance after the shorter
+    context, which alone decides where ``context`` was never learnt.
+    """
+    followers = (grams.where((F.col("n") > 0) & (F.col(context) != NO_CONTEXT)).groupBy(context)
+                 .agg(F.sum("n").alias("total"), F.count("*").alias("kinds")))
+    after = (F.greatest(F.col("n") - DISCOUNT, F.lit(0.0)) + DISCOUNT * F.col("kinds") * F.col("shorter")) / F.col("total")
+    return grams.join(lower, key).join(followers, context, "left").withColumn("chance", F.coalesce(after, "shorter"))
 
 
 def score_texts(docs: DataFrame, learnt: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -220,39 +85,29 @@ def score_texts(docs: DataFrame, learnt: Column, id_column: str = "doc_id", text
     for a token seen c times among N tokens, V of them different. All words
     never seen share the frequency of c = 0. NULL texts count as empty.
     """
-    training = docs.where(learnt)
-    counts = write_and_read(word_counts(training, text_column), work_path(docs.sparkSession, f"word-counts-{uuid4().hex}"))
-    trie, tokens, total = train(training, counts, text_column)
-    shared = docs.sparkSession.sparkContext.broadcast(trie)
-    norm = float(np.log10(total))
-
-    def run(batches):
-        model = shared.value
+    texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).cast("long").alias("id"),
+                        F.coalesce(F.col(text_column), F.lit("")).alias("text"), F.coalesce(learnt, F.lit(False)).alias("learnt"))
+    counts = write_and_read(_counted(texts, "word"), work_path(docs.sparkSession, f"word-counts-{uuid4().hex}"))
+    sizes = counts.agg(F.sum("n").alias("n"), F.count(F.when(F.col("n") > 0, 1)).alias("v")).first()
+    tokens = sizes.n or 0
+    frequency = counts.select("word", (F.col("n") > 0).cast("int").alias("known"),
+                              ((F.col("n") + 0.5) / (tokens + 0.5 * (sizes.v + 1))).alias("shorter"))
+    pairs = _with_chance(_counted(texts, "pair", "last", "word"), "last", frequency, "word")
+    pairs = pairs.select("pair", "known", F.log10("shorter").alias("base"), F.col("chance").alias("shorter"))
+    triples = _with_chance(_counted(texts, "triple", "context", "pair"), "context", pairs, "pair")
+    triples = triples.select("triple", "known", "base", F.log10("chance").alias("score"))
+
+    def places(batches):
         for batch in batches:
             for a, b in slices(batch["text"]):
                 part = batch.slice(a, b - a)
-                rows = part["row"].to_numpy()
-                stream, numbers, score, offsets = model.log10_probability(part["text"])
-                owner = np.repeat(np.arange(len(part)), np.diff(offsets))
-                hit = numbers >= 0
-                seen = model.counts[numbers[hit]]
-                # A row per text under a negative key, which no word has, and one per rare word.
-                rare = owner[~hit]
-
-                def column(values: np.ndarray) -> pa.Array:
-                    return pa.array(np.append(values, np.zeros(len(rare), values.dtype)), mask=np.arange(len(values) + len(rare)) >= len(values))
-
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(np.append(rows, rows[rare])), column(part["id"].to_numpy()), pa.array(np.append(-1 - rows, stream[~hit])),
-                    column(np.diff(offsets)), column(np.bincount(owner[hit], seen > 0, len(part)).astype(np.int64)),
-                    column(np.bincount(owner[hit], np.log10(seen + 0.5) - norm, len(part))), column(np.bincount(owner, score, len(part)))],
-                    ["row", "id", "word", "n_tokens", "n_known", "base", "score"])
-
-    texts = docs.select(F.monotonically_increasing_id().alias("row"), F.coalesce(F.col(id_column).cast("long"), F.lit(NO_ID)).alias("id"),
-                        F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-    parts = texts.mapInArrow(run, "row long, id long, word long, n_tokens long, n_known long, base double, score double")
-    rare = F.coalesce(F.sum(F.when(F.col("word") >= 0, F.log10(F.coalesce("n", F.lit(0)) + 0.5) - norm)), F.lit(0.0))
-    return (parts.join(counts, "word", "left").groupBy("row")
-            .agg(F.max("id").alias("id"), F.sum("n_tokens").alias("n_tokens"), (F.sum("n_known") + F.count("n")).alias("n_known"),
-                 F.lit(tokens).cast("long").alias("train_tokens"), (F.sum("base") + rare).alias("base_score"), (F.sum("score") + rare).alias("score"))
-            .select(F.when(F.col("id") != NO_ID, F.col("id")).alias(id_column), "n_tokens", "n_known", "train_tokens", "base_score", "score"))
+                grams, sizes = _grams(part["text"])
+                owner = np.repeat(np.arange(len(part)), sizes)
+                yield pa.RecordBatch.from_arrays([part["row"].take(pa.array(owner)), part["id"].take(pa.array(owner)), pa.array(grams["triple"])],
+                                                 ["row", "id", "triple"])
+
+    return (texts.select("row", "id", "text").mapInArrow(places, "row long, id long, triple long").join(triples, "triple")
+            .groupBy("row", F.col("id").alias(id_column))
+            .agg(F.count("*").alias("n_tokens"), F.sum("known").alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
+                 F.sum("base").alias("base_score"), F.sum("score").alias("score"))
+            .drop("row"))

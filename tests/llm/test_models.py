@@ -120,6 +120,38 @@ def test_likelihood_base_is_exact_and_context_helps(spark, documents, odd):
     assert language_model.score_texts(docs.limit(0), ~held_out).count() == 0
 
 
+def test_likelihood_matches_brute_force(spark):
+    texts = ["a b c a b", "a b d", "b c a b c", "c", "a b c e", "b a b x"]
+    counts = [Counter(), Counter(), Counter()]
+    streams = [[None, *t.split(), None] for t in texts]
+    for s in streams[:4]:
+        for k in range(1, len(s)):
+            counts[0][s[k]] += 1
+            counts[1][s[k - 1], s[k]] += 1
+            if k > 1:
+                counts[2][s[k - 2], s[k - 1], s[k]] += 1
+
+    def chance(gram):
+        if len(gram) == 1:
+            return (counts[0][gram[0]] + 0.5) / (sum(counts[0].values()) + 0.5 * (len(counts[0]) + 1))
+        after = [n for g, n in counts[len(gram) - 1].items() if g[:-1] == gram[:-1]]
+        if not after:
+            return chance(gram[1:])
+        return (max(counts[len(gram) - 1][gram] - 0.75, 0) + 0.75 * len(after) * chance(gram[1:])) / sum(after)
+
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.score for r in language_model.score_texts(docs, F.col("doc_id") < 4).collect()}
+    for i, s in enumerate(streams):
+        assert got[i] == pytest.approx(sum(math.log10(chance(tuple(s[max(0, k - 2):k + 1]))) for k in range(1, len(s))))
+
+
+def test_rare_phrases_count_in_a_large_corpus(spark):
+    docs = spark.createDataFrame([(0, "rare words in order"), (1, "rare words in order")], "doc_id long, text string").union(
+        spark.range(2, 32).select("id", F.repeat(F.lit("often "), 100_000)))
+    got = {r.doc_id: r for r in language_model.score_texts(docs, F.col("doc_id") != 1).where("doc_id < 2").collect()}
+    assert got[1].score > 0.5 * got[1].base_score
+
+
 def test_rates_meet_the_targets(spark, documents):
     weights = {"en": 1.0, "de": 1.0, "fr": 1.0, "es": 1.0}
     rates = mixing.document_rates(documents, documents, "lang", weights).join(documents.select("doc_id", "lang"), "doc_id")
