@@ -1,8 +1,9 @@
 """Mix domains of text to target weights with a rate for every document.
 
 A document need not belong to one domain: a naive Bayes classifier, learnt from
-a labelled table on which of the most telling words a text contains, gives it a
-share in each. Rates say how often each document is used. They are the least
+a labelled table on which telling words a text contains, gives it a share in
+each. Every domain has telling words and a sample of its own, however small its
+part of the table. Rates say how often each document is used. They are the least
 squares fit, without negative rates and from a rate of one, that brings the
 expected tokens per domain to the targets. It is found by projected gradient
 steps; projecting the summed gradient keeps each rate a function of the
@@ -15,18 +16,17 @@ import math
 from collections import Counter, defaultdict
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import cut_lineage
 from .columns import drawn, free_name
 
-#: About how many labelled texts the classifier is learnt from, drawn by hash.
-FIT_ROWS = 10_000
-#: Words whose presence is tested in every text.
-TELLING_WORDS = 48
-#: Words in fewer of the labelled texts than this share are not considered.
-COMMON = 0.02
+#: About how many labelled texts of each domain the classifier is learnt from, drawn by hash.
+FIT_TEXTS = 2_000
+#: Telling words of each domain.
+TELLING_WORDS = 200
 #: Without given targets, a domain's weight is its share of tokens to this power.
 FLATTEN = 0.7
 #: Shares are rounded to this many digits when documents are summed for fitting.
@@ -37,8 +37,8 @@ MOST_STEPS = 200
 
 @dataclass(frozen=True)
 class DomainModel:
-    """Telling words, and per domain the log-odds of a text without them and
-    what each word's presence adds."""
+    """Telling words, and per domain the log of its part of all texts and what
+    each word's presence adds."""
 
     domains: list[str]
     words: list[str]
@@ -51,48 +51,59 @@ def _text(docs: DataFrame, text_column: str) -> Column:
 
 
 def learn_domains(labelled: DataFrame, domain_column: str, id_column: str = "doc_id", text_column: str = "text",
-                  fit_rows: int = FIT_ROWS) -> DomainModel:
+                  fit_texts: int = FIT_TEXTS) -> DomainModel:
     """A classifier of the domains in ``labelled``; rows without one are left out."""
-    known = labelled.where(F.col(domain_column).isNotNull())
-    sample = cut_lineage(
-        known.where(drawn(F.col(id_column), fit_rows / max(known.count(), 1)))
-        .select(F.col(domain_column).cast("string").alias("domain"), _text(labelled, text_column).alias("text")))
-    sizes = {r.domain: r["count"] for r in sample.groupBy("domain").count().collect()}
-    total = sum(sizes.values())
+    known = (labelled.select(F.col(id_column).alias("id"), F.col(domain_column).cast("string").alias("domain"), _text(labelled, text_column).alias("text"))
+             .where("domain is not null"))
+    sizes = {r.domain: r["count"] for r in known.groupBy("domain").count().collect()}
+    domains, total = sorted(sizes), sum(sizes.values())
+    if not domains:
+        return DomainModel([], [], [], [])
+    share = F.element_at(F.create_map(*(F.lit(x) for d in domains for x in (d, fit_texts / sizes[d]))), F.col("domain"))
+    sample = cut_lineage(known.where(drawn(F.col("id"), share)).select("domain", "text"))
+    drawn_texts = Counter({r.domain: r["count"] for r in sample.groupBy("domain").count().collect()})
+    size = F.element_at(F.create_map(*(F.lit(x) for d in domains for x in (d, max(drawn_texts[d], 1)))), F.col("domain"))
     found = sample.select("domain", F.explode(F.array_distinct(F.split("text", " "))).alias("word")).where("word != ''")
-    counts = found.groupBy("word", "domain").count()
-    common = counts.groupBy("word").agg(F.sum("count").alias("n")).where(F.col("n") >= max(2, COMMON * total)).select("word")
+    counts = cut_lineage(found.groupBy("word", "domain").count().withColumn("part", F.col("count") / size))
+    means = counts.groupBy("word").agg((F.sum("part") / len(domains)).alias("mean"))
+    # A word tells of a domain by how common it is there, and how much more so than in all domains.
+    telling = F.row_number().over(Window.partitionBy("domain").orderBy(F.desc(F.col("part") * F.log(F.col("part") / F.col("mean"))), "word"))
+    chosen = counts.join(means, "word").withColumn("place", telling).where(F.col("place") <= TELLING_WORDS).select("word", "mean").distinct()
     held: dict[str, Counter] = defaultdict(Counter)
-    for r in counts.join(common, "word").collect():  # bounded by the sample's words over COMMON
+    mean = {}
+    for r in counts.join(chosen, "word").collect():  # at most TELLING_WORDS words per domain
         held[r.word][r.domain] = r["count"]
+        mean[r.word] = r["mean"]
 
     def chance(word: str, domain: str) -> float:
-        return (held[word][domain] + 0.5) / (sizes[domain] + 1)
+        return (held[word][domain] + 0.5 * min(mean[word], 1.0)) / (drawn_texts[domain] + 1)
 
-    def telling(word: str) -> float:
-        mean = sum(held[word].values()) / total
-        return sum(n / total * (chance(word, d) - mean) ** 2 for d, n in sizes.items()) / (mean * (1 - mean) + 0.01)
-
-    domains = sorted(sizes)
-    words = sorted(held, key=lambda w: (-telling(w), w))[:TELLING_WORDS]
-    base = [math.log(sizes[d] / total) + sum(math.log(1 - chance(w, d)) for w in words) for d in domains]
-    gain = [[math.log(chance(w, d) / (1 - chance(w, d))) for w in words] for d in domains]
+    words = sorted(held)
+    base = [math.log(sizes[d] / total) for d in domains]
+    # Only words that are there count: a text without any says nothing about its domain.
+    sums = [sum(chance(w, d) for w in words) for d in domains]
+    gain = [[math.log(chance(w, d) / n) for w in words] for d, n in zip(domains, sums)]
     return DomainModel(domains, words, base, gain)
 
 
-def with_shares(docs: DataFrame, model: DomainModel, name: str, text_column: str = "text") -> DataFrame:
-    """``docs`` with column ``name``: an array of each document's domain shares."""
-    text = F.concat(F.lit(" "), _text(docs, text_column), F.lit(" "))
-    held = docs.withColumn(name, F.array(*(text.contains(f" {w} ") for w in model.words)).cast("array<int>"))
-    scores = []
-    for base, gain in zip(model.base, model.gain):
-        terms = " + ".join([f"{base!r}D", *(f"`{name}`[{k}] * {g!r}D" for k, g in enumerate(gain))])
-        scores.append(F.expr(terms))
-    held = held.withColumn(name, F.array(*scores))
-    top = F.array_max(name)
-    held = held.withColumn(name, F.transform(name, lambda s: F.exp(s - top)))
-    total = F.aggregate(name, F.lit(0.0), lambda a, s: a + s)
-    return held.withColumn(name, F.transform(name, lambda s: s / total))
+def domain_shares(docs: DataFrame, model: DomainModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """``id, key, tokens, shares`` for every row of ``docs``: the text's hash, its
+    number of words between spaces, and an array of its domain shares."""
+    text = _text(docs, text_column)
+    tokens = F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit(""))) + 1
+    names = [f"gain{k}" for k in range(len(model.domains))]
+    gains = docs.sparkSession.createDataFrame(pa.table(
+        [pa.array(model.words, pa.string()), *(pa.array(g, pa.float64()) for g in model.gain)], ["word", *names]))
+    held = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("id"), F.xxhash64(text).alias("key"),
+                       tokens.cast("long").alias("tokens"), F.array_distinct(F.split(text, " ")).alias("words"))
+    held = held.select("row", "id", "key", "tokens", F.explode("words").alias("word"))  # apart, so that no text is carried along per word
+    scores = [(F.coalesce(F.sum(n), F.lit(0.0)) + b).alias(n) for n, b in zip(names, model.base)]
+    scored = (held.join(F.broadcast(gains), "word", "left").groupBy("row", "id", "key", "tokens").agg(F.count("*").alias("n"), *scores)
+              .withColumn("shares", F.array(*names).cast("array<double>")))
+    top = F.array_max("shares")
+    scored = scored.withColumn("shares", F.transform("shares", lambda s: F.exp(s - top)))
+    total = F.aggregate("shares", F.lit(0.0), lambda a, s: a + s)
+    return cut_lineage(scored.select("id", "key", "tokens", F.transform("shares", lambda s: s / total).alias("shares")))
 
 
 def rate_of(shares: Column, pulls: list[float]) -> Column:
@@ -143,9 +154,7 @@ def document_rates(docs: DataFrame, labelled: DataFrame, domain_column: str, tar
     Without labelled rows there are no domains and every rate is 1.
     """
     model = learn_domains(labelled, domain_column, id_column, text_column)
-    rows = docs.select(F.col(id_column).alias("id"), _text(docs, text_column).alias("text"))
-    tokens = F.length("text") - F.length(F.replace("text", F.lit(" "), F.lit(""))) + 1
-    sized = cut_lineage(with_shares(rows, model, "shares", "text").select("id", "shares", tokens.cast("long").alias("tokens")))
+    sized = domain_shares(docs, model, id_column, text_column)
     pulls = fit_rates(sized, model.domains, targets)
     names = F.array(*map(F.lit, model.domains)).cast("array<string>")
     best = F.array_max("shares")
@@ -161,11 +170,11 @@ def mix(docs: DataFrame, labelled: DataFrame, domain_column: str, targets: dict[
     one more, decided by the hash of id and text.
     """
     model = learn_domains(labelled, domain_column, id_column, text_column)
-    shares = free_name(docs, "shares")
-    shared = with_shares(docs, model, shares, text_column)
-    tokens = F.length(_text(shared, text_column)) - F.length(F.replace(_text(shared, text_column), F.lit(" "), F.lit(""))) + 1
-    pulls = fit_rates(shared.select(F.col(shares).alias("shares"), tokens.alias("tokens")), model.domains, targets)
+    sized = domain_shares(docs, model, id_column, text_column)
+    pulls = fit_rates(sized, model.domains, targets)
+    key, rate, repeat = (free_name(docs, name) for name in ("key", "rate", "repeat"))
+    rates = sized.groupBy(F.col("key").alias(key)).agg(F.first(rate_of(F.col("shares"), pulls)).alias(rate))  # equal texts have equal shares
     draw = F.pmod(F.xxhash64(id_column, text_column), F.lit(1_000_003)) / 1_000_003
-    copies = F.floor(rate_of(F.col(shares), pulls) + draw + 1e-6).cast("int")
-    repeat = free_name(docs, "repeat")
-    return shared.withColumn(repeat, F.explode(F.array_repeat(F.lit(0), copies))).select(*docs.columns)
+    copies = F.floor(F.col(rate) + draw + 1e-6).cast("int")
+    return (docs.withColumn(key, F.xxhash64(_text(docs, text_column))).join(rates, key)
+            .withColumn(repeat, F.explode(F.array_repeat(F.lit(0), copies))).select(*docs.columns))

@@ -160,6 +160,14 @@ def test_rates_meet_the_targets(spark, documents):
     assert rates.where("rate < 0.999999").count() == 0
 
 
+def test_rare_domains_have_words_of_their_own(spark):
+    common = [(i, f"the crew {i} checks pump {i % 7}", "en") for i in range(990)] + [(i, f"{i}", "en") for i in range(990, 1000)]
+    rare = [(1000 + 5 * k + i, f"{a} {i} {b}", d) for k, (d, a, b) in enumerate((("de", "die", "pumpe"), ("fr", "la", "pompe"))) for i in range(5)]
+    docs = spark.createDataFrame(common + rare, "doc_id long, text string, lang string")
+    got = mixing.document_rates(docs, docs, "lang").join(docs, "doc_id")
+    assert got.where("domain != lang").count() == 0
+
+
 def test_mixing_repeats_whole_rows(spark, documents, odd):
     mixed = mixing.mix(documents, documents, "lang", {"en": 1.0, "de": 3.0, "fr": 1.0, "es": 1.0})
     assert mixed.columns == documents.columns
