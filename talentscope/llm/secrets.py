@@ -1,8 +1,9 @@
 """Credentials in text, judged by who else uses the same value.
 
-Patterns propose spans. A value that occurs under many owners is a widely
-copied example (documentation, templates); a value that only one owner uses,
-in few repositories, and that mixes character classes looks live. Known
+Patterns propose spans. A value that different texts of several owners hold is
+a widely used example (documentation, templates); a value that only one owner
+uses, in few repositories, and that mixes character classes looks live. Copies
+of a text, whoever holds them, count as one use. Known
 credential formats are always reported; free-form tokens only if they look
 live. The frequencies cover the whole corpus.
 """
@@ -56,7 +57,8 @@ def find_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str =
 
     ``start`` and ``stop`` count code points, end exclusive. ``row`` tells apart
     input rows that share an id. ``repository_column`` defaults to the id: each
-    document is its own repository. A NULL owner counts as one more owner.
+    document is its own repository. A NULL owner counts as one more owner. A
+    text that occurs several times counts for the first of its owners alone.
     Values leave this function only as hashes.
     """
     kinds = [*FORMATS, FREE_FORM]
@@ -66,12 +68,12 @@ def find_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str =
         F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("id"),
         F.coalesce(F.col(owner_column).cast("string"), F.lit("")).alias("owner"),
         F.coalesce(F.col(repository_column or id_column).cast("string"), F.lit("")).alias("repository"),
-        found.alias("found")))
+        F.xxhash64(text).alias("copy_of"), found.alias("found")))
 
     before = Window.partitionBy("row", "kind").orderBy("i").rowsBetween(Window.unboundedPreceding, 0)
     least = reduce(lambda c, k: c.when(F.col("kind") == k, kinds[k][3]), range(len(kinds)), F.when(F.lit(False), 0))
-    spans = (rows.select("row", "id", "owner", "repository", F.posexplode("found").alias("i", "m"))
-             .select("row", "id", "owner", "repository", "i", "m.*")
+    spans = (rows.select("row", "id", "owner", "repository", "copy_of", F.posexplode("found").alias("i", "m"))
+             .select("row", "id", "owner", "repository", "copy_of", "i", "m.*")
              .withColumn("stop", F.sum(F.col("gap") + F.col("length")).over(before))
              .where(F.length("value") >= least)
              .withColumn("start", F.col("stop") - F.col("length"))
@@ -89,7 +91,8 @@ def find_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str =
                         & F.coalesce(F.col("next") >= F.col("stop"), F.lit(True))))
         .drop("reach", "next"))
 
-    usage = (spans.groupBy("value_hash", "owner", "repository").agg(F.lit(1).alias("one"))
+    usage = (spans.groupBy("value_hash", "copy_of").agg(F.min(F.struct("owner", "repository")).alias("first")).select("value_hash", "first.*")
+             .groupBy("value_hash", "owner", "repository").agg(F.lit(1).alias("one"))
              .groupBy("value_hash", "owner").agg(F.count("*").alias("in_owner"))
              .groupBy("value_hash").agg(F.count("*").alias("owners"), F.sum("in_owner").alias("repositories")))
     live = (F.col("owners") == 1) & (F.col("repositories") <= most_repositories) & F.col("random")
