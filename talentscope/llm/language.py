@@ -12,7 +12,7 @@ to be in the language.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import lru_cache
 
 import numpy as np
@@ -39,20 +39,40 @@ WIDTH = np.uint64(16)
 
 @lru_cache(1)
 def _letters() -> np.ndarray:
-    return np.array([chr(c).isalpha() for c in range(1 << 16)])
+    return np.array([chr(c).isalpha() for c in range(0x110000)])
 
 
-def codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+@lru_cache(1)
+def _free() -> np.ndarray:
+    """16-bit numbers that no letter has as its code point, above the space."""
+    return 33 + np.flatnonzero(~_letters()[33:1 << 16]).astype(np.uint32)
+
+
+def far_letters(texts: pa.Array) -> np.ndarray:
+    """Every lower-cased letter beyond U+FFFF in ``texts``."""
+    chars = np.frombuffer("".join(texts.to_pylist()).lower().encode("utf-32-le"), np.uint32)
+    return chars[(chars > 0xFFFF) & _letters()[chars]]
+
+
+def codes(texts: pa.Array, far: np.ndarray = np.zeros(0, np.uint32)) -> tuple[np.ndarray, np.ndarray]:
     """A code of the last ``ORDER`` characters at each character, and the n+1
     offsets between texts.
 
     Letters are lower-cased; each run of anything else is one space. A code
-    holds 16 bits per character, the latest one lowest.
+    holds 16 bits per character, the latest one lowest. Letters beyond U+FFFF
+    have a number each if they are in the sorted array ``far``; all others share one.
     """
     lowered = [t.lower() for t in texts.to_pylist()]
-    chars = np.frombuffer("".join(lowered).encode("utf-32-le"), np.uint32) & np.uint32(0xFFFF)
+    chars = np.frombuffer("".join(lowered).encode("utf-32-le"), np.uint32)
     offsets = np.concatenate([[0], np.cumsum([len(t) for t in lowered])]).astype(np.int64)
     letter = _letters()[chars]
+    if len(beyond := np.flatnonzero(letter & (chars > 0xFFFF))):
+        numbers = np.full(len(beyond), _free()[-1])
+        if len(far):
+            at, known = _find(far, chars[beyond])
+            numbers[known] = _free()[at[known]]
+        chars = chars.copy()
+        chars[beyond] = numbers
     keep = letter.copy()
     keep[1:] |= letter[:-1]  # the first space after letters
     keep[offsets[:-1][offsets[:-1] < len(chars)]] = letter[offsets[:-1][offsets[:-1] < len(chars)]]
@@ -85,6 +105,7 @@ class LanguageModel:
     contexts: list[np.ndarray]
     weights: list[np.ndarray]
     limits: np.ndarray = field(default_factory=lambda: np.zeros(0))
+    far: np.ndarray = field(default_factory=lambda: np.zeros(0, np.uint32))  # see codes()
 
     def log_chances(self, found: np.ndarray) -> np.ndarray:
         """Natural log-probability of each code's last character, by language."""
@@ -104,7 +125,7 @@ class LanguageModel:
 
     def cross_entropy(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Per text: nats per character under each language, and its length."""
-        found, offsets = codes(texts)
+        found, offsets = codes(texts, self.far)
         sizes = np.diff(offsets)
         total = np.zeros((len(texts), len(self.languages)))
         full = np.flatnonzero(sizes)
@@ -158,13 +179,23 @@ def train(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
     sample = cut_lineage(texts.join(F.broadcast(shares), "language")  # one row per language
                          .where(drawn(F.col("id"), F.col("share"))).select("language", "text", aside.alias("aside")))
 
+    def beyond(batches):
+        for batch in batches:
+            for a, b in slices(batch["text"]):
+                found, n = np.unique(far_letters(batch["text"].slice(a, b - a)), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64)), pa.array(n)], ["letter", "n"])
+
+    seen = (sample.where(F.col("text").rlike(r"[\x{10000}-\x{10FFFF}]")).select("text").mapInArrow(beyond, "letter long, n long")
+            .groupBy("letter").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "letter").limit(len(_free()) - 1).toArrow())
+    far = np.sort(seen["letter"].to_numpy()).astype(np.uint32)
+
     def count(batches):
         for batch in batches:
             names, at = np.unique(np.array(batch["language"].to_pylist(), object).astype(str), return_inverse=True)
             for k, name in enumerate(names):
                 part = batch["text"].filter(pa.array(at == k))
                 for a, b in slices(part):
-                    grams, n = np.unique(codes(part.slice(a, b - a))[0], return_counts=True)
+                    grams, n = np.unique(codes(part.slice(a, b - a), far)[0], return_counts=True)
                     yield pa.RecordBatch.from_arrays([pa.array([str(name)] * len(grams)), pa.array(grams.view(np.int64)), pa.array(n)],
                                                      ["language", "gram", "n"])
 
@@ -179,7 +210,7 @@ def train(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
         grams = part["gram"].to_numpy().view(np.uint64)
         order = np.argsort(grams)
         counts.append((grams[order], part["n"].to_numpy()[order]))
-    model = fit(languages, counts)
+    model = replace(fit(languages, counts), far=far)
 
     @F.pandas_udf("double")
     def own_entropy(language: pd.Series, text: pd.Series) -> pd.Series:
@@ -189,8 +220,7 @@ def train(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
     limits = dict(sample.where(F.col("aside") & F.col("language").isin(languages) & F.col("text").rlike(r"\p{L}"))
                   .select("language", own_entropy("language", "text").alias("entropy")).groupBy("language")
                   .agg(F.percentile_approx("entropy", ACCEPTED_SHARE)).collect())
-    return LanguageModel(languages, model.grams, model.chances, model.contexts, model.weights,
-                         np.array([limits.get(name, np.inf) for name in languages]))
+    return replace(model, limits=np.array([limits.get(name, np.inf) for name in languages]))
 
 
 def identify(docs: DataFrame, model: LanguageModel | None, id_column: str = "doc_id",

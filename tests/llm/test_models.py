@@ -57,6 +57,14 @@ def test_language_on_held_out_texts(documents, odd):
     assert {r.language for r in language.identify(odd, None).collect()} == {"und"}
 
 
+def test_letters_beyond_16_bits_are_letters(spark):
+    adlam = "".join(map(chr, range(0x1E922, 0x1E93A)))  # made up from the script's letters
+    texts = [(i, f"{adlam[i % 9:i % 9 + 9]} {adlam[i % 5:]}", "ff") for i in range(40)] + [(i, f"the crew checks pump {i}", "en") for i in range(40, 80)]
+    model = language.train(spark.createDataFrame(texts, "doc_id long, text string, lang string"))
+    asked = spark.createDataFrame([(1, adlam), (2, "\U0001F914"), (3, "the pump"), (4, adlam.upper())], "doc_id long, text string")
+    assert {r.doc_id: r.language for r in language.identify(asked, model).collect()} == {1: "ff", 2: "und", 3: "en", 4: "ff"}
+
+
 def test_next_character_chances_sum_to_one():
     import pyarrow as pa
 
