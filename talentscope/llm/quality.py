@@ -149,8 +149,9 @@ def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_co
           label_column: str = "quality", fit_rows: int = FIT_ROWS) -> QualityModel:
     """Fit on ``docs`` and the ``labels`` of some of them.
 
-    About ``fit_rows`` labelled texts and as many others are used, drawn by
-    the hash of their id. Label 1 marks the trusted ones. The class prior is
+    About ``fit_rows`` labelled texts are used, and as many of all texts, with
+    or without a label, as unlabelled ones. Both are drawn by the hash of their
+    id. Label 1 marks the trusted ones. The class prior is
     estimated as the share of label 1 among all ``labels``, and the scores are
     calibrated on the drawn labels. An id with several labels counts with the
     largest; other labels than 0 and 1 and rows without an id are left out.
@@ -162,9 +163,8 @@ def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_co
 
     ids = docs.select(F.col(id_column).alias("id")).where("id is not null").distinct()
     known = marks.where(drawn(F.col("id"), fit_rows / max(labelled.n, 1)))
-    others = (ids.where(drawn(F.col("id"), fit_rows / max(ids.count() - labelled.n, fit_rows)))
-              .join(marks.select("id"), "id", "left_anti"))
-    chosen = known.union(others.withColumn("mark", F.lit(-1)))
+    mixed = ids.where(drawn(F.xxhash64("id"), fit_rows / max(ids.count(), fit_rows)))  # not the same draw as the labelled ones
+    chosen = known.union(mixed.withColumn("mark", F.lit(-1)))
 
     def run(batches):
         for batch in batches:

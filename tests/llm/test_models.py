@@ -42,6 +42,13 @@ def test_quality_on_held_out_labels(spark, documents, odd, data_root):
     assert quality.keep_good(odd, model).columns == odd.columns
 
 
+def test_quality_is_learnt_where_every_text_has_a_label(spark, data_root):
+    docs, labels = (spark.read.parquet(os.path.join(data_root, "sf0.1", f"{t}.parquet")) for t in ("documents", "labels"))
+    docs = docs.join(labels.select("doc_id"), "doc_id", "left_semi")
+    scored = quality.score_quality(docs, quality.train(docs, labels)).join(labels, "doc_id")
+    assert scored.select(F.avg(((F.col("score") >= quality.GOOD) == (F.col("quality") == 1)).cast("int"))).first()[0] > 0.96
+
+
 def test_quality_without_labels_is_the_prior(documents):
     model = quality.train(documents.limit(0), documents.limit(0).select("doc_id", F.lit(1).alias("quality")))
     assert {r.score for r in quality.score_quality(documents.limit(3), model).collect()} == {0.5}
