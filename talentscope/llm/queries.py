@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import exact_index, fingerprints, language, language_model, mixing, near_join, packing, quality, secrets, url_filter
+from . import bpe, exact_index, fingerprints, language, language_model, mixing, near_join, packing, quality, secrets, url_filter
 
 #: Where URLs are known to be wanted or not; spelling decides elsewhere.
 URL_RULES = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"),
@@ -26,6 +26,11 @@ def rank_file(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
+def word_vocabulary(folder: str | None = None) -> str:
+    """The vocabulary of lower-case words and their parts, by default in ``TOKENIZER_DIR``."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def fold(folds: int) -> Column:
     """A fixed fold from 0 to ``folds - 1`` for each document."""
     return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(folds))
@@ -93,3 +98,13 @@ def domain_rates(spark: SparkSession, folder: str) -> DataFrame:
     """How often to use every document so that languages are mixed more evenly."""
     docs = _table(spark, folder, "documents")
     return mixing.document_rates(docs, docs, "lang")
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How many word-level tokens every document has, with digests of its token
+    ids and of the text they decode to, to compare corpora without moving them."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    encoded = bpe.encode_texts(docs, word_vocabulary())
+    return bpe.decode_texts(encoded, word_vocabulary()).select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -9,8 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from talentscope.llm import exact_index, fingerprints, language, language_model, mixing, near_join, packing, quality, secrets, url_filter
-from talentscope.llm.queries import URL_RULES, rank_file
+from talentscope.llm import bpe, exact_index, fingerprints, language, language_model, mixing, near_join, packing, quality, secrets, url_filter
+from talentscope.llm.queries import URL_RULES, rank_file, word_vocabulary
 
 CLASHING = ("id", "sha", "key", "row", "root", "group", "node", "shares", "tokens", "rate", "domain", "score", "label",
             "language", "bucket", "kind", "spans", "start", "length", "piece", "sequence_id", "offset", "value", "hash",
@@ -40,6 +40,7 @@ OPERATORS = {
     "fingerprints": fingerprints.fingerprint_edits,
     "likelihood": lambda d: language_model.score_texts(d, F.col("doc_id") != 3),
     "exact copies": exact_index.group_copies,
+    "word tokens": lambda d: bpe.decode_texts(bpe.encode_texts(d, word_vocabulary()), word_vocabulary()),
     "urls": lambda d: url_filter.judge_urls(d.withColumnsRenamed({"doc_id": "page_id", "text": "url"}), URL_RULES),
 }
 
