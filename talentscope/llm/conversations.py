@@ -106,8 +106,8 @@ def with_faults(turns: DataFrame, order=("turn",)) -> DataFrame:
 
 
 def in_order(rows: DataFrame) -> list:
-    """The order of turns: by the order columns (NULLs first), then role, text and row."""
-    return [*(F.asc_nulls_first(c) for c in rows.columns if c.startswith("order")), "role", "text", "row"]
+    """The order of turns: by the order columns (NULLs first), then as stored."""
+    return [*(F.asc_nulls_first(c) for c in rows.columns if c.startswith("order")), "row"]
 
 
 def repair(turns: DataFrame, order=("turn",)) -> DataFrame:
@@ -116,8 +116,8 @@ def repair(turns: DataFrame, order=("turn",)) -> DataFrame:
     One row per edit: ``conv_id, step, edit`` (Delete, Insert, Keep, Relabel),
     its ``cost``, ``role`` and ``text`` afterwards, the turn's ``fault``, and
     ``illegal``: whether the turn's old role could not follow the one before.
-    Turns are taken in ``order`` (NULLs first; ties by role and text). Repeated
-    rows are turns of their own. An empty table gives no rows.
+    Turns are taken in ``order`` (NULLs first; ties as stored). Repeated rows are
+    turns of their own. An empty table gives no rows.
 
     Only roles and faults of a conversation meet in one task, some 60 bytes a
     turn; texts are joined to the edits afterwards.
@@ -140,8 +140,9 @@ def repair(turns: DataFrame, order=("turn",)) -> DataFrame:
                  pa.array([kind != INSERT and next(jumps) for kind in kinds], pa.bool_())],
                 [field.split()[0] for field in EDITS.split(", ")])
 
-    edits = (rows.repartition("conv_id").sortWithinPartitions("conv_id", *in_order(rows))
-             .select("conv_id", "row", F.substring("role", 1, 1).alias("initial"), "fault").mapInArrow(edit, EDITS))
+    short = rows.withColumn("initial", F.substring("role", 1, 1)).drop("role", "text")
+    edits = cut_lineage(short.repartition("conv_id").sortWithinPartitions("conv_id", *in_order(short))
+                        .select("conv_id", "row", "initial", "fault").mapInArrow(edit, EDITS))
     left_in = (F.col("edit") != DELETE) & (F.col("fault") == "truncated")
     return edits.join(rows.select("row", "role", "text", "fault"), "row", "left").select(
         "conv_id", "step", "edit", (F.col("cost") + F.when(left_in, CUT_SHORT).otherwise(0)).alias("cost"),
