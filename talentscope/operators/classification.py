@@ -1,32 +1,58 @@
 """Labelling free text by the dictionary terms it contains.
 
-A term matches when it is a substring of the lower-cased text. Rather than
-testing every row against every term (rows x terms), each distinct text is
-expanded into its substrings no longer than the longest term and those are
-equi-joined with the dictionary. The best match per distinct text is then
-joined back to the rows. A match table that was written and read back has a
-known size: Spark broadcasts it when small, so that the rows stay where they
-are, and otherwise uses a shuffle join.
+A term matches when it is a substring of the lower-cased text. Each distinct
+text is read once by an automaton over the terms, however long either is. The
+best match per distinct text is then joined back to the rows. A match table
+that was written and read back has a known size: Spark broadcasts it when
+small, so that the rows stay where they are, and otherwise uses a shuffle join.
+
+Workers hold a bounded number of terms. A larger dictionary is taken in slices
+from the best term on, and only texts without a match go on to the next slice.
 """
 
 from __future__ import annotations
 
+from functools import lru_cache
+
+import ahocorasick
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import cut_lineage
 from .common import q
 
+#: Terms that one automaton holds.
+TERMS_AT_ONCE = 100_000
+
+
+@lru_cache(2)
+def automaton(terms: tuple[str, ...]) -> ahocorasick.Automaton:
+    """Finds ``terms`` in a text, each with its first place among them."""
+    found = ahocorasick.Automaton()
+    for place, term in reversed([*enumerate(terms)]):
+        if term:
+            found.add_word(term, place)
+    found.make_automaton()
+    return found
+
+
+def first_terms(texts: DataFrame, terms: list[str], values: list[str]) -> DataFrame:
+    """``text, match``: the value of the first of ``terms`` in each text, or NULL."""
+    shared = texts.sparkSession.sparkContext.broadcast((tuple(terms), values))
+    nothing = len(terms)
+    always = terms.index("") if "" in terms else nothing  # the empty term is in every text
+
+    def match(batches):
+        names, found = shared.value
+        search = automaton(names)
+        for batch in batches:
+            best = [min((place for _, place in search.iter(text)), default=nothing) if len(search) else nothing
+                    for text in batch["text"].to_pylist()]
+            matches = [found[min(place, always)] if min(place, always) < nothing else None for place in best]
+            yield pa.RecordBatch.from_arrays([batch["text"], pa.array(matches, pa.string())], ["text", "match"])
 
-def substrings(text: Column, max_len: int) -> Column:
-    """All substrings of ``text`` of length 0..``max_len`` (with repeats)."""
-    n = F.length(text)
-    starts = F.sequence(F.lit(1), n)
-    parts = F.flatten(F.transform(
-        starts,
-        lambda i: F.transform(F.sequence(i, F.least(n, i + F.lit(max_len - 1))),
-                              lambda j: F.substring(text, i, j - i + 1)),
-    ))
-    return F.concat(F.array(F.lit("")), parts)
+    return texts.mapInArrow(match, "text string, match string")
 
 
 def best_term_match(df: DataFrame, column: str, terms: DataFrame, term: Column,
@@ -50,16 +76,28 @@ def term_matches(df: DataFrame, column: str, terms: DataFrame, term: Column,
                  preference: Column) -> DataFrame:
     """``text, match`` for every distinct lower-cased ``column`` that holds a
     term; arguments as in :func:`best_term_match`."""
-    dictionary = terms.select(term.alias("__sub"), preference.alias("__pref"))
-    max_len = dictionary.select(F.max(F.length("__sub"))).first()[0]
-    if max_len is None:
-        value_type = dictionary.schema["__pref"].dataType["value"].dataType
-        return dictionary.select(F.lit("").alias("text"), F.lit(None).cast(value_type).alias("match")).limit(0)
+    dictionary = terms.select(term.alias("term"), preference.alias("preference")).where(F.col("term").isNotNull())
     texts = df.select(F.lower(q(column)).alias("text")).where(F.col("text") != "").distinct()
-    pieces = texts.select("text", F.explode(substrings(F.col("text"), max_len)).alias("__sub"))
-    return (pieces.join(dictionary, "__sub")
-            .groupBy("text").agg(F.min("__pref").alias("__best"))
-            .select("text", F.col("__best")["value"].alias("match")))
+    matched = None
+    while True:
+        best = dictionary.orderBy("preference", "term").limit(TERMS_AT_ONCE).collect()
+        found = first_terms(texts, [r.term for r in best], [r.preference["value"] for r in best])
+        last = len(best) < TERMS_AT_ONCE
+        if not last:  # texts are matched once, then parted by whether they were
+            found = cut_lineage(found)
+            texts = found.where(F.col("match").isNull()).select("text")
+            dictionary = dictionary.where(F.struct("preference", "term") > F.struct(
+                literal(best[-1].preference, dictionary), F.lit(best[-1].term)))
+        found = found.where(F.col("match").isNotNull())
+        matched = found if matched is None else matched.unionByName(found)
+        if last:
+            return matched
+
+
+def literal(preference, dictionary: DataFrame) -> Column:
+    """A preference as a constant of the same type as the column."""
+    kinds = dictionary.schema["preference"].dataType
+    return F.struct(*(F.lit(preference[f.name]).cast(f.dataType).alias(f.name) for f in kinds))
 
 
 def join_matches(df: DataFrame, column: str, matches: DataFrame, output: str) -> DataFrame:

@@ -59,10 +59,9 @@ def test_building_the_cleaning_plan_runs_no_job_on_the_rows(spark, small):
         action()
         return len(tracker.getJobIdsForGroup(None)) - before
 
-    from pyspark.sql import functions as F
-    scalar = jobs(lambda: vocab.select(F.max(F.length("word"))).first())
-    # Building the plan fetches only the length of the longest vocabulary word.
-    assert jobs(lambda: PL.clean_applications(apps, words, vocab)) == scalar
+    fetch = jobs(lambda: vocab.orderBy("rank").limit(100).collect())
+    # Building the plan fetches only the vocabulary.
+    assert jobs(lambda: PL.clean_applications(apps, words, vocab)) == fetch
 
 
 def test_rows_stay_in_place_when_industries_are_matched(spark, small, tmp_path):
