@@ -124,6 +124,12 @@ def application_history(applications: DataFrame, changes: DataFrame, fields=CHAN
     up to and including the first delete adds a version holding the fields
     after it. A delete keeps the fields as before it, whatever its row holds. ``valid_to`` is the next version's ``valid_from``.
     """
+    return versions_scan(version_rows(applications, changes, fields, key), fields, key, block_size)
+
+
+def version_rows(applications: DataFrame, changes: DataFrame, fields=(), key: str = KEY_COLUMN) -> DataFrame:
+    """One row per version of every application, unordered: ``key, valid_from,
+    is_deleted`` and the ``fields`` that the version sets."""
     base = base_applications(applications.select(key, "loaded_at", *fields), key)
     known = base.select(key)
     ch = valid_changes(changes).join(known, key, "left_semi")
@@ -137,7 +143,7 @@ def application_history(applications: DataFrame, changes: DataFrame, fields=CHAN
     vn = ch.select(key, F.lit(1).alias("__seq"), F.col("changed_at").alias("valid_from"),
                    F.col("change_id").alias("__cid"), (F.col("op_norm") == "delete").alias("is_deleted"),
                    *[F.when(F.col("op_norm") != "delete", q(f)).alias(f) for f in fields])
-    return versions_scan(v0.unionByName(vn), fields, key, block_size)
+    return v0.unionByName(vn)
 
 
 def versions_scan(versions: DataFrame, fields, key: str, block_size: int = 1 << 20) -> DataFrame:

@@ -46,3 +46,18 @@ def connected_groups(pairs: DataFrame, a: str, b: str, max_rounds: int = 200) ->
         if settled.where(F.col("group") != F.col("old")).isEmpty():
             return labels
     raise NotConvergedError(f"groups not settled after {max_rounds} rounds")
+
+
+def follow_to_end(links: DataFrame) -> DataFrame:
+    """``node, last`` for links ``node, next``: where following them ends.
+
+    Each node has one link at most, and links form no circle. Every step doubles
+    how far a node has come, so few steps reach the end of a long chain.
+    """
+    links = links.select("node", F.col("next").alias("last"))
+    while True:
+        onward = links.select(F.col("node").alias("last"), F.col("last").alias("further"))
+        moved = cut_lineage(links.join(onward, "last", "left"))
+        links = moved.select("node", F.coalesce("further", "last").alias("last"))
+        if moved.where(F.col("further").isNotNull()).isEmpty():
+            return links

@@ -11,7 +11,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ..config import CleaningConfig
 from ..operators.classification import categorize, join_matches, match_vocabulary, vocabulary_matches
@@ -22,7 +22,7 @@ from ..operators.validation import (cap_length, normalize_text, validate_email,
                                     validate_size_range, validate_year)
 from ..session import write_and_read
 from ..sources.export import preview
-from ..sources.tables import spread
+from ..sources.tables import read_jdbc, require_columns, spread
 
 log = logging.getLogger("talentscope")
 
@@ -118,3 +118,12 @@ def run_cleaning(df: DataFrame, stopwords, out_path: str, config: CleaningConfig
         preview(cleaned, 10)
     return CleaningRun(nulls, audit, vocabulary, cleaned)
 
+
+def clean_database_table(spark: SparkSession, url: str, table: str, properties: dict, key: str, stopwords,
+                         out_path: str, config: CleaningConfig = DEFAULT) -> CleaningRun:
+    """Run the job on a database table, read by many tasks along its numeric ``key``.
+
+    The table is copied to ``out_path`` first, as the job reads it several times.
+    """
+    loaded = require_columns(read_jdbc(spark, url, table, properties, key), [key, *config.required_columns])
+    return run_cleaning(write_and_read(loaded, f"{out_path}/loaded"), stopwords, out_path, config)

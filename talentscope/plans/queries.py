@@ -21,15 +21,21 @@ from ..config import KEYWORDS_PER_TEXT, NORMALIZED_COLUMNS
 from ..functions import text as T
 from ..functions.labels import band_start, label
 from ..functions.validation import email_address
+from ..operators import anonymity as AN
+from ..operators import bundles as BU
 from ..operators import changes as CH
 from ..operators import cleaning as CL
+from ..operators import frontier as FR
 from ..operators import profiling as PR
 from ..operators import reports as R
 from ..operators import text as TX
 from ..operators import models as M
 from ..operators import movements as MV
 from ..operators import people as PE
+from ..operators import retention as RE
+from ..operators import search as SE
 from ..operators import sketches as SK
+from ..operators import spellings as SP
 from ..operators import themes as TH
 from ..operators import validation as VA
 from ..operators.classification import categorize, match_vocabulary as match_vocab
@@ -636,3 +642,79 @@ def condense_summaries(spark: SparkSession, folder: str) -> DataFrame:
     return text_applications(spark, folder).select(
         KEY, T.telling_sentence("job_summary", words, KEYWORDS_PER_TEXT).alias("job_sentence"),
         T.telling_sentence("summary", words, KEYWORDS_PER_TEXT).alias("summary_sentence"))
+
+
+# ------------------------------------------------------- search and site choice
+
+JOB_TEXTS = {1: "Experienced labourer for concrete, drainage and scaffold work",
+             2: "Maintenance technician for electrical fault finding and repair",
+             3: "Machinery operator for production line, packing and quality"}
+
+
+def search_applicants(spark: SparkSession, folder: str, jobs: dict[int, str] = JOB_TEXTS, k: int = 20) -> DataFrame:
+    """The ``k`` applicants whose own words fit each job text best, to see who could fill a post."""
+    stop = stopwords(spark, folder)
+    texts = distinct_applications(applications(spark, folder), ["job_summary", "summary"])
+    words = F.concat(T.keyword_words("job_summary", stop), T.keyword_words("summary", stop))
+    asked = spark.createDataFrame(list(jobs.items()), "job int, text string").select(
+        "job", F.array_distinct(T.keyword_words("text", stop)).alias("words"))
+    return SE.best_matches(TB.spread(texts).select(KEY, words.alias("words")), {r.job: r.words for r in asked.collect()},
+                           k, KEY, query="job")
+
+
+def site_frontier(spark: SparkSession, folder: str) -> DataFrame:
+    """Localities that no other beats on pool size, mid-level share and expected salary together:
+    the candidates for a new office."""
+    sites = FR.locality_profile(profile(spark, folder)).where(
+        F.col("median_salary").isNotNull() & (F.col("region") != "Unknown") & (F.col("locality") != "Unknown"))
+    return FR.frontier(sites, more=["applications", "mid_level_share"], less=["median_salary"])
+
+
+def label_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every spelling of a region or role with its usual one, so that reports can join them."""
+    fields = ("region", "job_role", "sub_role")
+    labels = profile(spark, folder).select(F.inline(F.array(*(
+        F.struct(F.lit(c).alias("field"), F.col(c).alias("label")) for c in fields))))
+    return SP.usual_spellings(labels.groupBy("field", "label").agg(F.count("*").alias("applications")))
+
+
+def skill_bundles(spark: SparkSession, folder: str, least_share: float = 0.01) -> DataFrame:
+    """Skills that at least one applicant in a hundred holds together, to plan what work an office can staff."""
+    apps = cut_lineage(distinct_applications(applications(spark, folder), ["skills"]).select(
+        F.coalesce(R.skill_list("skills"), F.array().cast("array<string>")).alias("skills")))
+    return BU.frequent_bundles(apps.where(F.size("skills") > 0), "skills", least_share, apps.count())
+
+
+def pool_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Per region, the share of applicants still available after so many days."""
+    pool = R.applicant_profile(applications(spark, folder), labels=["region"], measures=["loaded_at"])
+    return RE.pool_retention(pool, applications(spark, folder), changes_feed(spark, folder))
+
+
+def labels_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Each industry label with the application as it stood when the reviewer labelled it, and
+    whether its texts have changed since."""
+    labels = TB.read_table(spark, folder, "industry_labels").distinct()
+    labelled = labels.select(KEY).distinct()
+    texts = ("job_title", "summary")
+    history = cut_lineage(CH.application_history(
+        applications(spark, folder).join(labelled, KEY, "left_semi"),
+        changes_feed(spark, folder).join(labelled, KEY, "left_semi"), texts))
+    last = history.where("valid_to IS NULL").select(KEY, *(F.col(c).alias(f"last_{c}") for c in texts))
+    seen = labels.join(history, KEY).where("labelled_at >= valid_from AND (valid_to IS NULL OR labelled_at < valid_to)").join(last, KEY)
+    same = F.col("job_title").eqNullSafe(F.col("last_job_title")) & F.col("summary").eqNullSafe(F.col("last_summary"))
+    found = seen.select(*labels.columns, "version", "is_deleted", *texts, (~same).alias("outdated"))
+    return labels.join(found, labels.columns, "left").select(
+        KEY, "category", "labelled_by", "labelled_at", "version", "is_deleted", *texts, "outdated")
+
+
+def release_anonymous_applicants(spark: SparkSession, folder: str, least: int = 10) -> DataFrame:
+    """The talent pool in as much detail as leaves nobody in a group of fewer than ``least`` people;
+    written for the dashboard."""
+    raw = applications(spark, folder)
+    people = PE.resolve_applicants(raw).select(KEY, "applicant_id")
+    apps = R.applicant_profile(raw).join(people, KEY).select(
+        "region", F.col("job_role").alias("role"), band_start("years_experience", 5).cast("int").alias("experience_band"),
+        band_start("salary", 15000, 10000).alias("salary_band"), "gender", "applicant_id")
+    released = AN.release_groups(apps, ["region", "role", "experience_band", "salary_band", "gender"], "applicant_id", least)
+    return write_and_read(released, _output(spark, folder, "anonymous_applicants"))

@@ -73,22 +73,21 @@ def load_applications(spark: SparkSession, folder: str, name: str = "application
     return df
 
 
-def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict,
-              partitioning: dict | None = None, fetch_size: int = 10000) -> DataFrame:
+def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict, column: str | None = None,
+              rows_per_task: int = 1_000_000, fetch_size: int = 10000) -> DataFrame:
     """Read a whole database table over JDBC.
 
-    ``partitioning`` (``column``, ``lowerBound``, ``upperBound``,
-    ``numPartitions``) splits the read across tasks by ranges of a numeric
-    column; without it the table is read by one task.
+    With ``column``, a numeric key, many tasks share the read: the database is
+    asked for the key's range and the number of rows, and each task reads an
+    equal part of that range. Without it, or if the table has no keys, one task
+    reads everything. Rows without a key are read by the first task.
     """
     props = {"fetchsize": str(fetch_size), **properties}
-    if partitioning:
-        return spark.read.jdbc(
-            url, table,
-            column=partitioning["column"],
-            lowerBound=partitioning["lowerBound"],
-            upperBound=partitioning["upperBound"],
-            numPartitions=partitioning["numPartitions"],
-            properties=props,
-        )
-    return spark.read.jdbc(url, table, properties=props)
+    if column is None:
+        return spark.read.jdbc(url, table, properties=props)
+    asked = f"(SELECT MIN({column}) AS low, MAX({column}) AS high, COUNT(*) AS n FROM {table}) bounds"
+    low, high, n = spark.read.jdbc(url, asked, properties=props).first()
+    if low is None:
+        return spark.read.jdbc(url, table, properties=props)
+    return spark.read.jdbc(url, table, column=column, lowerBound=int(low), upperBound=int(high) + 1,
+                           numPartitions=min(int(high) - int(low) + 1, -(-int(n) // rows_per_task)), properties=props)

@@ -79,6 +79,13 @@ EXPECTED = {
     "validate_email": "application_id bigint, email string",
     "validate_size_range": "application_id bigint, company_size string",
     "validate_year": "application_id bigint, company_founded string",
+    "search_applicants": "job int, application_id bigint, rank int, score double",
+    "site_frontier": "region string, locality string, applications bigint, mid_level_share double, median_salary double",
+    "skill_bundles": "bundle string, size int, applications bigint, share double, lift double",
+    "labels_as_of": "application_id bigint, category string, labelled_by string, labelled_at timestamp, version int, is_deleted boolean, job_title string, summary string, outdated boolean",
+    "label_spellings": "field string, label string, applications bigint, usual string",
+    "pool_retention": "region string, day int, present bigint, withdrawn bigint, staying double",
+    "release_anonymous_applicants": "region string, role string, experience_band int, salary_band bigint, gender string, kept int, applications bigint, people bigint",
     "word_counts": "word string, occurrences bigint",
 }
 
