@@ -29,10 +29,16 @@ FIT_TEXTS = 2_000
 TELLING_WORDS = 200
 #: Without given targets, a domain's weight is its share of tokens to this power.
 FLATTEN = 0.7
-#: Shares are rounded to this many digits when documents are summed for fitting.
+#: Documents whose shares agree to this many digits are summed for fitting.
 DIGITS = 2
 TOLERANCE = 1e-3
-MOST_STEPS = 200
+MOST_STEPS = 500
+#: Letters of scripts written without spaces; each counts as a word.
+UNSPACED = r"([\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF])"
+
+
+class NotConvergedError(RuntimeError):
+    """Token totals still moved after the allowed number of steps."""
 
 
 @dataclass(frozen=True)
@@ -50,6 +56,12 @@ def _text(docs: DataFrame, text_column: str) -> Column:
     return F.coalesce(docs[text_column], F.lit(""))
 
 
+def _words(text: Column) -> Column:
+    """The different words of a text."""
+    spaced = F.when(text.rlike(UNSPACED), F.regexp_replace(text, UNSPACED, " $1 ")).otherwise(text)
+    return F.array_distinct(F.split(spaced, " "))
+
+
 def learn_domains(labelled: DataFrame, domain_column: str, id_column: str = "doc_id", text_column: str = "text",
                   fit_texts: int = FIT_TEXTS) -> DomainModel:
     """A classifier of the domains in ``labelled``; rows without one are left out."""
@@ -63,7 +75,7 @@ def learn_domains(labelled: DataFrame, domain_column: str, id_column: str = "doc
     sample = cut_lineage(known.where(drawn(F.col("id"), share)).select("domain", "text"))
     drawn_texts = Counter({r.domain: r["count"] for r in sample.groupBy("domain").count().collect()})
     size = F.element_at(F.create_map(*(F.lit(x) for d in domains for x in (d, max(drawn_texts[d], 1)))), F.col("domain"))
-    found = sample.select("domain", F.explode(F.array_distinct(F.split("text", " "))).alias("word")).where("word != ''")
+    found = sample.select("domain", F.explode(_words(F.col("text"))).alias("word")).where("word != ''")
     counts = cut_lineage(found.groupBy("word", "domain").count().withColumn("part", F.col("count") / size))
     means = counts.groupBy("word").agg((F.sum("part") / len(domains)).alias("mean"))
     # A word tells of a domain by how common it is there, and how much more so than in all domains.
@@ -88,14 +100,18 @@ def learn_domains(labelled: DataFrame, domain_column: str, id_column: str = "doc
 
 def domain_shares(docs: DataFrame, model: DomainModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``id, key, tokens, shares`` for every row of ``docs``: the text's hash, its
-    number of words between spaces, and an array of its domain shares."""
+    size, and an array of its domain shares.
+
+    A text's bytes and its end count as tokens. Unlike words, bytes measure
+    all scripts alike, and they are what a byte-level tokenizer merges.
+    """
     text = _text(docs, text_column)
-    tokens = F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit(""))) + 1
+    tokens = F.octet_length(text) + 1
     names = [f"gain{k}" for k in range(len(model.domains))]
     gains = docs.sparkSession.createDataFrame(pa.table(
         [pa.array(model.words, pa.string()), *(pa.array(g, pa.float64()) for g in model.gain)], ["word", *names]))
     held = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("id"), F.xxhash64(text).alias("key"),
-                       tokens.cast("long").alias("tokens"), F.array_distinct(F.split(text, " ")).alias("words"))
+                       tokens.cast("long").alias("tokens"), _words(text).alias("words"))
     held = held.select("row", "id", "key", "tokens", F.explode("words").alias("word"))  # apart, so that no text is carried along per word
     scores = [(F.coalesce(F.sum(n), F.lit(0.0)) + b).alias(n) for n, b in zip(names, model.base)]
     scored = (held.join(F.broadcast(gains), "word", "left").groupBy("row", "id", "key", "tokens").agg(F.count("*").alias("n"), *scores)
@@ -118,9 +134,15 @@ def fit_rates(sized: DataFrame, domains: list[str], targets: dict[str, float] |
     The targets are relative weights; a domain without one gets 0. Rates are
     scaled so that the least wanted domain keeps a rate of 1: mixing adds
     repeats rather than losing documents of domains that have a target.
+
+    The fit ends when totals meet the targets, or come no closer because rates
+    can't be negative. Until then it never returns; see :class:`NotConvergedError`.
     """
-    rounded = F.transform("shares", lambda s: F.round(s, DIGITS))
-    cells = cut_lineage(sized.groupBy(rounded.alias("shares")).agg(F.sum("tokens").alias("tokens")))
+    # Similar documents are summed with their exact mean shares, so small shares count too.
+    alike = F.transform("shares", lambda s: F.round(s, DIGITS))
+    means = [(F.sum(F.col("tokens") * F.get("shares", F.lit(k))) / F.sum("tokens")).alias(f"s{k}") for k in range(len(domains))]
+    cells = cut_lineage(sized.groupBy(alike.alias("alike")).agg(F.sum("tokens").alias("tokens"), *means).select(
+        "tokens", F.array(*(f"s{k}" for k in range(len(domains)))).cast("array<double>").alias("shares")))
 
     def totals(pulls: list[float]) -> list[float]:
         weight = F.col("tokens") * rate_of(F.col("shares"), pulls)
@@ -133,13 +155,15 @@ def fit_rates(sized: DataFrame, domains: list[str], targets: dict[str, float] |
         return pulls
     want = [targets.get(d, 0.0) if targets else (h / sum(have)) ** FLATTEN for d, h in zip(domains, have)]
     scale = max((h / w for h, w in zip(have, want) if w > 0), default=0.0)
-    now = have
+    now, before = have, None
     for _ in range(MOST_STEPS):
         miss = [(n - w * scale) / h if h else 0.0 for n, w, h in zip(now, want, have)]
-        if max(map(abs, miss)) < TOLERANCE:
+        if max(map(abs, miss)) < TOLERANCE or before and max(abs(a - b) for a, b in zip(miss, before)) < TOLERANCE / 100:
             break
         pulls = [p + m for p, m in zip(pulls, miss)]
-        now = totals(pulls)
+        now, before = totals(pulls), miss
+    else:
+        raise NotConvergedError(f"token totals not settled after {MOST_STEPS} steps")
     # Shares sum to 1, so dividing all rates by the least one is a change of the pulls.
     least = min(1 - p for p, w in zip(pulls, want) if w > 0)
     return [1 - (1 - p) / least for p in pulls] if least > 0 else pulls
@@ -150,7 +174,8 @@ def document_rates(docs: DataFrame, labelled: DataFrame, domain_column: str, tar
     """One row per input row: id, ``domain, share, tokens, rate``.
 
     ``domain`` is the likeliest one and ``share`` the document's part in it.
-    ``tokens`` counts words between spaces; a NULL or empty text has one.
+    ``tokens`` is the text's size in bytes and one for its end; a NULL text
+    counts as empty. Of equally likely domains the first in order is named.
     Without labelled rows there are no domains and every rate is 1.
     """
     model = learn_domains(labelled, domain_column, id_column, text_column)

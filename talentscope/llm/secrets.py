@@ -26,6 +26,10 @@ FORMATS = (
 )
 #: Free-form tokens: long unbroken runs, tested further by :func:`_random_looking`.
 FREE_FORM = ("token", r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}", 0, 20)
+#: Places between two characters of different kind; a capital may begin a word.
+KIND_CHANGES = "(?<=[a-z])(?=[A-Z0-9])|(?<=[A-Z])(?=[0-9])|(?<=[0-9])(?=[A-Za-z])"
+#: A random value changes kind at least once in so many characters.
+LEAST_CHANGES = 5
 
 
 def _found(text: Column, kind: int, pattern: str, group: int, least: int) -> Column:
@@ -42,10 +46,13 @@ def _found(text: Column, kind: int, pattern: str, group: int, least: int) -> Col
 
 
 def _random_looking(value: Column) -> Column:
-    """Digits and letters mixed throughout, as in generated credentials."""
+    """Digits, capitals and small letters in turn throughout, as in generated
+    credentials. In paths, dates and names, each stretch between signs is of one
+    kind, so kinds hardly ever change from one character to the next."""
     digits = F.length(F.regexp_replace(value, "[^0-9]", ""))
     letters = F.length(F.regexp_replace(value, "[^A-Za-z]", ""))
-    return (digits >= 4) & (letters >= 4)
+    changes = F.length(F.regexp_replace(value, KIND_CHANGES, " ")) - F.length(value)
+    return (digits >= 4) & (letters >= 4) & (changes * LEAST_CHANGES >= F.length(value))
 
 
 def find_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",

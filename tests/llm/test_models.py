@@ -190,3 +190,20 @@ def test_mixing_repeats_whole_rows(spark, documents, odd):
     same = mixing.mix(odd, odd.withColumn("lang", F.lit(None).cast("string")), "lang")
     assert same.count() == len(ODD)
     assert mixing.mix(odd.limit(0), documents, "lang").count() == 0
+
+
+def test_scripts_without_spaces_weigh_as_much(spark):
+    english = [(i, " ".join(f"word{(i * k) % 40}" for k in range(1, 43)), "en") for i in range(60)]
+    chinese = [(100 + i, "".join(chr(0x4E00 + (i * k) % 90) for k in range(1, 100)), "zh") for i in range(60)]
+    docs = spark.createDataFrame(english + chinese, "doc_id long, text string, lang string")
+    rates = mixing.document_rates(docs, docs, "lang", {"en": 1.0, "zh": 1.0}).join(docs, "doc_id")
+    assert rates.where("domain != lang").count() == 0
+    assert {round(r.rate, 1) for r in rates.collect()} <= {1.0, 1.1}
+
+
+def test_fit_matches_a_plain_one(spark):
+    shares = [([0.5, 0.5], 10), ([1.0, 0.0], 50), ([0.997, 0.003], 100), ([0.2, 0.8], 5)]
+    sized = spark.createDataFrame(shares, "shares array<double>, tokens long")
+    pulls = mixing.fit_rates(sized, ["a", "b"], {"a": 1.0, "b": 1.0})
+    totals = [sum(t * s[k] * max(0, 1 - sum(x * p for x, p in zip(s, pulls))) for s, t in shares) for k in (0, 1)]
+    assert abs(totals[0] - totals[1]) < 0.02 * totals[0]
