@@ -2,10 +2,11 @@
 
 Word pairs are counted over all texts. Two words are linked if they share
 clearly more texts than chance predicts, and a theme is a set of words that are
-all linked with each other. A theme has to cover a minimum share of the texts,
-so only words that reach this share themselves can be terms. That bounds their
-number by the mean text length divided by the share, however many texts there
-are, and lets the driver put the themes together.
+all linked with each other. A theme has to cover a minimum share of the texts, each
+with several of its terms, so its terms reach a certain share on average. Rarer
+words can't be terms. That bounds the number of terms by the mean text length
+divided by that share, however many texts there are, and lets the driver put
+the themes together.
 """
 
 from __future__ import annotations
@@ -15,18 +16,19 @@ from collections import defaultdict
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MIN_SHARE = 0.01   # of all texts, for a theme and for each of its terms
+MIN_SHARE = 0.01   # of all texts, for a theme
 MIN_LIFT = 2.2     # texts shared by two terms, as a multiple of what chance predicts
 MIN_TOGETHER = 3   # texts shared by two terms, for tables too small for a ratio
 TERMS = 10         # words of a theme
 TERMS_IN_TEXT = 3  # terms that a text of the theme holds
+TERM_SHARE = MIN_SHARE * TERMS_IN_TEXT / TERMS  # of all texts, for a term
 
 
 def linked_words(texts: DataFrame, words: str, total: int) -> DataFrame:
     """``a, b, excess`` for every two words that share more texts than chance
     predicts; ``excess`` is by how many. ``words`` holds distinct words."""
     counts = (texts.select(F.explode(words).alias("word")).groupBy("word").agg(F.count("*").alias("texts"))
-              .where(F.col("texts") >= MIN_SHARE * total).collect())
+              .where(F.col("texts") >= TERM_SHARE * total).collect())
     if not counts:
         return texts.sparkSession.createDataFrame([], "a string, b string, excess double")
     common = F.array_sort(F.filter(words, lambda w: w.isin([r.word for r in counts])))
