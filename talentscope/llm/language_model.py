@@ -4,10 +4,13 @@ The model predicts each word, and the end of a text, from up to two words
 before. It interpolates: what the counts of an n-gram lack after a discount is
 made up by the shorter one, down to smoothed word frequencies.
 
-Every n-gram of the corpus counts, however rare, so the model grows with it.
-It is therefore never gathered in one place: each length of n-gram is a table
-of nodes that name their context, spread over partitions, and contexts and
-n-grams are looked up by joins.
+Every n-gram counts, however rare, so the model grows with the corpus and is
+never in one place. It is a trie whose levels are cut into ranges of numbers in
+which an n-gram's context comes first, so its relatives are its neighbours.
+Slices of the texts send each range the n-grams they hold, sorted and in
+Elias-Fano form, some six bytes each. The range adds up counts, looks up every
+n-gram among its relatives, and answers with short codes into a small table of
+probabilities. Each slice then scores its texts from the answers.
 """
 
 from __future__ import annotations
@@ -20,60 +23,91 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import work_path, write_and_read
-from .texthash import U64, mix, slices, words
+from .texthash import U64, mix, words
 
 DISCOUNT = 0.75
-#: The word number of the end of a text; it is also what comes before a text.
-END = -1
-#: The context of a text's first word, which has only one token before it.
-NO_CONTEXT = 0
+#: Texts of one slice, and bytes of text for each range of a level.
+SLICE_TEXTS = 512
+RANGE_BYTES = 16 << 20
+#: The number of the end of a text; it is also what comes before a text.
+END = U64(0xFFFFFFFFFFFFFFFF)
+#: Bits of an n-gram's number that tell its last word, by n-gram length.
+WORD_BITS = {1: 64, 2: 32, 3: 24}
+#: Bytes of each number that are kept as they are; the rest is counted in unary.
+LOW_BYTES = 6
 _STEP = U64(0xD1342543DE82EF95)
 
 
-def _grams(texts: pa.Array) -> tuple[dict[str, np.ndarray], np.ndarray]:
-    """Per token: its word, the word before, and the hashes of the two-word
-    context, the last two words and the last three; and how many tokens each
-    text has, its end included."""
-    hashes, offsets = words(texts)
-    word = np.insert((hashes >> U64(1)).view(np.int64), offsets[1:], END)
-    last = np.roll(word, 1)  # every text follows an end
-    pair = mix(last.view(U64) * _STEP + word.view(U64))
-    context = np.roll(pair, 1)
-    context[offsets[:-1] + np.arange(len(texts))] = NO_CONTEXT
-    triple = mix(context * _STEP + pair)
-    found = {"word": word, "last": last, "context": context, "pair": pair, "triple": triple}
-    return {name: values.view(np.int64) for name, values in found.items()}, np.diff(offsets) + 1
+# ------------------------------------------------------------ sorted numbers
 
+def pack(numbers: np.ndarray, start: int) -> bytes:
+    """Sorted ``numbers`` from ``start`` on: low bytes, then a bit for each
+    number, after as many zeros as its high part has grown."""
+    numbers = numbers - U64(start)
+    high = (numbers >> U64(8 * LOW_BYTES)).astype(np.int64)
+    bits = np.zeros(len(numbers) + int(high[-1]) + 1 if len(high) else 0, np.uint8)
+    bits[high + np.arange(len(numbers))] = 1
+    return numbers.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :LOW_BYTES].tobytes() + np.packbits(bits).tobytes()
 
-def _counted(texts: DataFrame, key: str, *parts: str) -> DataFrame:
-    """``key, *parts, n``: every n-gram of all texts, and how often those to learn from hold it."""
 
-    def count(batches):
-        for batch in batches:
-            for a, b in slices(batch["text"]):
-                part = batch.slice(a, b - a)
-                grams, sizes = _grams(part["text"])
-                learnt = np.repeat(part["learnt"].to_numpy(zero_copy_only=False), sizes)
-                found, first, at = np.unique(grams[key], return_index=True, return_inverse=True)
-                n = np.bincount(at, learnt, len(found)).astype(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (found, *(grams[p][first] for p in parts), n)], [key, *parts, "n"])
+def unpack(data: bytes, size: int, start: int) -> np.ndarray:
+    """The ``size`` numbers that :func:`pack` wrote."""
+    raw = np.frombuffer(data, np.uint8)
+    low = np.zeros((size, 8), np.uint8)
+    low[:, :LOW_BYTES] = raw[:size * LOW_BYTES].reshape(size, LOW_BYTES)
+    high = np.flatnonzero(np.unpackbits(raw[size * LOW_BYTES:]))[:size] - np.arange(size)
+    return low.reshape(-1).view("<u8") + (high.astype(U64) << U64(8 * LOW_BYTES)) + U64(start)
 
-    schema = ", ".join(f"{name} long" for name in (key, *parts, "n"))
-    return (texts.select("text", "learnt").mapInArrow(count, schema)
-            .groupBy(key).agg(*(F.first(p).alias(p) for p in parts), F.sum("n").alias("n")))
 
+def narrow(values: np.ndarray) -> bytes:
+    """Whole numbers in as few bytes each as the largest needs."""
+    return values.astype(np.min_scalar_type(int(values.max(initial=0)))).tobytes()
 
-def _with_chance(grams: DataFrame, context: str, lower: DataFrame, key: str) -> DataFrame:
-    """``grams`` joined with ``lower`` on ``key``, and ``chance``: that of their
-    last word after ``context``.
 
-    The column ``shorter`` of ``lower`` is its chance after the shorter
-    context, which alone decides where ``context`` was never learnt.
-    """
-    followers = (grams.where((F.col("n") > 0) & (F.col(context) != NO_CONTEXT)).groupBy(context)
-                 .agg(F.sum("n").alias("total"), F.count("*").alias("kinds")))
-    after = (F.greatest(F.col("n") - DISCOUNT, F.lit(0.0)) + DISCOUNT * F.col("kinds") * F.col("shorter")) / F.col("total")
-    return grams.join(lower, key).join(followers, context, "left").withColumn("chance", F.coalesce(after, "shorter"))
+def widen(data: bytes, size: int) -> np.ndarray:
+    return np.frombuffer(data, f"<u{len(data) // size}" if size else "u1").astype(np.int64)
+
+
+def range_starts(ranges: int) -> list[int]:
+    return [(k << 64) // ranges for k in range(ranges)]
+
+
+# ------------------------------------------------------------------- n-grams
+
+def _grams(texts: pa.Array) -> tuple[dict[int, np.ndarray], np.ndarray, np.ndarray]:
+    """The number of the n-gram that ends at each token, by length; which tokens
+    come first in their text and so have no third word; and each text's tokens."""
+    hashes, offsets = words(texts)
+    word = np.insert(hashes >> U64(1), offsets[1:], END)
+    last = np.roll(word, 1)  # every text follows an end
+    first = np.zeros(len(word), bool)
+    first[offsets[:-1] + np.arange(len(texts))] = True
+    context = {2: mix(last), 3: mix(np.roll(last, 1) * _STEP + mix(last))}
+    grams = {1: mix(word)}
+    for length, before in context.items():
+        bits = U64(WORD_BITS[length])
+        grams[length] = (before >> bits << bits) | (grams[1] >> (U64(64) - bits))
+    return grams, first, np.diff(offsets) + 1
+
+
+def _asked(grams: dict[int, np.ndarray], first: np.ndarray, length: int) -> np.ndarray:
+    return grams[length][~first] if length == 3 else grams[length]
+
+
+def answer(numbers: np.ndarray, counts: np.ndarray, length: int) -> tuple[np.ndarray, int, int]:
+    """For every one of ``numbers`` its part of a probability as ``a + b i``: the
+    chance is a + b times that of the shorter n-gram. For single words it is just
+    the count. Also the sum of counts, and how many n-grams were learnt."""
+    found, at = np.unique(numbers, return_inverse=True)
+    n = np.bincount(at, counts, len(found))
+    if length == 1:
+        return n[at].astype(complex), int(n.sum()), int((n > 0).sum())
+    context = found >> U64(WORD_BITS[length])
+    group = np.cumsum(np.concatenate([[False], context[1:] != context[:-1]])) if len(found) else np.zeros(0, np.int64)
+    total, kinds = np.bincount(group, n)[group], np.bincount(group, n > 0)[group]
+    seen = np.maximum(total, 1)  # a context that was never learnt leaves it all to the shorter n-gram
+    chance = np.where(total > 0, np.maximum(n - DISCOUNT, 0) / seen + 1j * (DISCOUNT * kinds / seen), 1j)
+    return chance[at], int(n.sum()), int((n > 0).sum())
 
 
 def score_texts(docs: DataFrame, learnt: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -85,29 +119,81 @@ def score_texts(docs: DataFrame, learnt: Column, id_column: str = "doc_id", text
     for a token seen c times among N tokens, V of them different. All words
     never seen share the frequency of c = 0. NULL texts count as empty.
     """
-    texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).cast("long").alias("id"),
-                        F.coalesce(F.col(text_column), F.lit("")).alias("text"), F.coalesce(learnt, F.lit(False)).alias("learnt"))
-    counts = write_and_read(_counted(texts, "word"), work_path(docs.sparkSession, f"word-counts-{uuid4().hex}"))
-    sizes = counts.agg(F.sum("n").alias("n"), F.count(F.when(F.col("n") > 0, 1)).alias("v")).first()
-    tokens = sizes.n or 0
-    frequency = counts.select("word", (F.col("n") > 0).cast("int").alias("known"),
-                              ((F.col("n") + 0.5) / (tokens + 0.5 * (sizes.v + 1))).alias("shorter"))
-    pairs = _with_chance(_counted(texts, "pair", "last", "word"), "last", frequency, "word")
-    pairs = pairs.select("pair", "known", F.log10("shorter").alias("base"), F.col("chance").alias("shorter"))
-    triples = _with_chance(_counted(texts, "triple", "context", "pair"), "context", pairs, "pair")
-    triples = triples.select("triple", "known", "base", F.log10("chance").alias("score"))
-
-    def places(batches):
+    texts = (docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).cast("long").alias("id"),
+                         F.coalesce(F.col(text_column), F.lit("")).alias("text"), F.coalesce(learnt, F.lit(False)).alias("learnt"))
+             .select(F.floor(F.col("row") / SLICE_TEXTS).cast("long").alias("slice"), "*"))
+    size = docs.agg(F.sum(F.octet_length(text_column))).first()[0] or 0
+    starts = range_starts(1 + size // RANGE_BYTES)
+
+    def ask(batches):
+        waiting = []
         for batch in batches:
-            for a, b in slices(batch["text"]):
-                part = batch.slice(a, b - a)
-                grams, sizes = _grams(part["text"])
-                owner = np.repeat(np.arange(len(part)), sizes)
-                yield pa.RecordBatch.from_arrays([part["row"].take(pa.array(owner)), part["id"].take(pa.array(owner)), pa.array(grams["triple"])],
-                                                 ["row", "id", "triple"])
-
-    return (texts.select("row", "id", "text").mapInArrow(places, "row long, id long, triple long").join(triples, "triple")
-            .groupBy("row", F.col("id").alias(id_column))
-            .agg(F.count("*").alias("n_tokens"), F.sum("known").alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
-                 F.sum("base").alias("base_score"), F.sum("score").alias("score"))
-            .drop("row"))
+            waiting.append(batch)
+            keys = batch["slice"].to_numpy()
+            if len(keys) and waiting[0]["slice"][0].as_py() != keys[-1]:  # all but the last slice are complete
+                table = pa.Table.from_batches(waiting)
+                whole = len(table) - int((keys == keys[-1]).sum())
+                yield from questions(table[:whole])
+                waiting = table[whole:].to_batches()
+        if waiting:
+            yield from questions(pa.Table.from_batches(waiting))
+
+    def questions(table: pa.Table):
+        keys = table["slice"].to_numpy()
+        edges = np.flatnonzero(np.diff(keys, prepend=-1, append=-1)) if len(keys) else []
+        for a, b in zip(edges, edges[1:]):
+            part = table[a:b].combine_chunks()
+            grams, first, sizes = _grams(part["text"].combine_chunks())
+            known = np.repeat(part["learnt"].to_numpy(), sizes)
+            rows = []
+            for length in WORD_BITS:
+                numbers, at = np.unique(_asked(grams, first, length), return_inverse=True)
+                counts = np.bincount(at, known[~first] if length == 3 else known, len(numbers)).astype(np.int64)
+                cuts = [*np.searchsorted(numbers, np.array(starts, U64)), len(numbers)]
+                rows += [(keys[a], length, k, j - i, pack(numbers[i:j], starts[k]), narrow(counts[i:j]))
+                         for k, (i, j) in enumerate(zip(cuts, cuts[1:])) if i < j]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["slice", "length", "range", "size", "numbers", "counts"])
+
+    def reply(asked: pa.Table) -> pa.Table:
+        length, place = asked["length"][0].as_py(), asked["range"][0].as_py()
+        sizes = asked["size"].to_pylist()
+        numbers = np.concatenate([unpack(d, n, starts[place]) for d, n in zip(asked["numbers"].to_pylist(), sizes)])
+        counts = np.concatenate([widen(d, n) for d, n in zip(asked["counts"].to_pylist(), sizes)])
+        chances, tokens, kinds = answer(numbers, counts, length)
+        codes, tables, a = [], [], 0
+        for n in sizes:
+            table, code = np.unique(chances[a:a + n], return_inverse=True)
+            codes.append(narrow(code))
+            tables.append(table.tobytes())
+            a += n
+        once = [1] + [0] * (len(sizes) - 1)
+        return pa.table({"slice": asked["slice"], "length": asked["length"], "range": asked["range"], "size": asked["size"],
+                         "codes": pa.array(codes, pa.binary()), "chances": pa.array(tables, pa.binary()),
+                         "tokens": pa.array([tokens * k for k in once]), "kinds": pa.array([kinds * k for k in once])})
+
+    asked = texts.mapInArrow(ask, "slice long, length long, range long, size long, numbers binary, counts binary")
+    replies = write_and_read(asked.groupBy("length", "range").applyInArrow(
+        reply, "slice long, length long, range long, size long, codes binary, chances binary, tokens long, kinds long"),
+        work_path(docs.sparkSession, f"ngram-chances-{uuid4().hex}"))
+    sums = replies.where("length = 1").agg(F.sum("tokens").alias("tokens"), F.sum("kinds").alias("kinds")).first()
+    tokens, kinds = sums.tokens or 0, sums.kinds or 0
+
+    def score(part: pa.Table, replies: pa.Table) -> pa.Table:
+        grams, first, sizes = _grams(part["text"].combine_chunks())
+        replies = replies.sort_by([("length", "ascending"), ("range", "ascending")]).to_pylist()
+        chance = {}
+        for length in WORD_BITS:
+            found = [np.frombuffer(r["chances"], complex)[widen(r["codes"], r["size"])] for r in replies if r["length"] == length]
+            _, at = np.unique(_asked(grams, first, length), return_inverse=True)
+            chance[length] = np.concatenate([np.zeros(0, complex), *found])[at]
+        count = chance[1].real
+        base = (count + 0.5) / (tokens + 0.5 * (kinds + 1))
+        full = chance[2].real + chance[2].imag * base
+        full[~first] = chance[3].real + chance[3].imag * full[~first]
+        owner = np.repeat(np.arange(len(part)), sizes)
+        return pa.table({"id": part["id"], "n_tokens": sizes, "n_known": np.bincount(owner, count > 0).astype(np.int64),
+                         "base_score": np.bincount(owner, np.log10(base)), "score": np.bincount(owner, np.log10(full))})
+
+    scored = texts.select("slice", "id", "text").groupBy("slice").cogroup(replies.drop("tokens", "kinds").groupBy("slice")).applyInArrow(
+        score, "id long, n_tokens long, n_known long, base_score double, score double")
+    return scored.select(F.col("id").alias(id_column), "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")

@@ -207,3 +207,12 @@ def test_fit_matches_a_plain_one(spark):
     pulls = mixing.fit_rates(sized, ["a", "b"], {"a": 1.0, "b": 1.0})
     totals = [sum(t * s[k] * max(0, 1 - sum(x * p for x, p in zip(s, pulls))) for s, t in shares) for k in (0, 1)]
     assert abs(totals[0] - totals[1]) < 0.02 * totals[0]
+
+
+@pytest.mark.parametrize("size, ranges", [(0, 1), (1, 1), (5000, 1), (3000, 7)])
+def test_packed_numbers_come_back(size, ranges):
+    starts = [*language_model.range_starts(ranges), 1 << 64]
+    numbers = np.unique(np.random.default_rng(size).integers(0, 1 << 64, size, np.uint64, endpoint=False))
+    for a, b in zip(starts, starts[1:]):
+        some = numbers[(numbers >= np.uint64(a)) & (numbers <= np.uint64(b - 1))]
+        assert (language_model.unpack(language_model.pack(some, a), len(some), a) == some).all()
