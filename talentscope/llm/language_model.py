@@ -8,7 +8,7 @@ Every n-gram counts, however rare, so the model grows with the corpus and is
 never in one place. It is a trie whose levels are cut into ranges of numbers in
 which an n-gram's context comes first, so its relatives are its neighbours.
 Slices of the texts send each range the n-grams they hold, sorted and in
-Elias-Fano form, some six bytes each. The range adds up counts, looks up every
+Elias-Fano form, some five bytes each. The range adds up counts, looks up every
 n-gram among its relatives, and answers with short codes into a small table of
 probabilities. Each slice then scores its texts from the answers.
 """
@@ -27,14 +27,15 @@ from .texthash import U64, mix, words
 
 DISCOUNT = 0.75
 #: Texts of one slice, and bytes of text for each range of a level.
-SLICE_TEXTS = 512
-RANGE_BYTES = 16 << 20
+SLICE_TEXTS = 2048
+RANGE_BYTES = 8 << 20
 #: The number of the end of a text; it is also what comes before a text.
 END = U64(0xFFFFFFFFFFFFFFFF)
-#: Bits of an n-gram's number that tell its last word, by n-gram length.
-WORD_BITS = {1: 64, 2: 32, 3: 24}
+#: Bits of an n-gram's number, and how many of them tell its last word, by length.
+NUMBER_BITS = 56
+WORD_BITS = {1: 56, 2: 26, 3: 20}
 #: Bytes of each number that are kept as they are; the rest is counted in unary.
-LOW_BYTES = 6
+LOW_BYTES = 5
 _STEP = U64(0xD1342543DE82EF95)
 
 
@@ -69,7 +70,7 @@ def widen(data: bytes, size: int) -> np.ndarray:
 
 
 def range_starts(ranges: int) -> list[int]:
-    return [(k << 64) // ranges for k in range(ranges)]
+    return [(k << NUMBER_BITS) // ranges for k in range(ranges)]
 
 
 # ------------------------------------------------------------------- n-grams
@@ -83,10 +84,11 @@ def _grams(texts: pa.Array) -> tuple[dict[int, np.ndarray], np.ndarray, np.ndarr
     first = np.zeros(len(word), bool)
     first[offsets[:-1] + np.arange(len(texts))] = True
     context = {2: mix(last), 3: mix(np.roll(last, 1) * _STEP + mix(last))}
-    grams = {1: mix(word)}
+    own = mix(word)
+    grams = {1: own >> U64(64 - NUMBER_BITS)}
     for length, before in context.items():
-        bits = U64(WORD_BITS[length])
-        grams[length] = (before >> bits << bits) | (grams[1] >> (U64(64) - bits))
+        bits = WORD_BITS[length]
+        grams[length] = (before >> U64(64 - NUMBER_BITS + bits) << U64(bits)) | (own >> U64(64 - bits))
     return grams, first, np.diff(offsets) + 1
 
 
@@ -101,13 +103,13 @@ def answer(numbers: np.ndarray, counts: np.ndarray, length: int) -> tuple[np.nda
     found, at = np.unique(numbers, return_inverse=True)
     n = np.bincount(at, counts, len(found))
     if length == 1:
-        return n[at].astype(complex), int(n.sum()), int((n > 0).sum())
+        return n[at].astype(np.complex64), int(n.sum()), int((n > 0).sum())
     context = found >> U64(WORD_BITS[length])
     group = np.cumsum(np.concatenate([[False], context[1:] != context[:-1]])) if len(found) else np.zeros(0, np.int64)
     total, kinds = np.bincount(group, n)[group], np.bincount(group, n > 0)[group]
     seen = np.maximum(total, 1)  # a context that was never learnt leaves it all to the shorter n-gram
     chance = np.where(total > 0, np.maximum(n - DISCOUNT, 0) / seen + 1j * (DISCOUNT * kinds / seen), 1j)
-    return chance[at], int(n.sum()), int((n > 0).sum())
+    return chance[at].astype(np.complex64), int(n.sum()), int((n > 0).sum())
 
 
 def score_texts(docs: DataFrame, learnt: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -183,7 +185,7 @@ def score_texts(docs: DataFrame, learnt: Column, id_column: str = "doc_id", text
         replies = replies.sort_by([("length", "ascending"), ("range", "ascending")]).to_pylist()
         chance = {}
         for length in WORD_BITS:
-            found = [np.frombuffer(r["chances"], complex)[widen(r["codes"], r["size"])] for r in replies if r["length"] == length]
+            found = [np.frombuffer(r["chances"], np.complex64).astype(complex)[widen(r["codes"], r["size"])] for r in replies if r["length"] == length]
             _, at = np.unique(_asked(grams, first, length), return_inverse=True)
             chance[length] = np.concatenate([np.zeros(0, complex), *found])[at]
         count = chance[1].real

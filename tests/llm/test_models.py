@@ -211,8 +211,8 @@ def test_fit_matches_a_plain_one(spark):
 
 @pytest.mark.parametrize("size, ranges", [(0, 1), (1, 1), (5000, 1), (3000, 7)])
 def test_packed_numbers_come_back(size, ranges):
-    starts = [*language_model.range_starts(ranges), 1 << 64]
-    numbers = np.unique(np.random.default_rng(size).integers(0, 1 << 64, size, np.uint64, endpoint=False))
+    starts = [*language_model.range_starts(ranges), 1 << language_model.NUMBER_BITS]
+    numbers = np.unique(np.random.default_rng(size).integers(0, 1 << language_model.NUMBER_BITS, size, np.uint64))
     for a, b in zip(starts, starts[1:]):
         some = numbers[(numbers >= np.uint64(a)) & (numbers <= np.uint64(b - 1))]
         assert (language_model.unpack(language_model.pack(some, a), len(some), a) == some).all()
