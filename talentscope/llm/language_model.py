@@ -15,6 +15,7 @@ probabilities. Each slice then scores its texts from the answers.
 
 from __future__ import annotations
 
+import zlib
 from uuid import uuid4
 
 import numpy as np
@@ -61,11 +62,12 @@ def unpack(data: bytes, size: int, start: int) -> np.ndarray:
 
 
 def narrow(values: np.ndarray) -> bytes:
-    """Whole numbers in as few bytes each as the largest needs."""
-    return values.astype(np.min_scalar_type(int(values.max(initial=0)))).tobytes()
+    """Whole numbers in as few bytes each as the largest needs, compressed."""
+    return zlib.compress(values.astype(np.min_scalar_type(int(values.max(initial=0)))).tobytes(), 1)
 
 
 def widen(data: bytes, size: int) -> np.ndarray:
+    data = zlib.decompress(data)
     return np.frombuffer(data, f"<u{len(data) // size}" if size else "u1").astype(np.int64)
 
 
@@ -166,7 +168,7 @@ def score_texts(docs: DataFrame, learnt: Column, id_column: str = "doc_id", text
         for n in sizes:
             table, code = np.unique(chances[a:a + n], return_inverse=True)
             codes.append(narrow(code))
-            tables.append(table.tobytes())
+            tables.append(zlib.compress(table.tobytes(), 1))
             a += n
         once = [1] + [0] * (len(sizes) - 1)
         return pa.table({"slice": asked["slice"], "length": asked["length"], "range": asked["range"], "size": asked["size"],
@@ -180,12 +182,17 @@ def score_texts(docs: DataFrame, learnt: Column, id_column: str = "doc_id", text
     sums = replies.where("length = 1").agg(F.sum("tokens").alias("tokens"), F.sum("kinds").alias("kinds")).first()
     tokens, kinds = sums.tokens or 0, sums.kinds or 0
 
+    def squeeze(batches):
+        for batch in batches:
+            small = [zlib.compress(text.as_buffer(), 1) for text in batch["text"]]
+            yield pa.RecordBatch.from_arrays([batch["slice"], batch["id"], pa.array(small, pa.binary())], ["slice", "id", "text"])
+
     def score(part: pa.Table, replies: pa.Table) -> pa.Table:
-        grams, first, sizes = _grams(part["text"].combine_chunks())
+        grams, first, sizes = _grams(pa.array([zlib.decompress(text).decode() for text in part["text"].to_pylist()], pa.string()))
         replies = replies.sort_by([("length", "ascending"), ("range", "ascending")]).to_pylist()
         chance = {}
         for length in WORD_BITS:
-            found = [np.frombuffer(r["chances"], np.complex64).astype(complex)[widen(r["codes"], r["size"])] for r in replies if r["length"] == length]
+            found = [np.frombuffer(zlib.decompress(r["chances"]), np.complex64).astype(complex)[widen(r["codes"], r["size"])] for r in replies if r["length"] == length]
             _, at = np.unique(_asked(grams, first, length), return_inverse=True)
             chance[length] = np.concatenate([np.zeros(0, complex), *found])[at]
         count = chance[1].real
@@ -196,6 +203,7 @@ def score_texts(docs: DataFrame, learnt: Column, id_column: str = "doc_id", text
         return pa.table({"id": part["id"], "n_tokens": sizes, "n_known": np.bincount(owner, count > 0).astype(np.int64),
                          "base_score": np.bincount(owner, np.log10(base)), "score": np.bincount(owner, np.log10(full))})
 
-    scored = texts.select("slice", "id", "text").groupBy("slice").cogroup(replies.drop("tokens", "kinds").groupBy("slice")).applyInArrow(
+    moved = texts.select("slice", "id", "text").mapInArrow(squeeze, "slice long, id long, text binary")
+    scored = moved.groupBy("slice").cogroup(replies.drop("tokens", "kinds").groupBy("slice")).applyInArrow(
         score, "id long, n_tokens long, n_known long, base_score double, score double")
     return scored.select(F.col("id").alias(id_column), "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")
