@@ -9,8 +9,8 @@ never in one place. It is a trie whose levels are cut into ranges of numbers in
 which an n-gram's context comes first, so its relatives are its neighbours.
 Slices of the texts send each range the n-grams they hold, sorted and in
 Elias-Fano form, some five bytes each. The range adds up counts, looks up every
-n-gram among its relatives, and answers with short codes into a small table of
-probabilities. Each slice then scores its texts from the answers.
+n-gram among its relatives, and answers with the three small whole numbers that
+make its probability. Each slice then scores its texts from the answers.
 """
 
 from __future__ import annotations
@@ -39,6 +39,9 @@ WORD_BITS = {1: 56, 2: 26, 3: 20}
 LOW_BYTES = 5
 _STEP = U64(0xD1342543DE82EF95)
 
+COUNTS = ("n", "total", "kinds")
+REPLIES = "slice long, length long, range long, size long, n binary, total binary, kinds binary, tokens long, words long"
+
 
 # ------------------------------------------------------------ sorted numbers
 
@@ -98,20 +101,23 @@ def _asked(grams: dict[int, np.ndarray], first: np.ndarray, length: int) -> np.n
     return grams[length][~first] if length == 3 else grams[length]
 
 
-def answer(numbers: np.ndarray, counts: np.ndarray, length: int) -> tuple[np.ndarray, int, int]:
-    """For every one of ``numbers`` its part of a probability as ``a + b i``: the
-    chance is a + b times that of the shorter n-gram. For single words it is just
-    the count. Also the sum of counts, and how many n-grams were learnt."""
+def answer(numbers: np.ndarray, counts: np.ndarray, length: int) -> dict[str, np.ndarray]:
+    """For every one of ``numbers``: how often the n-gram was learnt, how often
+    its context was, and how many different words followed that."""
     found, at = np.unique(numbers, return_inverse=True)
-    n = np.bincount(at, counts, len(found))
-    if length == 1:
-        return n[at].astype(np.complex64), int(n.sum()), int((n > 0).sum())
+    n = np.bincount(at, counts, len(found)).astype(np.int64)
     context = found >> U64(WORD_BITS[length])
-    group = np.cumsum(np.concatenate([[False], context[1:] != context[:-1]])) if len(found) else np.zeros(0, np.int64)
-    total, kinds = np.bincount(group, n)[group], np.bincount(group, n > 0)[group]
-    seen = np.maximum(total, 1)  # a context that was never learnt leaves it all to the shorter n-gram
-    chance = np.where(total > 0, np.maximum(n - DISCOUNT, 0) / seen + 1j * (DISCOUNT * kinds / seen), 1j)
-    return chance[at].astype(np.complex64), int(n.sum()), int((n > 0).sum())
+    group = np.cumsum(np.diff(context, prepend=context[:1]) != 0)
+    total, kinds = np.bincount(group, n).astype(np.int64), np.bincount(group, n > 0).astype(np.int64)
+    return {"n": n[at], "total": total[group][at], "kinds": kinds[group][at]}
+
+
+def chance(found: dict[str, np.ndarray], shorter: np.ndarray) -> np.ndarray:
+    """The chance of each n-gram's last word, given those of the shorter n-grams,
+    which alone decide where the context was never learnt."""
+    seen = np.maximum(found["total"], 1)
+    own = (np.maximum(found["n"] - DISCOUNT, 0) + DISCOUNT * found["kinds"] * shorter) / seen
+    return np.where(found["total"] > 0, own, shorter)
 
 
 def score_texts(docs: DataFrame, learnt: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -163,24 +169,21 @@ def score_texts(docs: DataFrame, learnt: Column, id_column: str = "doc_id", text
         sizes = asked["size"].to_pylist()
         numbers = np.concatenate([unpack(d, n, starts[place]) for d, n in zip(asked["numbers"].to_pylist(), sizes)])
         counts = np.concatenate([widen(d, n) for d, n in zip(asked["counts"].to_pylist(), sizes)])
-        chances, tokens, kinds = answer(numbers, counts, length)
-        codes, tables, a = [], [], 0
-        for n in sizes:
-            table, code = np.unique(chances[a:a + n], return_inverse=True)
-            codes.append(narrow(code))
-            tables.append(zlib.compress(table.tobytes(), 1))
-            a += n
-        once = [1] + [0] * (len(sizes) - 1)
-        return pa.table({"slice": asked["slice"], "length": asked["length"], "range": asked["range"], "size": asked["size"],
-                         "codes": pa.array(codes, pa.binary()), "chances": pa.array(tables, pa.binary()),
-                         "tokens": pa.array([tokens * k for k in once]), "kinds": pa.array([kinds * k for k in once])})
+        found = answer(numbers, counts, length)
+        cuts = np.cumsum([0, *sizes])
+        answers = {name: pa.array([narrow(values[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary())
+                   for name, values in found.items() if length > 1 or name == "n"}
+        # All single words of a range share one context, which counts them.
+        all_words = {name: [int(found[name][0])] + [0] * (len(sizes) - 1) if length == 1 else [0] * len(sizes) for name in ("total", "kinds")}
+        none = pa.nulls(len(sizes), pa.binary())
+        return pa.table([*(asked[c] for c in ("slice", "length", "range", "size")), *(answers.get(c, none) for c in COUNTS),
+                         *map(pa.array, all_words.values())], [f.split()[0] for f in REPLIES.split(", ")])
 
     asked = texts.mapInArrow(ask, "slice long, length long, range long, size long, numbers binary, counts binary")
-    replies = write_and_read(asked.groupBy("length", "range").applyInArrow(
-        reply, "slice long, length long, range long, size long, codes binary, chances binary, tokens long, kinds long"),
-        work_path(docs.sparkSession, f"ngram-chances-{uuid4().hex}"))
-    sums = replies.where("length = 1").agg(F.sum("tokens").alias("tokens"), F.sum("kinds").alias("kinds")).first()
-    tokens, kinds = sums.tokens or 0, sums.kinds or 0
+    replies = write_and_read(asked.groupBy("length", "range").applyInArrow(reply, REPLIES),
+                             work_path(docs.sparkSession, f"ngram-counts-{uuid4().hex}"))
+    sums = replies.where("length = 1").agg(F.sum("tokens").alias("tokens"), F.sum("words").alias("words")).first()
+    tokens, different = sums.tokens or 0, sums.words or 0
 
     def squeeze(batches):
         for batch in batches:
@@ -190,20 +193,22 @@ def score_texts(docs: DataFrame, learnt: Column, id_column: str = "doc_id", text
     def score(part: pa.Table, replies: pa.Table) -> pa.Table:
         grams, first, sizes = _grams(pa.array([zlib.decompress(text).decode() for text in part["text"].to_pylist()], pa.string()))
         replies = replies.sort_by([("length", "ascending"), ("range", "ascending")]).to_pylist()
-        chance = {}
-        for length in WORD_BITS:
-            found = [np.frombuffer(zlib.decompress(r["chances"]), np.complex64).astype(complex)[widen(r["codes"], r["size"])] for r in replies if r["length"] == length]
+
+        def found(length: int) -> dict[str, np.ndarray]:
             _, at = np.unique(_asked(grams, first, length), return_inverse=True)
-            chance[length] = np.concatenate([np.zeros(0, complex), *found])[at]
-        count = chance[1].real
-        base = (count + 0.5) / (tokens + 0.5 * (kinds + 1))
-        full = chance[2].real + chance[2].imag * base
-        full[~first] = chance[3].real + chance[3].imag * full[~first]
+            own = [r for r in replies if r["length"] == length]
+            return {name: np.concatenate([np.zeros(0, np.int64), *(widen(r[name], r["size"]) for r in own)])[at]
+                    for name in COUNTS if length > 1 or name == "n"}
+
+        count = found(1)["n"]
+        base = (count + 0.5) / (tokens + 0.5 * (different + 1))
+        full = chance(found(2), base)
+        full[~first] = chance(found(3), full[~first])
         owner = np.repeat(np.arange(len(part)), sizes)
         return pa.table({"id": part["id"], "n_tokens": sizes, "n_known": np.bincount(owner, count > 0).astype(np.int64),
                          "base_score": np.bincount(owner, np.log10(base)), "score": np.bincount(owner, np.log10(full))})
 
     moved = texts.select("slice", "id", "text").mapInArrow(squeeze, "slice long, id long, text binary")
-    scored = moved.groupBy("slice").cogroup(replies.drop("tokens", "kinds").groupBy("slice")).applyInArrow(
+    scored = moved.groupBy("slice").cogroup(replies.drop("tokens", "words").groupBy("slice")).applyInArrow(
         score, "id long, n_tokens long, n_known long, base_score double, score double")
     return scored.select(F.col("id").alias(id_column), "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")
