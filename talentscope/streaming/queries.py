@@ -20,7 +20,7 @@ from . import jobs as J
 
 # Version of the state and sink layout; a new layout starts new checkpoints
 # instead of resuming state written in an older one.
-STATE_LAYOUT = "v1"
+STATE_LAYOUT = "v2"
 
 
 def _root(spark: SparkSession, job: str, folder: str) -> str:
@@ -52,17 +52,27 @@ def stream_clean_applications(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_region_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Running applications per region label as applications load, each id
-    counted once; returns the latest counts table."""
+    counted once; returns the latest counts."""
     root = _root(spark, "region_counts", folder)
     apps = J.parquet_stream(spark, table_path(folder, "applications"))
     J.run_to_end(J.start_region_counts(spark, apps, f"{root}/out", f"{root}/checkpoint"))
-    return J.counts_table(spark, f"{root}/out")
+    return J.region_counts(spark, f"{root}/out")
 
 
 def stream_daily_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid changes per UTC day of change and operation, late arrivals up to
-    ten days included; returns the latest counts table."""
+    """Valid changes per UTC day of change and operation, late arrivals of any
+    delay included; returns the latest counts."""
     root = _root(spark, "daily_changes", folder)
     changes = J.parquet_stream(spark, table_path(folder, "application_changes"))
     J.run_to_end(J.start_daily_changes(spark, changes, f"{root}/out", f"{root}/checkpoint"))
-    return J.counts_table(spark, f"{root}/out")
+    return J.daily_changes(spark, f"{root}/out")
+
+
+def stream_stale_applications(spark: SparkSession, folder: str) -> DataFrame:
+    """Applications without a change for 90 days at the end of the change feed,
+    to ask those applicants whether they are still available."""
+    root = _root(spark, "stale_applications", folder)
+    changes = J.parquet_stream(spark, table_path(folder, "application_changes"))
+    J.run_to_end(J.start_stale_applications(spark, read_table(spark, folder, "applications"), changes,
+                                            f"{root}/out", f"{root}/checkpoint"))
+    return J.stale_applications(spark, f"{root}/out")

@@ -70,6 +70,7 @@ EXPECTED = {
     "stream_clean_applications": "application_id bigint, full_name string, job_title string, job_role string, sub_role string, company_name string, company_size string, company_founded string, locality string, region string, emails string, gender string, skills string, job_summary string, summary string, years_experience int, salary bigint, loaded_at timestamp, matched_industry string, email string, job_sum_key_word string, personal_sum_keyword string",
     "stream_daily_changes": "day date, op string, changes bigint",
     "stream_region_counts": "region string, applications bigint",
+    "stream_stale_applications": "application_id bigint, quiet_since timestamp, quiet_days int",
     "table_shape": "rows bigint, columns int",
     "tokenize": "application_id bigint, tokens array<string>",
     "top_keywords": "application_id bigint, job_top array<string>, summary_top array<string>",
