@@ -4,7 +4,9 @@ Trusted positives are few; everything else is unlabelled and mixes good and
 bad. With the share of good texts (the class prior) known, the risk of calling
 an unlabelled text bad can be corrected for the good ones among them. That
 corrected risk is kept from turning negative, which would mean overfitting,
-and a logistic model is fitted to it.
+and a linear model is fitted to it. With squared loss, the risk over unlabelled
+texts depends only on how their features vary together. So one pass over all
+documents sums that up, and fitting takes no sample of them.
 
 Features describe how a text is written, not what it says: frequencies of
 bytes and of neighbouring character kinds, and how often words repeat. They
@@ -18,13 +20,15 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .columns import drawn
 from .texthash import distinct, flat, slices, words
 
-#: About how many labelled and unlabelled texts are used for fitting, drawn by hash.
+#: About how many labelled texts are used for fitting, drawn by hash.
 FIT_ROWS = 10_000
 #: Score from which a text counts as good.
 GOOD = 0.7
@@ -100,34 +104,53 @@ def _sigmoid(z: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(z, -30, 30)))
 
 
-def fit(good: np.ndarray, mixed: np.ndarray, prior: float, steps: int = 600, penalty: float = 1e-3) -> QualityModel:
-    """Minimise the non-negative positive-unlabelled risk with sigmoid loss.
+@dataclass(frozen=True)
+class Moments:
+    """What fitting needs to know of many texts: their number, and the sums of
+    their features and of all products of two features."""
+
+    n: int
+    sums: np.ndarray
+    products: np.ndarray
+
+    @staticmethod
+    def of(rows: np.ndarray) -> Moments:
+        rows = rows.astype(np.float64)
+        return Moments(len(rows), rows.sum(0), rows.T @ rows)
+
 
-    ``good`` and ``mixed`` are the features of trusted and of unlabelled texts.
-    Without either, every score is the prior.
+def fit(good: np.ndarray, mixed: Moments, prior: float, steps: int = 2000, penalty: float = 1e-3) -> QualityModel:
+    """Minimise the non-negative positive-unlabelled risk with squared loss.
+
+    ``good`` holds the features of trusted texts, ``mixed`` the moments of
+    unlabelled ones. Without either, every score is the prior.
     """
     prior = float(np.clip(prior, 0.01, 0.99))
-    if not len(good) or not len(mixed):
+    if not len(good) or not mixed.n:
         return QualityModel(np.zeros(FEATURES), np.ones(FEATURES), np.zeros(FEATURES), float(np.log(prior / (1 - prior))), prior)
-    middle, spread = mixed.mean(0), mixed.std(0) + 0.01
-    good, mixed = (np.clip((x - middle) / spread, -8, 8).astype(np.float32) for x in (good, mixed))
-    weights, bias = np.zeros(FEATURES), 0.0
-    first, second = np.zeros(FEATURES + 1), np.zeros(FEATURES + 1)
+    middle = mixed.sums / mixed.n
+    together = mixed.products / mixed.n - np.outer(middle, middle)
+    spread = np.sqrt(np.maximum(np.diag(together), 0)) + 0.01
+    # Mean products of the scaled features, the last of which is always 1.
+    at_mixed, one = np.zeros((FEATURES + 1, FEATURES + 1)), np.zeros(FEATURES + 1)
+    at_mixed[:-1, :-1], at_mixed[-1, -1], one[-1] = together / np.outer(spread, spread), 1, 1
+    scaled = np.column_stack([np.clip((good - middle) / spread, -8, 8), np.ones(len(good))])
+    at_good, mean_good = scaled.T @ scaled / len(good), scaled.mean(0)
+    line, first, second = np.zeros(FEATURES + 1), np.zeros(FEATURES + 1), np.zeros(FEATURES + 1)
     for step in range(1, steps + 1):
-        now = weights.astype(np.float32)
-        p_good, p_mixed = _sigmoid(good @ now + bias), _sigmoid(mixed @ now + bias)
-        at_good, at_mixed = (p * (1 - p) / len(p) for p in (p_good, p_mixed))
+        of_mixed, of_good = at_mixed @ line, at_good @ line
         # Risk of calling bad texts good: over unlabelled texts, less the good ones' share of it.
-        if p_mixed.mean() - prior * p_good.mean() >= 0:
-            at_good = -2 * prior * at_good  # also the risk of calling good texts bad
+        risk = (line @ of_mixed + 2 * line[-1] + 1) - prior * (line @ of_good + 2 * line @ mean_good + 1)
+        slope = of_mixed + one - prior * (of_good + mean_good)
+        if risk >= 0:
+            slope = slope + prior * (of_good - mean_good)  # also the risk of calling good texts bad
         else:  # step back: a negative risk is overfitting
-            at_good, at_mixed = prior * at_good, -at_mixed
-        slope = np.append(at_mixed @ mixed + at_good @ good + penalty * weights, at_mixed.sum() + at_good.sum())
+            slope = -slope
+        slope[:-1] += penalty * line[:-1]
         first = 0.9 * first + 0.1 * slope
         second = 0.999 * second + 0.001 * slope ** 2
-        move = 0.02 * (first / (1 - 0.9 ** step)) / (np.sqrt(second / (1 - 0.999 ** step)) + 1e-8)
-        weights, bias = weights - move[:-1], bias - move[-1]
-    return QualityModel(middle, spread, weights, float(bias), prior)
+        line = line - 0.01 * (first / (1 - 0.9 ** step)) / (np.sqrt(second / (1 - 0.999 ** step)) + 1e-8)
+    return QualityModel(middle, spread, line[:-1], float(line[-1]), prior)
 
 
 def calibrate(model: QualityModel, known: np.ndarray, marks: np.ndarray) -> QualityModel:
@@ -145,26 +168,45 @@ def calibrate(model: QualityModel, known: np.ndarray, marks: np.ndarray) -> Qual
     return replace(model, weights=model.weights * line[0], bias=float(model.bias * line[0] + line[1]))
 
 
+def moments(docs: DataFrame, text_column: str = "text") -> Moments:
+    """The moments of all texts of ``docs``.
+
+    Each task sums up its own texts and hands on one row per feature, so what
+    moves doesn't depend on the number of texts in a task.
+    """
+    def run(batches):
+        total = np.zeros((FEATURES + 1, FEATURES + 1))
+        for batch in batches:
+            for a, b in slices(batch["text"]):
+                rows = _features(batch["text"].slice(a, b - a))
+                rows = np.column_stack([rows, np.ones(len(rows), np.float32)]).astype(np.float64)
+                total += rows.T @ rows
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(FEATURES + 1)), pa.array(list(total), pa.list_(pa.float64()))], ["row", "products"])
+
+    parts = docs.select(F.coalesce(F.col(text_column), F.lit("")).alias("text")).mapInArrow(run, "row long, products array<double>")
+    sums = parts.groupBy("row").agg(Summarizer.sum(array_to_vector("products")).alias("products")).orderBy("row").collect()
+    if not sums:
+        return Moments.of(np.zeros((0, FEATURES)))
+    total = np.stack([r.products.toArray() for r in sums])
+    return Moments(int(total[-1, -1]), total[-1, :-1], total[:-1, :-1])
+
+
 def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
           label_column: str = "quality", fit_rows: int = FIT_ROWS) -> QualityModel:
     """Fit on ``docs`` and the ``labels`` of some of them.
 
-    About ``fit_rows`` labelled texts are used, and as many of all texts, with
-    or without a label, as unlabelled ones. Both are drawn by the hash of their
-    id. Label 1 marks the trusted ones. The class prior is
-    estimated as the share of label 1 among all ``labels``, and the scores are
-    calibrated on the drawn labels. An id with several labels counts with the
-    largest; other labels than 0 and 1 and rows without an id are left out.
+    About ``fit_rows`` labelled texts are used, drawn by the hash of their id,
+    and all texts, with or without a label, as unlabelled ones. Label 1 marks
+    the trusted ones. The class prior is estimated as the share of label 1
+    among all ``labels``, and the scores are calibrated on the drawn labels. An
+    id with several labels counts with the largest; other labels than 0 and 1
+    and labels without an id are left out.
     """
     marks = (labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("mark"))
              .where("id is not null and mark in (0, 1)").groupBy("id").agg(F.max("mark").alias("mark")))
     labelled = marks.agg(F.avg("mark").alias("share"), F.count("*").alias("n")).first()
     share = labelled.share
-
-    ids = docs.select(F.col(id_column).alias("id")).where("id is not null").distinct()
     known = marks.where(drawn(F.col("id"), fit_rows / max(labelled.n, 1)))
-    mixed = ids.where(drawn(F.xxhash64("id"), fit_rows / max(ids.count(), fit_rows)))  # not the same draw as the labelled ones
-    chosen = known.union(mixed.withColumn("mark", F.lit(-1)))
 
     def run(batches):
         for batch in batches:
@@ -172,12 +214,12 @@ def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_co
             yield pa.RecordBatch.from_arrays([batch["mark"], pa.array(list(rows), pa.list_(pa.float32()))], ["mark", "features"])
 
     texts = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-    found = (texts.join(F.broadcast(chosen), "id").select("mark", "text")  # about twice fit_rows ids
+    found = (texts.join(F.broadcast(known), "id").select("mark", "text")  # about fit_rows ids
              .mapInArrow(run, "mark int, features array<float>").toArrow())
     mark = found["mark"].to_numpy()
     rows = found["features"].combine_chunks().flatten().to_numpy().reshape(-1, FEATURES)
-    model = fit(rows[mark == 1], rows[mark == -1], 0.5 if share is None else share)
-    return calibrate(model, rows[mark >= 0], mark[mark >= 0])
+    model = fit(rows[mark == 1], moments(docs, text_column), 0.5 if share is None else share)
+    return calibrate(model, rows, mark)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, id_column: str = "doc_id",

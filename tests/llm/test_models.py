@@ -49,6 +49,29 @@ def test_quality_is_learnt_where_every_text_has_a_label(spark, data_root):
     assert scored.select(F.avg(((F.col("score") >= quality.GOOD) == (F.col("quality") == 1)).cast("int"))).first()[0] > 0.96
 
 
+def test_quality_sums_up_all_texts(spark, documents):
+    import numpy as np
+    import pyarrow as pa
+    texts = [r.text or "" for r in documents.select("text").union(spark.createDataFrame(ODD, "doc_id long, text string").select("text")).collect()]
+    expected = quality.Moments.of(quality.features(pa.array(texts)))
+    got = quality.moments(spark.createDataFrame([(t,) for t in texts], "text string").repartition(5))
+    assert got.n == len(texts)
+    assert np.allclose(got.sums, expected.sums) and np.allclose(got.products, expected.products)
+
+
+def test_quality_fit_finds_the_least_risk():
+    import numpy as np
+    draw = np.random.default_rng(7)
+    rows = np.zeros((4000, quality.FEATURES), np.float32)
+    rows[:, :3] = draw.normal(0.5, 0.1, (4000, 3))
+    rows[:1600, 0] += 0.2  # the good ones
+    model = quality.fit(rows[:800], quality.Moments.of(rows), 0.4, penalty=0)
+    z = np.column_stack([np.clip((rows - model.middle) / model.spread, -8, 8)[:, :3], np.ones(4000)])
+    # Where the risk isn't negative, squared loss has its least value in closed form.
+    least = np.linalg.solve(z.T @ z / 4000, 2 * 0.4 * z[:800].mean(0) - z.mean(0))
+    assert np.allclose(np.append(model.weights[:3], model.bias), least, atol=0.02)
+
+
 def test_quality_without_labels_is_the_prior(documents):
     model = quality.train(documents.limit(0), documents.limit(0).select("doc_id", F.lit(1).alias("quality")))
     assert {r.score for r in quality.score_quality(documents.limit(3), model).collect()} == {0.5}
