@@ -595,7 +595,7 @@ def summary_topics(spark: SparkSession, folder: str) -> DataFrame:
 def change_arrival_delays(spark: SparkSession, folder: str) -> DataFrame:
     """How late changes arrive, per operation: count, delay quartiles and
     maximum in seconds (``received_at - changed_at``), and how many arrived
-    more than a day late. Sizes the streaming watermark from the data."""
+    more than a day late. Shows when a day's figures are final."""
     return CH.arrival_delays(changes_feed(spark, folder))
 
 
