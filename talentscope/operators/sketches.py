@@ -5,23 +5,31 @@ counters per task, updated batch by batch with vectorised pandas counts, and
 adds the per-task summaries up. Every estimate undercounts by at most
 N / (capacity + 1), whatever the data.
 
-``similar_sets`` finds word sets with high Jaccard similarity by banded MinHash: ``bands`` groups of ``rows_per_band`` minimum
-hashes; two sets become candidates when a whole band agrees. Candidates are
-verified with their exact similarity, so no returned pair is below the
-threshold. Identical sets are grouped first, so a set shared by many
+``similar_sets`` finds word sets with high Jaccard similarity by banded MinHash:
+``bands`` groups of ``rows_per_band`` minimum hashes; two sets meet when a whole
+band agrees. Where common words make many unlike sets meet, their sizes and
+small sketches rule out nearly all pairs inside the task, and never a similar
+one. The rest are verified with their exact similarity, so no returned pair is
+below the threshold. Identical sets are grouped first, so a set shared by many
 applications is hashed and compared once.
 """
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import cut_lineage
+from ..session import cut_lineage, work_path, write_and_read
 from .graphs import connected_groups
 
+#: Pairs of sets compared together by one task, which bounds its memory.
+PAIRS_AT_ONCE = 1 << 19
+
 
 def _misra_gries_partition(column: str, capacity: int):
     def summarise(batches):
@@ -52,30 +60,85 @@ def _hash_family(n: int, seed: int = 20240101):
     return a, b
 
 
-def minhash_signature(n: int):
-    """A vectorised UDF: array of 64-bit word hashes -> ``n`` minimum hashes.
-
-    Words are hashed once in the JVM; each of the ``n`` hash functions
-    ``(a * h + b) >> 1`` (modulo 2^64) then runs over all words of an Arrow
-    batch at once. Arrays must not be empty.
-    """
+def _minhashes(words: np.ndarray, starts: np.ndarray, n: int) -> np.ndarray:
+    """``n`` minimum hashes per set. ``words`` holds the 64-bit word hashes of
+    all sets, each from its place in ``starts`` on; sets must not be empty."""
     a, b = _hash_family(n)
+    return np.stack([np.minimum.reduceat((x * words + y) >> np.uint64(1), starts) for x, y in zip(a, b)], axis=1)
 
-    @F.pandas_udf("array<long>")
-    def signature(hashes: pd.Series) -> pd.Series:
-        if not len(hashes):
-            return pd.Series([], dtype=object)
-        words = np.concatenate(hashes.to_list()).astype(np.int64).view(np.uint64)
-        starts = np.cumsum([0, *hashes.map(len)[:-1]])
-        with np.errstate(over="ignore"):
-            minima = [np.minimum.reduceat((x * words + y) >> np.uint64(1), starts) for x, y in zip(a, b)]
-        return pd.Series(list(np.stack(minima, axis=1).astype(np.int64)))
 
-    return signature
+def _band_rows(bands: int, rows_per_band: int):
+    """For batches of ``set_id, set``: one row per set and band.
 
-
-def _minhashes(words: Column, n: int) -> Column:
-    return minhash_signature(n)(F.transform(words, lambda w: F.xxhash64(w)))
+    ``bucket`` is the same for sets that agree on all hashes of a band. ``low``
+    and ``high`` are a 128-bit sketch: every word flips one bit, so two sketches
+    differ in no more bits than their sets do in words.
+    """
+    factors = _hash_family(rows_per_band + 1, seed=7)[0]
+
+    def run(batches):
+        for batch in batches:
+            sets = batch["set"]
+            sizes = sets.value_lengths().to_numpy().astype(np.int32)
+            if not len(sizes):
+                continue
+            words = sets.flatten().to_numpy().view(np.uint64)
+            starts = np.cumsum(sizes) - sizes
+            least = _minhashes(words, starts, bands * rows_per_band).reshape(-1, bands, rows_per_band)
+            buckets = np.broadcast_to(np.arange(bands, dtype=np.uint64), least.shape[:2]) * factors[-1]
+            for k in range(rows_per_band):
+                buckets = (buckets ^ (buckets >> np.uint64(29)) ^ least[:, :, k]) * factors[k]
+            bit = np.uint64(1) << (words >> np.uint64(58))
+            upper = (words >> np.uint64(57)) & np.uint64(1) == 1
+            low, high = (np.bitwise_xor.reduceat(np.where(half, bit, np.uint64(0)), starts) for half in (~upper, upper))
+            rows = np.repeat(np.arange(len(sizes)), bands)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(buckets.ravel().view(np.int64)), batch["set_id"].take(pa.array(rows)), pa.array(sizes[rows]),
+                 pa.array(low.view(np.int64)[rows]), pa.array(high.view(np.int64)[rows])],
+                ["bucket", "set_id", "size", "low", "high"])
+
+    return run
+
+
+def _close_pairs(threshold: float):
+    """For band rows ordered by bucket and size: the pairs ``a, b`` of a bucket
+    whose sizes and sketches allow a similarity of ``threshold``.
+
+    Only sets that later ones can still be similar to are kept from batch to
+    batch, and pairs are compared a bounded number at a time.
+    """
+    apart = (1 - threshold) / (1 + threshold)  # most words two similar sets differ in, per word of both
+
+    def run(batches):
+        held = None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            old = held.num_rows if held else 0
+            rows = pa.Table.from_batches([held, batch] if old else [batch]).combine_chunks()
+            bucket, size = rows["bucket"].to_numpy(), rows["size"].to_numpy()
+            low, high = (rows[c].to_numpy().view(np.uint64) for c in ("low", "high"))  # signed bits count otherwise
+            run_no = np.cumsum(np.append(0, bucket[1:] != bucket[:-1])) << 32
+            first = np.searchsorted(run_no + size, run_no + np.ceil(threshold * size - 1e-6).astype(np.int64))
+            later = np.arange(old, len(size))
+            ends = np.cumsum(later - first[later])
+            start = 0
+            while start < len(later):
+                done = ends[start - 1] if start else 0
+                stop = max(start + 1, int(np.searchsorted(ends, done + PAIRS_AT_ONCE, "right")))
+                part = later[start:stop]
+                counts = part - first[part]
+                b = np.repeat(part, counts)
+                a = np.arange(len(b)) + np.repeat(first[part] - (np.cumsum(counts) - counts), counts)
+                bits = np.bitwise_count(low[a] ^ low[b]).astype(np.int32) + np.bitwise_count(high[a] ^ high[b])
+                near = np.flatnonzero(bits <= apart * (size[a] + size[b]) + 1e-6)
+                if len(near):
+                    ids = rows["set_id"].combine_chunks()
+                    yield pa.RecordBatch.from_arrays([ids.take(pa.array(a[near])), ids.take(pa.array(b[near]))], ["a", "b"])
+                start = stop
+            held = rows.slice(first[-1]).to_batches()[0]
+
+    return run
 
 
 def jaccard(a: Column, b: Column) -> Column:
@@ -86,35 +149,40 @@ def similar_sets(df: DataFrame, key: str, words: str, threshold: float = 0.8,
                  bands: int = 20, rows_per_band: int = 5, min_words: int = 5):
     """``(members, links)`` of the distinct ``words`` sets of ``df``.
 
-    ``members`` has one row per key: ``set_id`` (the smallest key with the same
-    set) and ``key``. ``links`` has one row ``a, b, similarity`` per two
+    ``members`` has one row per key, however often ``df`` repeats it: ``set_id``
+    (the smallest key with the same set) and ``key``. ``links`` has one row ``a, b, similarity`` per two
     different sets whose Jaccard similarity is at least ``threshold``, named by
     their ``set_id``. Copies thus cost one row each, however many there are.
 
     With 20 bands of 5 hashes, a pair at similarity 0.8 is found with
-    probability 1 - (1 - 0.8^5)^20 > 0.9995, and a pair at 0.3 becomes a
-    candidate with probability under 5%.
+    probability 1 - (1 - 0.8^5)^20 > 0.9995, and a pair at 0.3 meets with
+    probability under 5%.
     """
-    sets = cut_lineage(
-        df.select(F.col(key).alias("key"), F.array_sort(F.array_distinct(words)).alias("set"))
-        .where(F.size("set") >= min_words)
-        .withColumn("digest", F.sha2(F.to_json("set"), 256)))
-    distinct_sets = cut_lineage(sets.groupBy("digest").agg(F.min("key").alias("set_id"),
-                                                           F.any_value("set").alias("set")))
-    members = sets.select("digest", "key").join(distinct_sets.select("digest", "set_id"), "digest")
-    signed = distinct_sets.select("set_id", _minhashes(F.col("set"), bands * rows_per_band).alias("mh"))
-    buckets = cut_lineage(signed.select("set_id", F.posexplode(F.transform(
-        F.sequence(F.lit(0), F.lit(bands - 1)),
-        lambda b: F.xxhash64(F.slice("mh", b * rows_per_band + 1, rows_per_band)))).alias("band", "bucket")))
-    candidates = (buckets.withColumnRenamed("set_id", "a")
-                  .join(buckets.withColumnRenamed("set_id", "b"), ["band", "bucket"])
-                  .where(F.col("a") < F.col("b")).select("a", "b").distinct())
-    links = (candidates
+    spark, kind = df.sparkSession, df.schema[key].dataType.simpleString()
+    # Exploding one array lets Spark split the words once, not again for every use of the set.
+    hashed = (df.select(F.col(key).alias("key"), F.explode(F.array(F.sort_array(F.array_distinct(
+                  F.transform(words, lambda w: F.xxhash64(w)))))).alias("set"))
+              .where(F.size("set") >= min_words)
+              .withColumns({"digest": F.xxhash64("set"), "check": F.xxhash64(F.reverse("set"))}))
+    same = Window.partitionBy("digest", "check").orderBy("key")
+    # Parquet keeps a repeated word hash once per file section. Of equal sets, one is kept.
+    named = write_and_read(
+        hashed.withColumns({"set_id": F.first("key").over(same), "place": F.row_number().over(same),
+                            "before": F.lag("key").over(same)})
+        .where((F.col("place") == 1) | (F.col("key") != F.col("before")))
+        .select("set_id", "key", F.when(F.col("place") == 1, F.col("set")).alias("set")),
+        work_path(spark, f"word-sets-{uuid4().hex}"))
+    distinct_sets = named.where(F.col("set").isNotNull()).select("set_id", "set")
+    close = (distinct_sets.mapInArrow(_band_rows(bands, rows_per_band),
+                                      f"bucket long, set_id {kind}, size int, low long, high long")
+             .repartition("bucket").sortWithinPartitions("bucket", "size")
+             .mapInArrow(_close_pairs(threshold), f"a {kind}, b {kind}"))
+    links = (close.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
              .join(distinct_sets.select(F.col("set_id").alias("a"), F.col("set").alias("set_a")), "a")
              .join(distinct_sets.select(F.col("set_id").alias("b"), F.col("set").alias("set_b")), "b")
              .select("a", "b", jaccard(F.col("set_a"), F.col("set_b")).alias("similarity"))
              .where(F.col("similarity") >= threshold))
-    return members.select("set_id", "key"), links
+    return named.select("set_id", "key"), links
 
 
 def near_duplicate_sets(df: DataFrame, key: str, words: str, **options) -> DataFrame:

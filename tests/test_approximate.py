@@ -185,6 +185,29 @@ def test_many_copies_form_one_group(spark):
     assert groups.groupBy("group_id", "group_size").count().collect() == [(0, 100_001, 100_001)]
 
 
+def test_unlike_sets_that_share_common_words_are_ruled_out_early(spark):
+    rng = np.random.default_rng(3)
+    common = np.arange(1, 41)
+    sets = [[f"c{w}" for w in common[rng.random(40) < 0.85]] + [f"r{w}" for w in rng.integers(0, 10**6, 14)]
+            for _ in range(4000)]
+    sets += [s[:-1] + ["edited"] for s in sets[:50]]
+    df = spark.createDataFrame(list(enumerate(sets)), "id long, words array<string>")
+    rows = (df.selectExpr("id set_id", "transform(words, w -> xxhash64(w)) set")
+            .mapInArrow(SK._band_rows(20, 5), "bucket long, set_id long, size int, low long, high long")
+            .repartition(4, "bucket").sortWithinPartitions("bucket", "size").cache())
+    met = rows.groupBy("bucket").count().selectExpr("sum(count * (count - 1) / 2)").first()[0]
+    close = {tuple(sorted(r)) for r in rows.mapInArrow(SK._close_pairs(0.8), "a long, b long").collect()}
+    assert {(k, 4000 + k) for k in range(50)} <= close
+    assert len(close) < met / 100
+
+
+def test_repeated_rows_count_once(spark):
+    df = spark.createDataFrame([(k, [f"w{i}" for i in range(9)]) for k in (1, 1, 2, 2, 2)],
+                               "id long, words array<string>")
+    assert [tuple(r) for r in SK.near_duplicate_sets(df, "id", "words").collect()] == [(1, 2, 1.0)]
+    assert {tuple(r) for r in SK.near_duplicate_groups(df, "id", "words").collect()} == {(1, 1, 2), (2, 1, 2)}
+
+
 def test_near_duplicate_groups_cover_pairs(spark, small):
     pairs = [(r.application_id_a, r.application_id_b)
              for r in Q.near_duplicate_summaries(spark, small).collect()]
