@@ -523,9 +523,9 @@ def approx_keyword_trends(spark: SparkSession, folder: str, capacity: int = 1000
 
 
 def summary_words(spark: SparkSession, folder: str) -> DataFrame:
-    """The keyword tokens of each application's personal summary."""
+    """The keyword tokens of each row's personal summary, copies of an application included."""
     # Blank rows have no summary (no words), so they need no blank test.
-    apps = applications_with(TB.spread(applications(spark, folder)), ["summary"])
+    apps = TB.spread(applications(spark, folder).select(KEY, "summary"))
     return apps.select(KEY, T.keyword_words("summary", stopwords(spark, folder)).alias("tokens"))
 
 
