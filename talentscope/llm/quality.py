@@ -18,7 +18,6 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
@@ -96,8 +95,12 @@ class QualityModel:
         return np.clip((rows - self.middle) / self.spread, -8, 8) @ self.weights + self.bias
 
     def score(self, texts: pa.Array) -> np.ndarray:
-        """The chance, from 0 to 1, that each text is good."""
-        return _sigmoid(self.log_odds(features(texts)))
+        """The chance, from 0 to 1, that each text is good.
+
+        Features are far larger than scores, so few texts have them at a time.
+        """
+        return np.concatenate([np.zeros(0), *(_sigmoid(self.log_odds(_features(texts.slice(a, b - a))))
+                                              for a, b in slices(texts))])
 
 
 def _sigmoid(z: np.ndarray) -> np.ndarray:
@@ -237,8 +240,8 @@ def score_quality(docs: DataFrame, model: QualityModel, id_column: str = "doc_id
 def keep_good(docs: DataFrame, model: QualityModel, text_column: str = "text", least: float = GOOD) -> DataFrame:
     """The rows of ``docs`` whose score is ``least`` or more, unchanged."""
 
-    @F.pandas_udf("double")
-    def score(text: pd.Series) -> pd.Series:
-        return pd.Series(model.score(pa.array(text, pa.string())))
+    @F.arrow_udf("double")
+    def score(text: pa.Array) -> pa.Array:
+        return pa.array(model.score(text), pa.float64())
 
     return docs.where(score(F.coalesce(F.col(text_column), F.lit(""))) >= least)

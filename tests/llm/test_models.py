@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import math
 import os
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -239,3 +241,13 @@ def test_packed_numbers_come_back(size, ranges):
     for a, b in zip(starts, starts[1:]):
         some = numbers[(numbers >= np.uint64(a)) & (numbers <= np.uint64(b - 1))]
         assert (language_model.unpack(language_model.pack(some, a), len(some), a) == some).all()
+
+
+def test_quality_scores_need_little_memory_for_many_texts():
+    texts = pa.array([f"Text {k} " + "says the same again. " * 100 for k in range(20_000)])
+    model = quality.QualityModel(np.zeros(quality.FEATURES), np.ones(quality.FEATURES), np.ones(quality.FEATURES), 0.0, 0.5)
+    tracemalloc.start()
+    scores = model.score(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(scores) == 20_000 and peak < 100e6
